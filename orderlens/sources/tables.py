@@ -10,6 +10,7 @@ deduplicated on read: identical rows are separate units in these tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Declared column names and types of each raw table.
@@ -54,11 +55,14 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, base_dir: str, name: str, file_order: bool = False) -> DataFrame:
     """Read one raw table and check it against its declared schema.
 
     Only the declared columns are selected, in declared order, so Parquet
-    column pruning still applies to every report built on top.
+    column pruning still applies to every report built on top. With
+    ``file_order`` a ``seq`` column (source file, row position in the file)
+    is added from Spark's hidden file metadata, giving each row its position
+    in arrival order without any sort.
     """
     df = spark.read.parquet(table_path(base_dir, name))
     expected = declared_schema(name)
@@ -74,7 +78,15 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
             )
     if problems:
         raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in expected.fields])
+    columns = [F.col(field.name) for field in expected.fields]
+    if file_order:
+        columns.append(
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.row_index").alias("row"),
+            ).alias("seq")
+        )
+    return df.select(*columns)
 
 
 def read_raw_tables(
