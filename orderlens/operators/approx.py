@@ -20,7 +20,7 @@ DISTINCT_ORDERS_LG_ENTRIES = 16
 PER_GROUP_LG_ENTRIES = 12
 
 
-def _theta_count(column: str, lg_entries: int):
+def _theta_count(column, lg_entries: int):
     return F.theta_sketch_estimate(F.theta_sketch_agg(column, lg_entries)).cast("bigint")
 
 
@@ -35,7 +35,7 @@ def approx_visit_days(purchases: DataFrame, lg_entries: int = PER_GROUP_LG_ENTRI
     Columns: customer_id string, visit_days bigint.
     """
     return purchases.groupBy("customer_id").agg(
-        F.coalesce(_theta_count("order_date", lg_entries), F.lit(0)).cast("bigint").alias("visit_days")
+        F.coalesce(_theta_count(F.unix_date("order_date"), lg_entries), F.lit(0)).cast("bigint").alias("visit_days")
     )
 
 

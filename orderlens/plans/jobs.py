@@ -170,7 +170,7 @@ def merge_deliveries(
     from orderlens.operators import upsert
 
     qualified = f"`{database}`.`{table}`"
-    current = spark.table(qualified) if spark.catalog.tableExists(table, database) else None
+    current = spark.table(qualified) if spark.catalog.tableExists(f"{database}.{table}") else None
     changes = read_raw(spark, base_dir, "runner_orders", file_order=True)
     merged = upsert.upsert_deliveries(current, changes).checkpoint(eager=True)
     return spark.table(save_table(merged, database, table))
