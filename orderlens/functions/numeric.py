@@ -3,17 +3,19 @@
 Reports round averages and percentages half away from zero. Dividing
 decimals in Spark first rounds the quotient to a fixed scale, which can round
 a value such as 2.4999999 up before the final rounding. These helpers divide
-integers exactly with ``div`` on ``decimal(38,0)`` so the result never depends
-on an intermediate scale.
+64-bit integers exactly with ``div`` instead, so the result never depends on
+an intermediate scale, and the arithmetic stays on Spark's fast primitive
+path. Inputs are scaled to integers by the caller (for example kilometres to
+thousandths); with ANSI mode on, an overflow raises instead of wrapping.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WIDE = "decimal(38,0)"
-
 
 def round_half_away(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to a whole number (bigint).
@@ -21,13 +23,11 @@ def round_half_away(num: Column, den: Column) -> Column:
     ``num`` and ``den`` are integral columns; NULL when either is NULL or
     ``den`` is 0. Works for any sign of either operand.
     """
-    n = num.cast(_WIDE)
-    d = den.cast(_WIDE)
-    magnitude = F.call_function(
-        "div", F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2)
-    )
-    sign = F.when((n < 0) != (d < 0), F.lit(-1)).otherwise(F.lit(1))
-    return F.when(d != 0, (magnitude * sign).cast("bigint"))
+    n = num.cast("bigint")
+    d = den.cast("bigint")
+    magnitude = F.call_function("div", F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2))
+    negative = (n < 0) != (d < 0)
+    return F.when(d != 0, F.when(negative, -magnitude).otherwise(magnitude))
 
 
 def rounded_ratio(num: Column, den: Column, digits: int, precision: int = 12) -> Column:
@@ -35,5 +35,6 @@ def rounded_ratio(num: Column, den: Column, digits: int, precision: int = 12) ->
 
     Returns ``decimal(precision, digits)``. ``num`` and ``den`` are integral.
     """
-    scaled = round_half_away(num.cast(_WIDE) * F.lit(10**digits), den)
-    return (scaled.cast(_WIDE) / F.lit(10**digits)).cast(f"decimal({precision},{digits})")
+    scaled = round_half_away(num.cast("bigint") * F.lit(10**digits), den)
+    step = F.lit(Decimal(1).scaleb(-digits))
+    return (scaled.cast(f"decimal({precision},0)") * step).cast(f"decimal({precision},{digits})")

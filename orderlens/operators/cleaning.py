@@ -117,12 +117,10 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     )
     exc_unknown = unknown.select(F.col("text").alias("exclusions"), F.lit(True).alias("exc_unknown"))
     ext_unknown = unknown.select(F.col("text").alias("extras"), F.lit(True).alias("ext_unknown"))
-    joined = join_small(
-        join_small(
-            join_small(lines, known_products, "pizza_id", "left"),
-            exc_unknown, "exclusions", "left",
-        ),
-        ext_unknown, "extras", "left",
+    joined = (
+        join_small(lines, known_products, "pizza_id", "left")
+        .join(exc_unknown, "exclusions", "left")
+        .join(ext_unknown, "extras", "left")
     )
     reasons = _reasons(
         (F.col("pizza_id").isNull(), "null_pizza_id"),

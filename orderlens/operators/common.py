@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_checked: dict[tuple[str, int, int], bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for small
-    tables and stops early for large ones.
+    tables and stops early for large ones. The answer is remembered per
+    session and plan, so a dimension shared by many reports is counted once.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def join_small(
@@ -29,11 +36,14 @@ def join_small(
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
-    """Join ``fact`` to a dimension, broadcasting it only when its size is proven.
+    """Join ``fact`` to a stored dimension, broadcasting it only when its size is proven.
 
     A dimension within ``max_rows`` is broadcast, so the fact side is joined
     where it is read, with no shuffle. A larger one falls back to Spark's own
     join choice (shuffle hash or sort-merge, with adaptive skew splitting).
+    Use it for tables read from storage; for sides computed by the same query
+    (aggregates), a plain join lets adaptive execution measure the real size
+    at run time and switch to a broadcast then, without computing it twice.
     """
     if fits_broadcast(dim, max_rows):
         dim = F.broadcast(dim)

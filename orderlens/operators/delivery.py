@@ -19,6 +19,8 @@ with a large share of all deliveries never has to be sorted in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +38,6 @@ from orderlens.functions import (
 )
 from orderlens.operators.orders import order_facts
 
-_THOUSANDTHS = "decimal(38,0)"
-
 
 def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFrame:
     """Delivery rows with typed measures and a delivered flag.
@@ -58,7 +58,8 @@ def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFr
 
 
 def _km_thousandths(c: Column) -> Column:
-    return (c * F.lit(1000)).cast(_THOUSANDTHS)
+    """Kilometres as whole metres (bigint), exact for ``decimal(12,3)``."""
+    return (c * F.lit(1000)).cast("bigint")
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -278,15 +279,14 @@ def delivery_speed(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     delivered = parsed_deliveries(runner_orders).where(F.col("delivered"))
     orders = order_facts(lines).select("order_id", "order_time")
     joined = delivered.join(orders, "order_id")
-    hours = rounded_ratio(F.col("duration"), F.lit(60), 2, precision=10)
-    with_hours = joined.withColumn("duration_hours", hours)
-    speed = rounded_ratio(
-        _km_thousandths(F.col("distance")),
-        (F.col("duration_hours") * F.lit(100)).cast(_THOUSANDTHS) * F.lit(10),
-        2,
-    )
+    # Hours in hundredths, rounded first; speed in hundredths of km/h is then
+    # metres * 10 / hundredths-of-hours, rounded again.
+    hundredths = round_half_away(F.col("duration") * F.lit(100), F.lit(60))
+    with_hours = joined.withColumn("hours_h", hundredths)
+    speed = rounded_ratio(_km_thousandths(F.col("distance")), F.col("hours_h") * F.lit(10), 2)
     return with_hours.select(
-        "runner_id", "order_id", "order_time", "distance", "duration_hours",
+        "runner_id", "order_id", "order_time", "distance",
+        (F.col("hours_h").cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast("decimal(10,2)").alias("duration_hours"),
         speed.alias("speed_kmh"),
     )
 
@@ -366,8 +366,9 @@ def courier_speed_trend(runner_orders: DataFrame, lines: DataFrame) -> DataFrame
     Columns: runner_id bigint, deliveries bigint, slope_kmh_per_delivery
     double, mean_speed_kmh double.
     """
+    # speed_kmh is non-null exactly when distance is known and the rounded hours are not 0.
     speeds = delivery_speed(runner_orders, lines).where(
-        F.col("speed_kmh").isNotNull() & F.col("runner_id").isNotNull()
+        F.col("distance").isNotNull() & (F.col("duration_hours") != 0) & F.col("runner_id").isNotNull()
     )
     block = speeds.withColumn("block", F.date_trunc("hour", F.col("order_time")))
     in_block = Window.partitionBy("runner_id", "block").orderBy(

@@ -214,7 +214,7 @@ def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame)
         "product_id",
         "left",
     )
-    joined = join_small(named, member_join_dates(members), "customer_id", "left")
+    joined = named.join(member_join_dates(members), "customer_id", "left")
     member = F.when(
         F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
     ).otherwise(F.lit("Y"))

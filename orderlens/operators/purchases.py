@@ -160,7 +160,7 @@ def product_sales_summary(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
     )
     names = menu.select("product_name").distinct()
-    return join_small(names, per_name, "product_name", "left").select(
+    return names.join(per_name, "product_name", "left").select(
         "product_name",
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
         F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"),

@@ -8,10 +8,11 @@ joining ``pizza_toppings``; no per-row Python runs.
 Scale notes. A line's label or ingredient list depends only on its
 (product id, exclusions text, extras text). Those combinations are far fewer
 than lines, so the labels are built once per distinct combination and joined
-back to the lines. The join back broadcasts the combinations when their count
-is proven small (``join_small``); otherwise it is a shuffle join, where
-adaptive execution splits the hot combinations (most lines carry no modifier
-at all).
+back to the lines. Adaptive execution measures the combination side when it
+is built and broadcasts it when small; otherwise the join shuffles and the
+skew-join rule splits the hot combinations (most lines carry no modifier at
+all). Catalog tables (names, recipes, components) are broadcast after a size
+check (``join_small``).
 """
 
 from __future__ import annotations
@@ -107,7 +108,7 @@ def component_modifier_counts(lines: DataFrame, toppings: DataFrame) -> DataFram
     added = _modifier_counts(lines, "extras").withColumnRenamed("times", "times_added")
     removed = _modifier_counts(lines, "exclusions").withColumnRenamed("times", "times_removed")
     both = added.join(removed, "topping_id", "full")
-    return join_small(toppings.select("topping_id", "topping_name"), both, "topping_id", "left").select(
+    return toppings.select("topping_id", "topping_name").join(both, "topping_id", "left").select(
         "topping_id",
         "topping_name",
         F.coalesce("times_added", F.lit(0)).cast("bigint").alias("times_added"),
@@ -130,7 +131,7 @@ def _names_for(ids_df: DataFrame, key: list[str], ids_col: str, toppings: DataFr
 def _attach(lines: DataFrame, per_combo: DataFrame, value: str) -> DataFrame:
     """Join per-combination values back to every line."""
     keyed = _with_combo(lines).select("order_id", *_COMBO)
-    return join_small(keyed, per_combo, _COMBO).select("order_id", value)
+    return keyed.join(per_combo, _COMBO).select("order_id", value)
 
 
 def order_line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -244,9 +245,7 @@ def line_components_positional(
     with_extra = join_small(with_names, extra_names, "extra_id", "left")
     # Names of every recipe item of every ordered product (at most one per component).
     recipe_names = with_names.select(F.col("topping_name").alias("recipe_name")).distinct()
-    flagged = join_small(
-        with_extra, recipe_names, F.col("extra_name") == F.col("recipe_name"), "left"
-    )
+    flagged = with_extra.join(recipe_names, F.col("extra_name") == F.col("recipe_name"), "left")
     item = F.when(
         F.col("recipe_name").isNotNull(), F.concat(F.lit("2x "), F.col("topping_name"))
     ).otherwise(F.col("topping_name"))
