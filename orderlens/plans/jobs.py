@@ -9,6 +9,7 @@ and the row count of each written table, read back from the table itself.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,10 @@ from orderlens.sources import DELIVERY_TABLES, LOYALTY_TABLES, RAW_SCHEMAS, read
 RAW_DATABASE = "orderlens_raw"
 CLEAN_DATABASE = "orderlens_clean"
 REPORTS_DATABASE = "orderlens_reports"
+# Independent table writes submitted at once. Each write is a Spark job of its
+# own; running a few side by side keeps executors busy while one job is in a
+# small final stage or waiting on the catalog.
+WRITE_PARALLELISM = 4
 
 
 def _written(spark: SparkSession, entries: list[tuple[str, str]], label: str) -> DataFrame:
@@ -26,15 +31,33 @@ def _written(spark: SparkSession, entries: list[tuple[str, str]], label: str) ->
     return spark.createDataFrame(counts, f"{label} string, rows bigint")
 
 
+def _save_all(
+    builds: dict[str, Callable[[], DataFrame]], database: str, parallelism: int = WRITE_PARALLELISM
+) -> list[tuple[str, str]]:
+    """Build and save each named DataFrame as ``database.name``, a few at a time.
+
+    Returns (name, qualified table) in the order given. Any failed write
+    raises after the others finish.
+    """
+    def one(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
+        return name, save_table(build(), database, name)
+
+    if parallelism <= 1:
+        return [one(item) for item in builds.items()]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return list(pool.map(one, builds.items()))
+
+
 def load_raw_tables(spark: SparkSession, base_dir: str, database: str = RAW_DATABASE) -> DataFrame:
     """Read the nine raw tables strictly and save each unchanged in ``database``.
 
     Fails on a missing column or a type mismatch. Columns: table_name, rows.
     """
-    written = []
-    for name in RAW_SCHEMAS:
-        written.append((name, save_table(read_raw(spark, base_dir, name), database, name)))
-    return _written(spark, written, "table_name")
+    tables = read_raw_tables(spark, base_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    builds = {name: (lambda df=df: df) for name, df in tables.items()}
+    return _written(spark, _save_all(builds, database), "table_name")
 
 
 def write_clean_order_lines(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
@@ -117,19 +140,14 @@ def delivery_reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
     }
 
 
-def _run_reports(
-    spark: SparkSession, reports: dict[str, Callable[[], DataFrame]], database: str
-) -> list[tuple[str, str]]:
-    return [(name, save_table(build(), database, name)) for name, build in reports.items()]
-
-
 def run_loyalty_reports(spark: SparkSession, base_dir: str, database: str = REPORTS_DATABASE) -> DataFrame:
     """Run every purchase and loyalty report and write each as a table.
 
     Columns: report string, rows bigint (row count of the written table).
     """
     t = read_raw_tables(spark, base_dir, LOYALTY_TABLES)
-    return _written(spark, _run_reports(spark, loyalty_reports(t), database), "report")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    return _written(spark, _save_all(loyalty_reports(t), database), "report")
 
 
 def run_delivery_reports(
@@ -145,15 +163,15 @@ def run_delivery_reports(
     repeats and parsing exactly. Columns: report string, rows bigint.
     """
     t = read_raw_tables(spark, base_dir, DELIVERY_TABLES)
-    written = [
-        ("clean_order_lines",
-         save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database, "clean_order_lines")),
-        ("delivery_quarantine",
-         save_table(cleaning.delivery_quarantine(t["runner_orders"]), clean_database, "delivery_quarantine")),
-        ("clean_deliveries",
-         save_table(cleaning.clean_deliveries(t["runner_orders"]), clean_database, "clean_deliveries")),
-    ]
-    written += _run_reports(spark, delivery_reports(t), database)
+    for db in (clean_database, database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    cleaned = {
+        "clean_order_lines": lambda: cleaning.clean_order_lines(t["customer_orders"]),
+        "delivery_quarantine": lambda: cleaning.delivery_quarantine(t["runner_orders"]),
+        "clean_deliveries": lambda: cleaning.clean_deliveries(t["runner_orders"]),
+    }
+    written = _save_all(cleaned, clean_database)
+    written += _save_all(delivery_reports(t), database)
     return _written(spark, written, "report")
 
 

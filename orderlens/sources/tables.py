@@ -102,8 +102,7 @@ def save_table(df: DataFrame, database: str, name: str) -> str:
     Returns the qualified table name. The write is one overwrite, so a rerun
     leaves exactly one copy and a failed run leaves the previous version.
     """
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
     df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
     return qualified

@@ -27,11 +27,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions import is_delivered
+from orderlens.functions import is_delivered, round_half_away
 from orderlens.operators.cleaning import clean_deliveries, clean_order_lines, delivery_quarantine
 from orderlens.operators.common import join_small
 from orderlens.operators.loyalty import BONUS_PRODUCTS, _points_rate
-from orderlens.functions import round_half_away
 from orderlens.sources import read_raw
 from orderlens.sources.tables import declared_schema, table_path
 
@@ -128,9 +127,7 @@ def quarantine_table(spark: SparkSession, base_dir: str, root: str | None = None
     return _read_table(spark, f"{job}/quarantine", schema)
 
 
-def _keep_current(
-    spark: SparkSession, result: DataFrame, job: str
-) -> DataFrame:
+def _keep_current(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
     """Run a complete-mode aggregate over all available input; return its table."""
     out = f"{job}/current"
 
@@ -166,18 +163,45 @@ def _units_by_hour(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("units"))
 
 
-def _hourly_windows(lines: DataFrame) -> DataFrame:
-    # The distinct order set of one hour is the only per-window state.
-    windows = (
+def _hourly_units(lines: DataFrame) -> DataFrame:
+    return (
         lines.where(F.col("order_time").isNotNull())
         .groupBy(F.window("order_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("units"), F.collect_set("order_id").alias("order_ids"))
+        .agg(F.count(F.lit(1)).alias("units"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "units")
     )
-    return windows.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "units",
-        F.size("order_ids").cast("bigint").alias("orders"),
+
+
+def _hourly_orders(lines: DataFrame) -> DataFrame:
+    # Each (window, order) pair is kept once in the deduplication state, spread
+    # over the state partitions, then counted per window.
+    pairs = (
+        lines.where(F.col("order_time").isNotNull())
+        .select(F.window("order_time", "1 hour")["start"].alias("window_start"), "order_id")
+        .dropDuplicates()
+    )
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def streaming_hourly_order_windows(
+    spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Units and distinct orders per one-hour event-time window; late lines update their window.
+
+    Two stateful streams share the source: one counts units per window, the
+    other keeps each (window, order) pair once and counts pairs per window.
+    No watermark is set, so a line days late still lands in its own window.
+    """
+    units_job = _job_dir(spark, "hourly_units", base_dir, root)
+    orders_job = _job_dir(spark, "hourly_orders", base_dir, root)
+    units = _keep_current(
+        spark, _hourly_units(read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)), units_job
+    )
+    orders = _keep_current(
+        spark, _hourly_orders(read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)), orders_job
+    )
+    return units.join(orders, "window_start", "left").select(
+        "window_start", "window_end", "units", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")
     )
 
 
@@ -219,11 +243,6 @@ def _loyalty_points(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 streaming_units_by_hour = _live("units_by_hour", ("customer_orders",), _units_by_hour)
 streaming_units_by_hour.__doc__ = "Units per hour of day, kept current as order lines arrive."
 
-streaming_hourly_order_windows = _live("hourly_order_windows", ("customer_orders",), _hourly_windows)
-streaming_hourly_order_windows.__doc__ = (
-    "Units and distinct orders per one-hour event-time window; late lines update their window."
-)
-
 streaming_deliveries_per_courier = _live(
     "deliveries_per_courier", ("runner_orders",), _deliveries_per_courier
 )
