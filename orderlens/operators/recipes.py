@@ -7,16 +7,19 @@ joining ``pizza_toppings``; no per-row Python runs.
 
 Scale notes. A line's label or ingredient list depends only on its
 (product id, exclusions text, extras text). Those combinations are far fewer
-than lines, so the labels are built once per distinct combination and joined
-back to the lines. Adaptive execution measures the combination side when it
-is built and broadcasts it when small; otherwise the join shuffles and the
-skew-join rule splits the hot combinations (most lines carry no modifier at
-all). Catalog tables (names, recipes, components) are broadcast after a size
-check (``join_small``).
+than lines, so values are built once per distinct combination. Lines without
+any modifier, the bulk of all lines and the hottest keys, take their value
+from a one-row-per-product table built from the catalog and broadcast; only
+lines with modifiers, whose combinations are diverse, are grouped and joined
+back on the combination (broadcast by adaptive execution when small,
+shuffled otherwise). Catalog tables (names, recipes, components) are broadcast
+after a size check (``join_small``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,57 +119,88 @@ def component_modifier_counts(lines: DataFrame, toppings: DataFrame) -> DataFram
     )
 
 
-def _names_for(ids_df: DataFrame, key: list[str], ids_col: str, toppings: DataFrame, out: str) -> DataFrame:
-    """Per ``key``: names of the known ids in ``ids_col`` (sorted, distinct) joined by ', '."""
-    exploded = ids_df.select(*key, F.explode(ids_col).alias("topping_id"))
-    named = join_small(exploded, toppings.select("topping_id", "topping_name"), "topping_id")
-    return named.groupBy(*key).agg(
-        F.array_join(
-            F.array_sort(F.collect_list(F.struct("topping_id", "topping_name")))["topping_name"],
-            ", ",
-        ).alias(out)
+def _per_line(
+    lines: DataFrame, names: DataFrame, build: Callable[[DataFrame], DataFrame], value: str
+) -> DataFrame:
+    """Attach a value built once per (product, exclusions, extras) combination to every line.
+
+    ``build`` turns distinct combinations (pizza_id, exc_text, ext_text) into
+    the same keys plus ``value``. Lines without modifiers, the bulk of all
+    lines, take their value from a table with one row per product, built from
+    the catalog and broadcast after a size check, so the commonest
+    combinations never go through a shuffle. Lines with modifiers are reduced
+    to their distinct combinations, built once each and joined back.
+    """
+    keyed = _with_combo(lines).select("order_id", *_COMBO)
+    plain = (F.col("exc_text") == F.lit("")) & (F.col("ext_text") == F.lit(""))
+    products = names.select("pizza_id").distinct().select(
+        "pizza_id", F.lit("").alias("exc_text"), F.lit("").alias("ext_text")
     )
+    per_product = build(products).select("pizza_id", value)
+    plain_lines = join_small(keyed.where(plain), per_product, "pizza_id").select("order_id", value)
+    modified = keyed.where(~plain)
+    per_combo = build(modified.select(*_COMBO).distinct())
+    modified_lines = modified.join(per_combo, _COMBO).select("order_id", value)
+    return plain_lines.unionByName(modified_lines)
 
 
-def _attach(lines: DataFrame, per_combo: DataFrame, value: str) -> DataFrame:
-    """Join per-combination values back to every line."""
-    keyed = _with_combo(lines).select("order_id", *_COMBO)
-    return keyed.join(per_combo, _COMBO).select("order_id", value)
+def _sorted_names(items: Column) -> Column:
+    """Names of ``array<struct<topping_id, name>>`` in ascending id order, joined by ', '."""
+    return F.array_join(F.array_sort(items)["name"], ", ")
 
 
 def order_line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One label per line: ``Name[ - Exclude a, b][ - Extras c, d]``.
 
-    Each list shows its distinct known ids in ascending id order.
+    Each list shows its distinct known ids in ascending id order. Both lists
+    of a combination are exploded together and named in one grouped pass.
     Columns: order_id bigint, order_item string.
     """
-    combos = join_small(_combos(lines), names.select("pizza_id", "pizza_name"), "pizza_id")
-    parsed = combos.select(
-        *_COMBO,
-        F.array_sort(F.array_distinct(id_list("exc_text"))).alias("exc_ids"),
-        F.array_sort(F.array_distinct(id_list("ext_text"))).alias("ext_ids"),
-    )
-    excluded = _names_for(parsed, _COMBO, "exc_ids", toppings, "exc_names")
-    extra = _names_for(parsed, _COMBO, "ext_ids", toppings, "ext_names")
-    labelled = (
-        combos.join(excluded, _COMBO, "left")
-        .join(extra, _COMBO, "left")
-        .select(
+
+    def build(combos: DataFrame) -> DataFrame:
+        named_combos = join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id")
+        tagged = F.concat(
+            F.transform(F.array_distinct(id_list("exc_text")),
+                        lambda x: F.struct(F.lit(True).alias("exc"), x.alias("id"))),
+            F.transform(F.array_distinct(id_list("ext_text")),
+                        lambda x: F.struct(F.lit(False).alias("exc"), x.alias("id"))),
+        )
+        exploded = named_combos.select(*_COMBO, "pizza_name", F.explode_outer(tagged).alias("item"))
+        named = join_small(
+            exploded, toppings.select(F.col("topping_id"), F.col("topping_name").alias("name")),
+            F.col("item.id") == F.col("topping_id"), "left",
+        )
+        known = F.col("name").isNotNull()
+        entry = F.struct("topping_id", "name")
+        grouped = named.groupBy(*_COMBO, "pizza_name").agg(
+            F.collect_list(F.when(known & F.col("item.exc"), entry)).alias("exc"),
+            F.collect_list(F.when(known & ~F.col("item.exc"), entry)).alias("ext"),
+        )
+        return grouped.select(
             *_COMBO,
             F.concat(
                 F.col("pizza_name"),
-                F.coalesce(F.concat(F.lit(" - Exclude "), F.col("exc_names")), F.lit("")),
-                F.coalesce(F.concat(F.lit(" - Extras "), F.col("ext_names")), F.lit("")),
+                F.when(F.size("exc") > 0, F.concat(F.lit(" - Exclude "), _sorted_names(F.col("exc"))))
+                .otherwise(F.lit("")),
+                F.when(F.size("ext") > 0, F.concat(F.lit(" - Extras "), _sorted_names(F.col("ext"))))
+                .otherwise(F.lit("")),
             ).alias("order_item"),
         )
-    )
-    return _attach(lines, labelled, "order_item")
+
+    return _per_line(lines, names, build, "order_item")
 
 
 def _recipe_ids(recipes: DataFrame) -> DataFrame:
     return recipes.select("pizza_id", id_list("toppings").alias("recipe_ids"))
 
 
+def _modified_recipe() -> Column:
+    """``recipe_ids`` without any id in ``exc_ids``, followed by every id in ``ext_ids``."""
+    return F.concat(
+        F.filter("recipe_ids", lambda x: ~F.array_contains(F.col("exc_ids"), x)), F.col("ext_ids")
+    )
+
+
 def line_components(lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Per line, the alphabetical ingredient list after exclusions and extras.
 
@@ -176,40 +210,39 @@ def line_components(lines: DataFrame, names: DataFrame, recipes: DataFrame, topp
     binary name: ``'Smoky Trio: 2xBasil, Feta'``.
     Columns: order_id bigint, ingredients string.
     """
-    combos = join_small(
-        join_small(_combos(lines), names.select("pizza_id", "pizza_name"), "pizza_id"),
-        _recipe_ids(recipes),
-        "pizza_id",
-    )
-    final_ids = F.concat(
-        F.filter("recipe_ids", lambda x: ~F.array_contains(id_list("exc_text"), x)),
-        id_list("ext_text"),
-    )
-    exploded = combos.select(*_COMBO, F.explode(final_ids).alias("topping_id"))
-    named = join_small(exploded, toppings.select("topping_id", "topping_name"), "topping_id")
-    counted = named.groupBy(*_COMBO, "topping_name").agg(F.count(F.lit(1)).alias("n"))
-    items = counted.groupBy(*_COMBO).agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct(
-                    F.lower("topping_name").alias("k1"),
-                    F.col("topping_name").alias("k2"),
-                    F.when(F.col("n") > 1, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name")))
-                    .otherwise(F.col("topping_name"))
-                    .alias("item"),
+
+    def build(combos: DataFrame) -> DataFrame:
+        with_recipe = join_small(
+            join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id"),
+            _recipe_ids(recipes),
+            "pizza_id",
+        )
+        keys = [*_COMBO, "pizza_name"]
+        parsed = with_recipe.select(*keys, "recipe_ids", id_list("exc_text").alias("exc_ids"),
+                                    id_list("ext_text").alias("ext_ids"))
+        exploded = parsed.select(*keys, F.explode_outer(_modified_recipe()).alias("topping_id"))
+        named = join_small(exploded, toppings.select("topping_id", "topping_name"), "topping_id", "left")
+        counted = named.groupBy(*keys, "topping_name").agg(F.count(F.lit(1)).alias("n"))
+        item = F.when(
+            F.col("n") > 1, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name"))
+        ).otherwise(F.col("topping_name"))
+        items = counted.groupBy(*keys).agg(
+            F.array_sort(
+                F.collect_list(
+                    F.when(
+                        F.col("topping_name").isNotNull(),
+                        F.struct(F.lower("topping_name").alias("k1"), F.col("topping_name").alias("k2"),
+                                 item.alias("item")),
+                    )
                 )
-            )
-        )["item"].alias("items")
-    )
-    listed = combos.join(items, _COMBO, "left").select(
-        *_COMBO,
-        F.concat(
-            F.col("pizza_name"),
-            F.lit(": "),
-            F.coalesce(F.array_join("items", ", "), F.lit("")),
-        ).alias("ingredients"),
-    )
-    return _attach(lines, listed, "ingredients")
+            )["item"].alias("items")
+        )
+        return items.select(
+            *_COMBO,
+            F.concat(F.col("pizza_name"), F.lit(": "), F.array_join("items", ", ")).alias("ingredients"),
+        )
+
+    return _per_line(lines, names, build, "ingredients")
 
 
 def line_components_positional(
@@ -226,33 +259,43 @@ def line_components_positional(
     ``line_components`` is the corrected computation.
     Columns: order_id bigint, ingredients string.
     """
-    combos = join_small(
-        join_small(_combos(lines), names.select("pizza_id", "pizza_name"), "pizza_id"),
-        recipes.select("pizza_id", _positional_ids("toppings").alias("recipe_ids")),
-        "pizza_id",
-    )
-    slots = combos.select(
-        *_COMBO,
-        "pizza_name",
-        F.posexplode("recipe_ids").alias("pos", "topping_id"),
-        _positional_ids("ext_text").alias("ext_ids"),
-    ).withColumn("extra_id", F.get(F.col("ext_ids"), F.col("pos")))
     topping_names = toppings.select("topping_id", "topping_name")
-    with_names = join_small(slots, topping_names, "topping_id")
+    positional = recipes.select("pizza_id", _positional_ids("toppings").alias("recipe_ids"))
+    # Names of every recipe item of every ordered product: at most one row per component.
+    ordered = lines.select("pizza_id").distinct()
+    recipe_names = join_small(
+        join_small(join_small(ordered, names.select("pizza_id"), "pizza_id"), positional, "pizza_id")
+        .select(F.explode("recipe_ids").alias("topping_id")),
+        topping_names,
+        "topping_id",
+    ).select(F.col("topping_name").alias("recipe_name")).distinct()
     extra_names = topping_names.select(
         F.col("topping_id").alias("extra_id"), F.col("topping_name").alias("extra_name")
     )
-    with_extra = join_small(with_names, extra_names, "extra_id", "left")
-    # Names of every recipe item of every ordered product (at most one per component).
-    recipe_names = with_names.select(F.col("topping_name").alias("recipe_name")).distinct()
-    flagged = with_extra.join(recipe_names, F.col("extra_name") == F.col("recipe_name"), "left")
-    item = F.when(
-        F.col("recipe_name").isNotNull(), F.concat(F.lit("2x "), F.col("topping_name"))
-    ).otherwise(F.col("topping_name"))
-    listed = flagged.groupBy(*_COMBO, "pizza_name").agg(
-        F.array_join(F.array_sort(F.collect_list(item)), ", ").alias("items")
-    ).select(*_COMBO, F.concat(F.col("pizza_name"), F.lit(": "), F.col("items")).alias("ingredients"))
-    return _attach(lines, listed, "ingredients")
+
+    def build(combos: DataFrame) -> DataFrame:
+        with_recipe = join_small(
+            join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id"), positional, "pizza_id"
+        )
+        slots = with_recipe.select(
+            *_COMBO,
+            "pizza_name",
+            F.posexplode("recipe_ids").alias("pos", "topping_id"),
+            _positional_ids("ext_text").alias("ext_ids"),
+        ).withColumn("extra_id", F.get(F.col("ext_ids"), F.col("pos")))
+        with_names = join_small(slots, topping_names, "topping_id")
+        with_extra = join_small(with_names, extra_names, "extra_id", "left")
+        flagged = with_extra.join(
+            F.broadcast(recipe_names), F.col("extra_name") == F.col("recipe_name"), "left"
+        )
+        item = F.when(
+            F.col("recipe_name").isNotNull(), F.concat(F.lit("2x "), F.col("topping_name"))
+        ).otherwise(F.col("topping_name"))
+        return flagged.groupBy(*_COMBO, "pizza_name").agg(
+            F.array_join(F.array_sort(F.collect_list(item)), ", ").alias("items")
+        ).select(*_COMBO, F.concat(F.col("pizza_name"), F.lit(": "), F.col("items")).alias("ingredients"))
+
+    return _per_line(lines, names, build, "ingredients")
 
 
 def delivered_component_usage(
@@ -266,12 +309,10 @@ def delivered_component_usage(
     """
     delivered = delivered_lines(lines.select("order_id", "pizza_id", "exclusions", "extras"), runner_orders)
     per_combo = _with_combo(delivered).groupBy(*_COMBO).agg(F.count(F.lit(1)).alias("lines"))
-    with_recipe = join_small(per_combo, _recipe_ids(recipes), "pizza_id")
-    final_ids = F.concat(
-        F.filter("recipe_ids", lambda x: ~F.array_contains(id_list("exc_text"), x)),
-        id_list("ext_text"),
+    with_recipe = join_small(per_combo, _recipe_ids(recipes), "pizza_id").select(
+        "recipe_ids", id_list("exc_text").alias("exc_ids"), id_list("ext_text").alias("ext_ids"), "lines"
     )
-    exploded = with_recipe.select(F.explode(final_ids).alias("topping_id"), "lines")
+    exploded = with_recipe.select(F.explode(_modified_recipe()).alias("topping_id"), "lines")
     used = exploded.groupBy("topping_id").agg(F.sum("lines").alias("times_used"))
     named = join_small(used, toppings.select("topping_id", "topping_name"), "topping_id")
     return named.select("topping_id", "topping_name", "times_used").orderBy(
