@@ -117,11 +117,20 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     )
     exc_unknown = unknown.select(F.col("text").alias("exclusions"), F.lit(True).alias("exc_unknown"))
     ext_unknown = unknown.select(F.col("text").alias("extras"), F.lit(True).alias("ext_unknown"))
-    joined = (
-        join_small(lines, known_products, "pizza_id", "left")
+    with_product = join_small(lines, known_products, "pizza_id", "left")
+    # Only lines that list something can name an unknown component. Lines with
+    # empty lists, the hottest texts, skip the text joins instead of crowding
+    # one shuffle partition.
+    listed_something = (missing_as_empty("exclusions") != F.lit("")) | (missing_as_empty("extras") != F.lit(""))
+    checked = (
+        with_product.where(listed_something)
         .join(exc_unknown, "exclusions", "left")
         .join(ext_unknown, "extras", "left")
     )
+    unchecked = with_product.where(~listed_something).select(
+        "*", F.lit(None).cast("boolean").alias("exc_unknown"), F.lit(None).cast("boolean").alias("ext_unknown")
+    )
+    joined = checked.unionByName(unchecked)
     reasons = _reasons(
         (F.col("pizza_id").isNull(), "null_pizza_id"),
         (F.col("pizza_id").isNotNull() & F.col("known_product").isNull(), "unknown_pizza_id"),

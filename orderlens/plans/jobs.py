@@ -180,15 +180,15 @@ def merge_deliveries(
 ) -> DataFrame:
     """Merge the raw delivery rows (a change feed in file order) into ``table``.
 
-    The table keeps one current row per order. The merged result is
-    checkpointed to the session's shared checkpoint folder before it replaces
-    the table it was computed from, so the overwrite never reads its own
-    output. Returns the table.
+    The table keeps one current row per order. The merged result is written
+    as a new table version (``save_table``) while the current version's files
+    stay in place, so the job never overwrites what it reads and a lost
+    executor can always recompute from intact inputs. Returns the table.
     """
     from orderlens.operators import upsert
 
     qualified = f"`{database}`.`{table}`"
     current = spark.table(qualified) if spark.catalog.tableExists(f"{database}.{table}") else None
     changes = read_raw(spark, base_dir, "runner_orders", file_order=True)
-    merged = upsert.upsert_deliveries(current, changes).checkpoint(eager=True)
+    merged = upsert.upsert_deliveries(current, changes)
     return spark.table(save_table(merged, database, table))

@@ -9,6 +9,9 @@ deduplicated on read: identical rows are separate units in these tables.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -97,12 +100,23 @@ def read_raw_tables(
 
 
 def save_table(df: DataFrame, database: str, name: str) -> str:
-    """Write ``df`` as ``database.name`` in the session catalog, replacing it.
-
-    Returns the qualified table name. The write is one overwrite, so a rerun
-    leaves exactly one copy and a failed run leaves the previous version.
+    """Write ``df`` as table ``database.name`` in the session catalog, replacing it.
+
+    Each call writes a new version folder under the database location and then
+    points the catalog entry at it. Nothing is deleted: a reader of the old
+    version keeps working, a failed write leaves the previous version in
+    place, a job may read a table and replace it in the same plan, and a
+    catalog that forgot the table (a fresh session without a metastore) never
+    blocks the write. Old versions can be cleared by a retention job.
+    Returns the qualified table name.
     """
-    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    location = f"{root}/{name}/version={stamp}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(location)
     qualified = f"`{database}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
     return qualified
