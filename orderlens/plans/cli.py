@@ -1,12 +1,13 @@
 """Command line for the scheduled jobs.
 
-Examples::
+Examples (on a cluster, submit ``orderlens/plans/cli.py`` with the package
+in ``--py-files``)::
 
-    spark-submit -m orderlens.plans.cli load-raw --raw s3://shop/raw --database raw
-    spark-submit -m orderlens.plans.cli loyalty-reports --raw s3://shop/raw --database reports
-    spark-submit -m orderlens.plans.cli delivery-reports --raw s3://shop/raw --database reports
-    spark-submit -m orderlens.plans.cli report courier_scorecard --raw s3://shop/raw --database reports
-    spark-submit -m orderlens.plans.cli stream streaming_units_by_hour --raw s3://shop/incoming
+    python -m orderlens.plans.cli load-raw --raw s3://shop/raw --database raw
+    python -m orderlens.plans.cli loyalty-reports --raw s3://shop/raw --database reports
+    python -m orderlens.plans.cli delivery-reports --raw s3://shop/raw --database reports
+    python -m orderlens.plans.cli report courier_scorecard --raw s3://shop/raw --database reports
+    python -m orderlens.plans.cli stream streaming_units_by_hour --raw s3://shop/incoming
 
 Every command prints what it wrote, one ``name rows`` line per table.
 """
