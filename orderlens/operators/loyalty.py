@@ -289,3 +289,32 @@ def customer_loyalty_summary(
         "customer_id", "units", "spend", "visit_days", "points", "join_date",
         F.col("join_date").isNotNull().alias("is_member"),
     )
+
+
+def monthly_sales_by_membership(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Units, revenue and buying customers per calendar month and member flag.
+
+    The member flag follows ``membership_status`` ('Y' from the join day on).
+    Every purchase row counts as a unit; revenue adds menu prices (0 when
+    nothing is priced). Undated purchases form a month of NULL. Purchases are
+    collapsed to (customer, day, product) baskets before the join with the
+    members, and customers are counted by a second grouping rather than a
+    distinct aggregate.
+    Columns: month date, member string, units bigint, revenue bigint, customers bigint.
+    """
+    baskets = join_small(daily_baskets(purchases), menu.select("product_id", "price"), "product_id", "left")
+    joined = baskets.join(member_join_dates(members), "customer_id", "left")
+    member = F.when(
+        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
+    ).otherwise(F.lit("Y"))
+    per_customer = joined.groupBy(
+        F.trunc("order_date", "month").alias("month"), member.alias("member"), "customer_id"
+    ).agg(
+        F.sum("units").alias("units"),
+        F.sum(F.col("price").cast("bigint") * F.col("units")).alias("revenue"),
+    )
+    return per_customer.groupBy("month", "member").agg(
+        F.sum("units").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
+        F.count(F.lit(1)).alias("customers"),
+    )

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions import rounded_ratio
 from orderlens.operators.common import join_small, nonempty_or_null
 
 
@@ -166,3 +167,30 @@ def product_sales_summary(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue"),
         F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
     )
+
+
+def customer_visit_gaps(purchases: DataFrame) -> DataFrame:
+    """Visit days and the mean and longest gap between consecutive visit days.
+
+    One row per customer with at least two distinct dated visit days. The
+    mean gap is (last day - first day) / (visit days - 1), exact and rounded
+    half away from zero to 2 decimals; the longest gap compares each visit day
+    with the previous one over the customer's distinct days only, so the
+    window never holds more than one row per customer and day.
+    Columns: customer_id string, visit_days bigint, avg_gap_days decimal(12,2),
+    max_gap_days int.
+    """
+    days = purchases.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", F.datediff(F.col("order_date"), previous))
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("visit_days"),
+        F.datediff(F.max("order_date"), F.min("order_date")).alias("span"),
+        F.max("gap").alias("max_gap_days"),
+    )
+    return per_customer.where(F.col("visit_days") >= 2).select(
+        "customer_id",
+        "visit_days",
+        rounded_ratio(F.col("span"), F.col("visit_days") - F.lit(1), 2).alias("avg_gap_days"),
+        F.col("max_gap_days").cast("int").alias("max_gap_days"),
+    )

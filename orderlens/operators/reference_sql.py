@@ -249,6 +249,33 @@ SELECT s.*, CASE WHEN member = 'Y' THEN CAST(dense_rank() OVER (
 FROM s
 """
 
+MONTHLY_SALES_BY_MEMBERSHIP = f"""
+WITH j AS ({_JOIN_DATES}),
+s AS (
+    SELECT date_trunc('month', p.order_date)::DATE AS month,
+           CASE WHEN j.join_date IS NULL OR p.order_date < j.join_date THEN 'N' ELSE 'Y' END AS member,
+           p.customer_id, m.price
+    FROM purchases p LEFT JOIN menu m ON p.product_id = m.product_id
+    LEFT JOIN j ON j.customer_id = p.customer_id
+)
+SELECT month, member, count(*) AS units, CAST(coalesce(sum(price), 0) AS BIGINT) AS revenue,
+       count(DISTINCT customer_id) AS customers
+FROM s GROUP BY month, member
+"""
+
+CUSTOMER_VISIT_GAPS = f"""
+WITH d AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE order_date IS NOT NULL),
+g AS (
+    SELECT customer_id, order_date,
+           order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    FROM d
+)
+SELECT customer_id, count(*) AS visit_days,
+       {_hundredths(_round('100 * (max(order_date) - min(order_date))', 'count(*) - 1'))} AS avg_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2
+"""
+
 # ---------------------------------------------------------------------------
 # Orders
 # ---------------------------------------------------------------------------

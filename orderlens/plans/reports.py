@@ -301,6 +301,18 @@ def approx_customers_per_product(spark: SparkSession, base_dir: str) -> DataFram
     return approx.approx_customers_per_product(read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "pizza_names"))
 
 
+def monthly_sales_by_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units, revenue and customers per month and member flag."""
+    return loyalty.monthly_sales_by_membership(
+        read_raw(spark, base_dir, "purchases"), read_raw(spark, base_dir, "members"), read_raw(spark, base_dir, "menu")
+    )
+
+
+def customer_visit_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visit days and the mean and longest gap between visit days per customer."""
+    return purchases.customer_visit_gaps(read_raw(spark, base_dir, "purchases"))
+
+
 def promo_points_through_january(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members' promotion points counted up to 31 January 2021, whatever the join month."""
     return loyalty.promo_window_points(

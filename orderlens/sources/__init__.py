@@ -5,6 +5,7 @@ from orderlens.sources.tables import (
     LOYALTY_TABLES,
     RAW_SCHEMAS,
     SchemaMismatchError,
+    from_rows,
     read_raw,
     read_raw_tables,
     save_table,
@@ -16,6 +17,7 @@ __all__ = [
     "LOYALTY_TABLES",
     "RAW_SCHEMAS",
     "SchemaMismatchError",
+    "from_rows",
     "read_raw",
     "read_raw_tables",
     "save_table",

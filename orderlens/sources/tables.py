@@ -92,6 +92,21 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, file_order: bool = F
     return df.select(*columns)
 
 
+def from_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Build a raw table from literal rows, typed by its declared schema.
+
+    Values may be given as text (``'2021-01-07'``, ``'15'``) as in an SQL
+    ``INSERT ... VALUES`` script: every value is taken as text first and cast
+    to the declared type, so a value that does not fit raises instead of
+    loading as NULL. Useful for small fixtures and hand-entered catalogs.
+    """
+    schema = declared_schema(name)
+    as_text = ", ".join(f"{field.name} string" for field in schema.fields)
+    text_rows = [tuple(None if v is None else str(v) for v in row) for row in rows]
+    raw = spark.createDataFrame(text_rows, as_text)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_raw_tables(
     spark: SparkSession, base_dir: str, names: tuple[str, ...] | None = None
 ) -> dict[str, DataFrame]:

@@ -22,6 +22,8 @@ CASES = {
     "customer_favourites": sql.CUSTOMER_FAVOURITES,
     "product_sales_summary": sql.PRODUCT_SALES_SUMMARY,
     "customer_loyalty_summary": sql.CUSTOMER_LOYALTY_SUMMARY,
+    "monthly_sales_by_membership": sql.MONTHLY_SALES_BY_MEMBERSHIP,
+    "customer_visit_gaps": sql.CUSTOMER_VISIT_GAPS,
     "loyalty_points": sql.LOYALTY_POINTS,
     "first_purchase_after_join": sql.FIRST_PURCHASE_AFTER_JOIN,
     "last_purchase_before_join": sql.LAST_PURCHASE_BEFORE_JOIN,

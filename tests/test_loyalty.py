@@ -83,3 +83,9 @@ def test_customer_loyalty_summary(shop):
     assert got == [("A", 6, 76, 4, 860, d("2021-01-07"), True),
                    ("B", 6, 74, 6, 940, d("2021-01-09"), True),
                    ("C", 3, 36, 2, 360, None, False)]
+
+
+def test_monthly_sales_by_membership(shop):
+    got = rows(L.monthly_sales_by_membership(shop["purchases"], shop["members"], shop["menu"]))
+    assert got == [(d("2021-01-01"), "N", 8, 101, 3), (d("2021-01-01"), "Y", 6, 73, 2),
+                   (d("2021-02-01"), "Y", 1, 12, 1)]

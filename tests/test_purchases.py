@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from helpers import as_dict, rows
 
 from orderlens.operators import purchases as P
@@ -55,3 +57,8 @@ def test_names_shared_by_two_ids_combine(spark):
                                   "customer_id string, order_date date, product_id bigint")
     assert rows(P.top_product(sales, menu)) == [("sushi", 2)]
     assert rows(P.customer_favourites(sales, menu)) == [("X", "sushi", 2)]
+
+
+def test_customer_visit_gaps(shop):
+    got = rows(P.customer_visit_gaps(shop["purchases"]))
+    assert got == [("A", 4, Decimal("3.33"), 6), ("B", 6, Decimal("6.20"), 16), ("C", 2, Decimal("6.00"), 6)]

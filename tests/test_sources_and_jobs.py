@@ -63,3 +63,15 @@ def test_upsert_keeps_latest_row_per_order(spark, kitchen):
     assert got[6].runner_id == 2 and got[6].cancellation == "" and got[6].duration == 12
     assert rows(upsert.upsert_deliveries(merged, seq(correction, "b", 0))) == rows(merged)
     assert rows(first) == rows(cleaning.clean_deliveries(raw))
+
+
+def test_from_rows_casts_text_like_an_insert_script(spark):
+    from orderlens.sources import from_rows
+
+    menu = from_rows(spark, "menu", [("1", "sushi", "10"), (2, "curry", 15)])
+    assert menu.dtypes == [("product_id", "bigint"), ("product_name", "string"), ("price", "int")]
+    assert rows(menu) == [(1, "sushi", 10), (2, "curry", 15)]
+    lines = from_rows(spark, "customer_orders", [(1, 101, 1, "", None, "2020-01-01 18:05:02")])
+    assert lines.collect()[0].order_time.hour == 18
+    with pytest.raises(Exception):
+        from_rows(spark, "menu", [("x", "bad", "ten")]).collect()
