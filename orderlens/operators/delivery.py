@@ -45,7 +45,9 @@ def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFr
     Columns: order_id, runner_id, pickup_time timestamp_ntz, distance
     decimal(12,3), duration int, cancellation (raw), delivered boolean.
     """
-    rows = runner_orders.distinct() if distinct else runner_orders
+    # Repartitioning by order id first lets the distinct and every later
+    # order-id join or grouping share one shuffle.
+    rows = runner_orders.repartition("order_id").distinct() if distinct else runner_orders
     return rows.select(
         "order_id",
         "runner_id",

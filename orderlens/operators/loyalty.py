@@ -200,56 +200,69 @@ def promo_window_points(
     )
 
 
-def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
-    """Every purchase with product, price and a Y/N member-on-that-day flag.
+def _member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Distinct (customer_id, order_date) with the member flag and the rank of member days.
 
-    'N' when the buyer has no join date or bought before it; otherwise 'Y',
-    which includes the join day and undated purchases of members.
-    Columns: customer_id string, order_date date, product_name string,
-    price int, member string.
+    The flag is 'N' without a join date or before it, else 'Y' (the join day
+    and undated purchases of members included). Member days are ranked per
+    customer, earliest first and NULL last; the window holds at most one row
+    per customer and day.
     """
+    days = purchases.select("customer_id", "order_date").distinct()
+    joined = days.join(member_join_dates(members), "customer_id", "left")
+    member = F.when(
+        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
+    ).otherwise(F.lit("Y"))
+    flagged = joined.select("customer_id", "order_date", member.alias("member"))
+    rank = F.dense_rank().over(
+        Window.partitionBy("customer_id", "member").orderBy(F.col("order_date").asc_nulls_last())
+    )
+    return flagged.withColumn(
+        "ranking", F.when(F.col("member") == "Y", rank.cast("bigint"))
+    )
+
+
+def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     named = join_small(
         purchases.select("customer_id", "order_date", "product_id"),
         menu.select("product_id", "product_name", "price"),
         "product_id",
         "left",
     )
-    joined = named.join(member_join_dates(members), "customer_id", "left")
-    member = F.when(
-        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
-    ).otherwise(F.lit("Y"))
-    return joined.select(
-        "customer_id", "order_date", "product_name", "price", member.alias("member")
+    days = _member_days(purchases, members).select(
+        F.col("customer_id").alias("d_customer"), F.col("order_date").alias("d_date"), "member", "ranking"
+    )
+    # Every purchase row finds exactly its own day; the shuffle key is
+    # (customer, day), so one customer's rows spread over its days.
+    return named.join(
+        days,
+        (F.col("customer_id") == F.col("d_customer")) & F.col("order_date").eqNullSafe(F.col("d_date")),
+    )
+
+
+def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Every purchase with product, price and a Y/N member-on-that-day flag.
+
+    'N' when the buyer has no join date or bought before it; otherwise 'Y',
+    which includes the join day and undated purchases of members. The flag is
+    decided once per customer and day and joined to the purchase rows.
+    Columns: customer_id string, order_date date, product_name string,
+    price int, member string.
+    """
+    return _with_member_days(purchases, members, menu).select(
+        "customer_id", "order_date", "product_name", "price", "member"
     )
 
 
 def member_purchase_rank(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """``membership_status`` plus a dense rank of member purchase days.
 
-    The rank is computed over each customer's distinct 'Y' days (NULL date
-    last) and joined back, so the window never holds more than one row per
-    customer and day. 'N' rows get NULL.
+    The rank runs over each customer's distinct 'Y' days (NULL date last),
+    so the window never holds more than one row per customer and day. 'N'
+    rows get NULL.
     Columns: membership_status's five plus ranking bigint.
     """
-    status = membership_status(purchases, members, menu)
-    days = status.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
-    ranked = days.select(
-        F.col("customer_id").alias("r_customer"),
-        F.col("order_date").alias("r_date"),
-        F.lit("Y").alias("r_member"),
-        F.dense_rank()
-        .over(Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_last()))
-        .cast("bigint")
-        .alias("ranking"),
-    )
-    joined = status.join(
-        ranked,
-        (F.col("customer_id") == F.col("r_customer"))
-        & F.col("order_date").eqNullSafe(F.col("r_date"))
-        & (F.col("member") == F.col("r_member")),
-        "left",
-    )
-    return joined.select(
+    return _with_member_days(purchases, members, menu).select(
         "customer_id", "order_date", "product_name", "price", "member", "ranking"
     )
 
