@@ -104,11 +104,7 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     Columns: the six line columns plus reason string.
     """
     known_products = names.select("pizza_id").distinct().withColumn("known_product", F.lit(True))
-    texts = (
-        lines.select(F.col("exclusions").alias("text"))
-        .union(lines.select(F.col("extras").alias("text")))
-        .distinct()
-    )
+    texts = lines.select(F.explode(F.array("exclusions", "extras")).alias("text")).distinct()
     listed = texts.select("text", F.explode(id_list("text")).alias("topping_id"))
     unknown = (
         join_small(listed, toppings.select("topping_id"), "topping_id", "left_anti")

@@ -215,29 +215,42 @@ def prep_time_model(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def _distance_rows(runner_orders: DataFrame) -> DataFrame:
-    return (
-        parsed_deliveries(runner_orders)
-        .where(F.col("distance").isNotNull())
-        .select("order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation")
+def order_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """One row per order with delivery rows: delivered flag and distance sums.
+
+    ``delivered`` is true when any row succeeded; ``dist_m`` sums the parsed
+    distances (in metres) of the order's distinct rows that have one and
+    ``dist_rows`` counts those rows. Grouping by order id reuses the order-id
+    shuffle that removes repeated rows.
+    """
+    rows = parsed_deliveries(runner_orders)
+    known = F.col("distance").isNotNull()
+    return rows.groupBy("order_id").agg(
+        F.max("delivered").alias("delivered"),
+        F.sum(F.when(known, _km_thousandths(F.col("distance")))).alias("dist_m"),
+        F.count(F.when(known, F.lit(1))).alias("dist_rows"),
     )
 
 
+def average_km(total_m: Column, rows: Column) -> Column:
+    """Mean kilometres from a sum of metres over ``rows``, 2 decimals; NULL without rows."""
+    return F.when(rows > 0, rounded_ratio(total_m, rows * F.lit(1000), 2))
+
+
 def avg_distance_by_customer(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Mean delivery distance per customer, weighted by units, 2 decimals.
 
+    Each line pairs with every distinct delivery row of its order that has a
+    distance; the sums per order make that one join row per order.
     Columns: customer_id bigint, avg_distance_km decimal(12,2).
     """
     counted = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = counted.join(_distance_rows(runner_orders), "order_id")
+    pairs = counted.join(order_deliveries(runner_orders).where(F.col("dist_rows") > 0), "order_id")
     sums = pairs.groupBy("customer_id").agg(
-        F.sum(_km_thousandths(F.col("distance")) * F.col("n")).alias("total"),
-        F.sum("n").alias("n"),
-    )
-    return sums.select(
-        "customer_id",
-        rounded_ratio(F.col("total"), F.col("n") * F.lit(1000), 2).alias("avg_distance_km"),
+        F.sum(F.col("dist_m") * F.col("n")).alias("total"),
+        F.sum(F.col("dist_rows") * F.col("n")).alias("rows"),
     )
+    return sums.select("customer_id", average_km(F.col("total"), F.col("rows")).alias("avg_distance_km"))
 
 
 def avg_distance_by_customer_per_order(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
@@ -246,15 +259,11 @@ def avg_distance_by_customer_per_order(lines: DataFrame, runner_orders: DataFram
     Columns: customer_id bigint, avg_distance_km decimal(12,2).
     """
     customer_orders = lines.select("order_id", "customer_id").distinct()
-    pairs = customer_orders.join(_distance_rows(runner_orders), "order_id")
+    pairs = customer_orders.join(order_deliveries(runner_orders).where(F.col("dist_rows") > 0), "order_id")
     sums = pairs.groupBy("customer_id").agg(
-        F.sum(_km_thousandths(F.col("distance"))).alias("total"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return sums.select(
-        "customer_id",
-        rounded_ratio(F.col("total"), F.col("n") * F.lit(1000), 2).alias("avg_distance_km"),
+        F.sum("dist_m").alias("total"), F.sum("dist_rows").alias("rows")
     )
+    return sums.select("customer_id", average_km(F.col("total"), F.col("rows")).alias("avg_distance_km"))
 
 
 def delivery_duration_range(runner_orders: DataFrame) -> DataFrame:

@@ -54,30 +54,41 @@ def _member_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
     return daily_baskets(purchases).join(member_join_dates(members), "customer_id")
 
 
-def _anchor_day(member_baskets: DataFrame, after: bool) -> DataFrame:
-    """Each member's first purchase day after (or last before) joining, strictly."""
-    if after:
-        chosen = member_baskets.where(F.col("order_date") > F.col("join_date"))
-        pick = F.min("order_date")
-    else:
-        chosen = member_baskets.where(F.col("order_date") < F.col("join_date"))
-        pick = F.max("order_date")
-    return chosen.groupBy("customer_id", "join_date").agg(pick.alias("order_date"))
+def _anchored_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Member baskets with each member's anchor days.
+
+    ``before_date`` is the last purchase day strictly before joining and
+    ``after_date`` the first strictly after. Both are window aggregates over
+    the member's baskets, which are already partitioned by customer for the
+    join with the members, so finding the anchors adds no shuffle and never
+    touches raw purchase rows.
+    """
+    per_member = Window.partitionBy("customer_id")
+    date, joined = F.col("order_date"), F.col("join_date")
+    return (
+        _member_baskets(members, purchases)
+        .withColumn("before_date", F.max(F.when(date < joined, date)).over(per_member))
+        .withColumn("after_date", F.min(F.when(date > joined, date)).over(per_member))
+    )
+
+
+def _named_units(baskets: DataFrame, menu: DataFrame) -> DataFrame:
+    return join_small(baskets, menu.select("product_id", F.col("product_name").alias("name")), "product_id")
+
+
+def _listed(units: DataFrame, on_day: Column) -> Column:
+    """Names of the units bought on ``on_day``, repeats kept, in product id order."""
+    return repeat_join(
+        F.array_sort(F.collect_list(F.when(on_day, F.struct("product_id", "name", "units"))))
+    )
 
 
 def _day_products(members: DataFrame, purchases: DataFrame, menu: DataFrame, after: bool) -> DataFrame:
-    baskets = _member_baskets(members, purchases)
-    day = _anchor_day(baskets, after)
-    on_day = baskets.join(day, ["customer_id", "join_date", "order_date"])
-    named = join_small(on_day, menu.select("product_id", "product_name"), "product_id")
-    return named.groupBy("customer_id", "join_date", "order_date").agg(
-        repeat_join(
-            F.array_sort(
-                F.collect_list(
-                    F.struct("product_id", F.col("product_name").alias("name"), "units")
-                )
-            )
-        ).alias("product_names")
+    anchor = "after_date" if after else "before_date"
+    units = _named_units(_anchored_baskets(members, purchases), menu)
+    on_day = units.where(F.col("order_date") == F.col(anchor))
+    return on_day.groupBy("customer_id", "join_date", "order_date").agg(
+        _listed(on_day, F.lit(True)).alias("product_names")
     )
 
 
@@ -101,39 +112,40 @@ def last_purchase_before_join(members: DataFrame, purchases: DataFrame, menu: Da
 def first_purchase_after_join_rows(members: DataFrame, purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """One row per unit bought on each member's first day strictly after joining.
 
+    Units are expanded from the basket counts, so repeated purchase rows give
+    repeated output rows without reading the raw purchases twice.
     Columns: customer_id string, join_date date, order_date date, product_name string.
     """
-    day = _anchor_day(_member_baskets(members, purchases), after=True)
-    units = purchases.select("customer_id", "order_date", "product_id").join(
-        day, ["customer_id", "order_date"]
+    units = _named_units(_anchored_baskets(members, purchases), menu)
+    on_day = units.where(F.col("order_date") == F.col("after_date"))
+    return on_day.select(
+        "customer_id", "join_date", "order_date",
+        F.explode(F.array_repeat(F.col("name"), F.col("units").cast("int"))).alias("product_name"),
     )
-    named = join_small(units, menu.select("product_id", "product_name"), "product_id")
-    return named.select("customer_id", "join_date", "order_date", "product_name")
 
 
 def member_join_window(members: DataFrame, purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Last products before and first products after joining, side by side.
 
     Every member with a join date appears, with NULLs where a side is missing.
+    Both sides come from one pass over the member's baskets.
     Columns: customer_id, join_date, before_date, before_products,
     after_date, after_products.
     """
-    before = last_purchase_before_join(members, purchases, menu).select(
-        "customer_id",
-        F.col("order_date").alias("before_date"),
-        F.col("product_names").alias("before_products"),
-    )
-    after = first_purchase_after_join(members, purchases, menu).select(
-        "customer_id",
-        F.col("order_date").alias("after_date"),
-        F.col("product_names").alias("after_products"),
+    units = _named_units(_anchored_baskets(members, purchases), menu)
+    date = F.col("order_date")
+    sides = units.where((date == F.col("before_date")) | (date == F.col("after_date"))).groupBy(
+        "customer_id"
+    ).agg(
+        F.max(F.when(date == F.col("before_date"), date)).alias("before_date"),
+        _listed(units, date == F.col("before_date")).alias("before_products"),
+        F.max(F.when(date == F.col("after_date"), date)).alias("after_date"),
+        _listed(units, date == F.col("after_date")).alias("after_products"),
     )
-    return (
-        member_join_dates(members)
-        .join(before, "customer_id", "left")
-        .join(after, "customer_id", "left")
-        .select("customer_id", "join_date", "before_date", "before_products",
-                "after_date", "after_products")
+    return member_join_dates(members).join(sides, "customer_id", "left").select(
+        "customer_id", "join_date",
+        "before_date", F.when(F.col("before_date").isNotNull(), F.col("before_products")).alias("before_products"),
+        "after_date", F.when(F.col("after_date").isNotNull(), F.col("after_products")).alias("after_products"),
     )
 
 

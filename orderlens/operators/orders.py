@@ -187,26 +187,30 @@ def daily_order_volume(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
 def customer_delivery_summary(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per ordering customer: orders, units, delivered and changed units, distance.
 
+    Lines are counted per (customer, order) and joined once to a per-order
+    summary of the delivery rows, which carries both the delivered flag and
+    the distance sums behind the unit-weighted average distance
+    (``avg_distance_by_customer``'s value).
     Columns: customer_id bigint, orders bigint, units bigint, delivered_units
     bigint, changed_units bigint, avg_distance_km decimal(12,2).
     """
-    from orderlens.operators.delivery import avg_distance_by_customer
+    from orderlens.operators.delivery import average_km, order_deliveries
 
     per_order = lines.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("units"),
         F.count(F.when(_changed(), F.lit(1))).alias("changed"),
     )
-    flagged = per_order.join(
-        delivered_order_ids(runner_orders).withColumn("delivered", F.lit(True)),
-        "order_id",
-        "left",
-    )
-    delivered = F.col("delivered").isNotNull()
-    summary = flagged.groupBy("customer_id").agg(
+    joined = per_order.join(order_deliveries(runner_orders), "order_id", "left")
+    delivered = F.coalesce(F.col("delivered"), F.lit(False))
+    summary = joined.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("units").alias("units"),
         F.coalesce(F.sum(F.when(delivered, F.col("units"))), F.lit(0)).cast("bigint").alias("delivered_units"),
         F.coalesce(F.sum(F.when(delivered, F.col("changed"))), F.lit(0)).cast("bigint").alias("changed_units"),
+        F.sum(F.col("dist_m") * F.col("units")).alias("total_m"),
+        F.sum(F.col("dist_rows") * F.col("units")).alias("dist_rows"),
+    )
+    return summary.select(
+        "customer_id", "orders", "units", "delivered_units", "changed_units",
+        average_km(F.col("total_m"), F.col("dist_rows")).alias("avg_distance_km"),
     )
-    distance = avg_distance_by_customer(lines, runner_orders)
-    return summary.join(distance, "customer_id", "left")

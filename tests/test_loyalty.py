@@ -89,3 +89,12 @@ def test_monthly_sales_by_membership(shop):
     got = rows(L.monthly_sales_by_membership(shop["purchases"], shop["members"], shop["menu"]))
     assert got == [(d("2021-01-01"), "N", 8, 101, 3), (d("2021-01-01"), "Y", 6, 73, 2),
                    (d("2021-02-01"), "Y", 1, 12, 1)]
+
+
+def test_anchor_day_with_only_unlisted_products(spark, shop):
+    # The member's last day before joining holds only a product missing from the menu.
+    sales = spark.createDataFrame([("A", d("2021-01-05"), 99), ("A", d("2021-01-01"), 1)],
+                                  "customer_id string, order_date date, product_id bigint")
+    assert rows(L.last_purchase_before_join(shop["members"], sales, shop["menu"])) == []
+    window = rows(L.member_join_window(shop["members"], sales, shop["menu"]))
+    assert window == [("A", d("2021-01-07"), None, None, None, None), ("B", d("2021-01-09"), None, None, None, None)]
