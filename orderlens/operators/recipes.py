@@ -105,13 +105,22 @@ def top_exclusion(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 def component_modifier_counts(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """How often each component was added and removed (0 when never).
 
+    Lines are first counted per distinct (exclusions, extras) text pair, so
+    the lists are parsed once per pair and both are exploded in one pass.
     Columns: topping_id bigint, topping_name string, times_added bigint,
     times_removed bigint.
     """
-    added = _modifier_counts(lines, "extras").withColumnRenamed("times", "times_added")
-    removed = _modifier_counts(lines, "exclusions").withColumnRenamed("times", "times_removed")
-    both = added.join(removed, "topping_id", "full")
-    return toppings.select("topping_id", "topping_name").join(both, "topping_id", "left").select(
+    pairs = lines.groupBy("exclusions", "extras").agg(F.count(F.lit(1)).alias("lines"))
+    tagged = F.concat(
+        F.transform(id_list("extras"), lambda x: F.struct(x.alias("id"), F.lit(True).alias("added"))),
+        F.transform(id_list("exclusions"), lambda x: F.struct(x.alias("id"), F.lit(False).alias("added"))),
+    )
+    ids = pairs.select(F.explode(tagged).alias("item"), "lines")
+    counts = ids.groupBy(F.col("item.id").alias("topping_id")).agg(
+        F.sum(F.when(F.col("item.added"), F.col("lines"))).alias("times_added"),
+        F.sum(F.when(~F.col("item.added"), F.col("lines"))).alias("times_removed"),
+    )
+    return toppings.select("topping_id", "topping_name").join(counts, "topping_id", "left").select(
         "topping_id",
         "topping_name",
         F.coalesce("times_added", F.lit(0)).cast("bigint").alias("times_added"),
