@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.common import join_small, repeat_join
+from orderlens.operators.common import fits_broadcast, join_small, repeat_join
 from orderlens.operators.purchases import daily_baskets
 
 # Product names that earn the bonus point rate, compared exactly.
@@ -212,40 +212,50 @@ def promo_window_points(
     )
 
 
+def _member_flag() -> Column:
+    """'N' without a join date or before it, else 'Y' (join day and undated purchases included)."""
+    return F.when(
+        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
+    ).otherwise(F.lit("Y"))
+
+
 def _member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct (customer_id, order_date) with the member flag and the rank of member days.
 
-    The flag is 'N' without a join date or before it, else 'Y' (the join day
-    and undated purchases of members included). Member days are ranked per
-    customer, earliest first and NULL last; the window holds at most one row
-    per customer and day.
+    Member days are ranked per customer, earliest first and NULL last; the
+    window holds at most one row per customer and day.
     """
     days = purchases.select("customer_id", "order_date").distinct()
-    joined = days.join(member_join_dates(members), "customer_id", "left")
-    member = F.when(
-        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
-    ).otherwise(F.lit("Y"))
-    flagged = joined.select("customer_id", "order_date", member.alias("member"))
+    joined = join_small(days, member_join_dates(members), "customer_id", "left")
+    flagged = joined.select("customer_id", "order_date", _member_flag().alias("member"))
     rank = F.dense_rank().over(
         Window.partitionBy("customer_id", "member").orderBy(F.col("order_date").asc_nulls_last())
     )
-    return flagged.withColumn(
-        "ranking", F.when(F.col("member") == "Y", rank.cast("bigint"))
-    )
+    return flagged.withColumn("ranking", F.when(F.col("member") == "Y", rank.cast("bigint")))
+
 
+def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame, ranked: bool) -> DataFrame:
+    """Purchase rows with product, price, member flag and (when ``ranked``) the day rank.
 
-def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    When the members' join dates fit in a broadcast, the flag is set where the
+    purchases are read, with no shuffle. Otherwise, and for the rank, flag and
+    rank are decided once per customer and day and joined on (customer, day),
+    so a customer holding a large share of all purchases spreads over its days
+    instead of one shuffle partition.
+    """
     named = join_small(
         purchases.select("customer_id", "order_date", "product_id"),
         menu.select("product_id", "product_name", "price"),
         "product_id",
         "left",
     )
+    dates = member_join_dates(members)
+    if not ranked and fits_broadcast(dates):
+        joined = named.join(F.broadcast(dates), "customer_id", "left")
+        return joined.withColumn("member", _member_flag())
     days = _member_days(purchases, members).select(
         F.col("customer_id").alias("d_customer"), F.col("order_date").alias("d_date"), "member", "ranking"
     )
-    # Every purchase row finds exactly its own day; the shuffle key is
-    # (customer, day), so one customer's rows spread over its days.
     return named.join(
         days,
         (F.col("customer_id") == F.col("d_customer")) & F.col("order_date").eqNullSafe(F.col("d_date")),
@@ -256,12 +266,11 @@ def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     """Every purchase with product, price and a Y/N member-on-that-day flag.
 
     'N' when the buyer has no join date or bought before it; otherwise 'Y',
-    which includes the join day and undated purchases of members. The flag is
-    decided once per customer and day and joined to the purchase rows.
+    which includes the join day and undated purchases of members.
     Columns: customer_id string, order_date date, product_name string,
     price int, member string.
     """
-    return _with_member_days(purchases, members, menu).select(
+    return _with_member_days(purchases, members, menu, ranked=False).select(
         "customer_id", "order_date", "product_name", "price", "member"
     )
 
@@ -274,7 +283,7 @@ def member_purchase_rank(purchases: DataFrame, members: DataFrame, menu: DataFra
     rows get NULL.
     Columns: membership_status's five plus ranking bigint.
     """
-    return _with_member_days(purchases, members, menu).select(
+    return _with_member_days(purchases, members, menu, ranked=True).select(
         "customer_id", "order_date", "product_name", "price", "member", "ranking"
     )
 
@@ -328,10 +337,8 @@ def monthly_sales_by_membership(purchases: DataFrame, members: DataFrame, menu:
     Columns: month date, member string, units bigint, revenue bigint, customers bigint.
     """
     baskets = join_small(daily_baskets(purchases), menu.select("product_id", "price"), "product_id", "left")
-    joined = baskets.join(member_join_dates(members), "customer_id", "left")
-    member = F.when(
-        F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date")), F.lit("N")
-    ).otherwise(F.lit("Y"))
+    joined = join_small(baskets, member_join_dates(members), "customer_id", "left")
+    member = _member_flag()
     per_customer = joined.groupBy(
         F.trunc("order_date", "month").alias("month"), member.alias("member"), "customer_id"
     ).agg(
