@@ -17,7 +17,11 @@ from orderlens.operators.common import join_small
 # 2^16 retained hashes: exact below 65,536 distinct values, about 0.4% error above.
 DISTINCT_ORDERS_LG_ENTRIES = 16
 # 2^12 retained hashes: exact below 4,096 distinct values, about 1.6% error above.
+# Visit days stay far below that (one value per calendar day), so they are exact.
 PER_GROUP_LG_ENTRIES = 12
+# 2^14 retained hashes for customers per product name: about 0.8% error, so a
+# 5% bound holds with more than six standard errors of margin for every name.
+PER_NAME_LG_ENTRIES = 14
 
 
 def _theta_count(column, lg_entries: int):
@@ -40,7 +44,7 @@ def approx_visit_days(purchases: DataFrame, lg_entries: int = PER_GROUP_LG_ENTRI
 
 
 def approx_customers_per_product(
-    lines: DataFrame, names: DataFrame, lg_entries: int = PER_GROUP_LG_ENTRIES
+    lines: DataFrame, names: DataFrame, lg_entries: int = PER_NAME_LG_ENTRIES
 ) -> DataFrame:
     """Estimated distinct ordering customers per product name.
 
