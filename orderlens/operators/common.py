@@ -16,13 +16,15 @@ BROADCAST_ROW_LIMIT = 1_000_000
 _checked: dict[tuple[str, int, int], bool] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_ROW_LIMIT``).
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap for small
     tables and stops early for large ones. The answer is remembered per
     session and plan, so a dimension shared by many reports is counted once.
     """
+    if max_rows is None:
+        max_rows = BROADCAST_ROW_LIMIT
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
     if key not in _checked:
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
@@ -34,7 +36,7 @@ def join_small(
     dim: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join ``fact`` to a stored dimension, broadcasting it only when its size is proven.
 
