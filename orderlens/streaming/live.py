@@ -15,8 +15,9 @@ without dropping or repeating rows; each function runs every available file
   same result, so the table is never double counted.
 
 Locations: checkpoints and output tables live under ``spark.checkpoint.dir``
-(a folder shared by the cluster) unless explicit folders are passed, in a
-sub-folder per job and per source path, so two sources never share state.
+(a folder shared by the cluster; the warehouse location when unset) unless
+an explicit folder is passed, in a sub-folder per job and per source path, so
+two sources never share state.
 """
 
 from __future__ import annotations
@@ -38,14 +39,20 @@ _GLOB_CHARS = set("{}[]*?\\")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
+    """The shared folder for stream checkpoints and outputs.
+
+    ``spark.checkpoint.dir`` when the session names one (or a checkpoint
+    folder was set on the context); otherwise a folder inside the session's
+    warehouse location, which is shared storage wherever tables are.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    raise RuntimeError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{warehouse.rstrip('/')}/_orderlens_checkpoints"
 
 
 def _job_dir(spark: SparkSession, job: str, base_dir: str, root: str | None) -> str:
