@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, delivery, loyalty, orders, purchases, recipes
-from orderlens.sources import DELIVERY_TABLES, LOYALTY_TABLES, RAW_SCHEMAS, read_raw, read_raw_tables, save_table
+from orderlens.sources import DELIVERY_TABLES, LOYALTY_TABLES, read_raw, read_raw_tables, save_table
 
 RAW_DATABASE = "orderlens_raw"
 CLEAN_DATABASE = "orderlens_clean"

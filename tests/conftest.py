@@ -47,7 +47,7 @@ def ts(text: str) -> dt.datetime:
 
 @pytest.fixture(scope="session")
 def shop(spark):
-    """The three-customer restaurant seed with its published answers."""
+    """A three-customer restaurant sample (made up) whose report answers are known."""
     menu = spark.createDataFrame(
         [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
         "product_id bigint, product_name string, price int",
@@ -70,7 +70,7 @@ def shop(spark):
 
 @pytest.fixture(scope="session")
 def kitchen(spark):
-    """The small delivery-kitchen seed: 14 order lines, 10 delivery rows, 2 products."""
+    """A small made-up delivery kitchen: 14 order lines, 10 delivery rows, 2 products."""
     lines = [
         (1, 101, 1, "", "", "2020-01-01 18:05:02"),
         (2, 101, 1, "", "", "2020-01-01 19:00:52"),

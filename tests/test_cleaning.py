@@ -24,6 +24,7 @@ def test_clean_order_lines_sentinels_are_exact(spark):
 
 
 def test_clean_deliveries_parses_every_spelling(spark):
+    # Made-up delivery rows, including deliberately malformed measures.
     raw = spark.createDataFrame([
         (1, 1, "2020-01-01 18:15:34", "23.4 km", "15 minute", None),
         (2, 1, "null", "null", "null", "null"),
@@ -45,6 +46,7 @@ def test_clean_deliveries_parses_every_spelling(spark):
 
 
 def test_validate_order_lines(spark, kitchen):
+    # Made-up order lines with deliberately broken ids and lists.
     lines = spark.createDataFrame([
         (1, 1, None, "", "", ts("2020-01-01 00:00:00")),
         (2, 1, 77, "", "", None),
@@ -58,6 +60,7 @@ def test_validate_order_lines(spark, kitchen):
 
 
 def test_validate_deliveries(spark, kitchen):
+    # Made-up delivery rows with repeats, unknown keys and conflicting status.
     raw = spark.createDataFrame([
         (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
         (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
