@@ -39,15 +39,27 @@ from orderlens.functions import (
 from orderlens.operators.orders import order_facts
 
 
+def distinct_by_order(runner_orders: DataFrame) -> DataFrame:
+    """Raw delivery rows with exact repeats removed, grouped by order id.
+
+    Repeats share their order id, so removing them inside order-id groups only
+    needs the rows clustered by order id: one shuffle for plain input, which
+    later order-id joins and groupings reuse, and none for input already
+    bucketed by order id. An order holds a handful of delivery rows, so each
+    group's set stays small.
+    """
+    rest = [c for c in runner_orders.columns if c != "order_id"]
+    grouped = runner_orders.groupBy("order_id").agg(F.collect_set(F.struct(*rest)).alias("rows"))
+    return grouped.select("order_id", F.explode("rows").alias("row")).select("order_id", "row.*")
+
+
 def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFrame:
     """Delivery rows with typed measures and a delivered flag.
 
     Columns: order_id, runner_id, pickup_time timestamp_ntz, distance
     decimal(12,3), duration int, cancellation (raw), delivered boolean.
     """
-    # Repartitioning by order id first lets the distinct and every later
-    # order-id join or grouping share one shuffle.
-    rows = runner_orders.repartition("order_id").distinct() if distinct else runner_orders
+    rows = distinct_by_order(runner_orders) if distinct else runner_orders
     return rows.select(
         "order_id",
         "runner_id",

@@ -60,10 +60,17 @@ def load_raw_tables(spark: SparkSession, base_dir: str, database: str = RAW_DATA
     return _written(spark, _save_all(builds, database), "table_name")
 
 
-def write_clean_order_lines(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
-    """Clean ``customer_orders`` and write it as ``clean_order_lines``; returns the table."""
+def write_clean_order_lines(
+    spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE, buckets: int | None = None
+) -> DataFrame:
+    """Clean ``customer_orders`` and write it as ``clean_order_lines``; returns the table.
+
+    The table is bucketed by order id, the key of every join between lines
+    and deliveries, so reports reading it shuffle only the delivery side.
+    """
     lines = read_raw(spark, base_dir, "customer_orders")
-    return spark.table(save_table(cleaning.clean_order_lines(lines), database, "clean_order_lines"))
+    cleaned = cleaning.clean_order_lines(lines)
+    return spark.table(save_table(cleaned, database, "clean_order_lines", bucket_by="order_id", buckets=buckets))
 
 
 def write_clean_deliveries(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
@@ -155,23 +162,28 @@ def run_delivery_reports(
     base_dir: str,
     database: str = REPORTS_DATABASE,
     clean_database: str = CLEAN_DATABASE,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Clean the raw order and delivery tables, then run and write every report.
 
-    The cleaned lines, typed deliveries and quarantine are written first.
-    Reports read the raw tables, so each follows its own definition of
-    repeats and parsing exactly. Columns: report string, rows bigint.
+    The cleaned lines, typed deliveries and quarantine are written first. The
+    cleaned lines are bucketed by order id and the reports read them: they
+    read missing modifier lists the same way the cleaning writes them, and
+    their order-id joins and groupings then shuffle only the delivery side.
+    Delivery reports read the raw delivery rows, so repeated rows are judged
+    on the raw text as each report defines. Columns: report string, rows bigint.
     """
     t = read_raw_tables(spark, base_dir, DELIVERY_TABLES)
     for db in (clean_database, database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    lines = save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database,
+                       "clean_order_lines", bucket_by="order_id", buckets=buckets)
     cleaned = {
-        "clean_order_lines": lambda: cleaning.clean_order_lines(t["customer_orders"]),
         "delivery_quarantine": lambda: cleaning.delivery_quarantine(t["runner_orders"]),
         "clean_deliveries": lambda: cleaning.clean_deliveries(t["runner_orders"]),
     }
-    written = _save_all(cleaned, clean_database)
-    written += _save_all(delivery_reports(t), database)
+    written = [("clean_order_lines", lines)] + _save_all(cleaned, clean_database)
+    written += _save_all(delivery_reports({**t, "customer_orders": spark.table(lines)}), database)
     return _written(spark, written, "report")
 
 

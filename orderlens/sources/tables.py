@@ -114,7 +114,13 @@ def read_raw_tables(
     return {name: read_raw(spark, base_dir, name) for name in names}
 
 
-def save_table(df: DataFrame, database: str, name: str) -> str:
+def save_table(
+    df: DataFrame,
+    database: str,
+    name: str,
+    bucket_by: str | None = None,
+    buckets: int | None = None,
+) -> str:
     """Write ``df`` as table ``database.name`` in the session catalog, replacing it.
 
     Each call writes a new version folder under the database location and then
@@ -123,15 +129,29 @@ def save_table(df: DataFrame, database: str, name: str) -> str:
     place, a job may read a table and replace it in the same plan, and a
     catalog that forgot the table (a fresh session without a metastore) never
     blocks the write. Old versions can be cleared by a retention job.
-    Returns the qualified table name.
+
+    With ``bucket_by`` the table is bucketed (and sorted) on that column into
+    ``buckets`` files per writer (default: ``spark.sql.shuffle.partitions``),
+    so later joins and groupings on it read already co-located rows instead
+    of shuffling the table again. Returns the qualified table name.
     """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    location = f"{root}/{name}/version={stamp}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(location)
+    version = f"{datetime.datetime.now(datetime.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    location = f"{root}/{name}/version={version}"
     qualified = f"`{database}`.`{name}`"
+    if bucket_by is None:
+        df.write.mode("errorifexists").parquet(location)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+        return qualified
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staging = f"`{database}`.`{name}__{version.replace('-', '_')}`"
+    (
+        df.write.mode("errorifexists").format("parquet").option("path", location)
+        .bucketBy(count, bucket_by).sortBy(bucket_by).saveAsTable(staging)
+    )
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
     return qualified

@@ -75,3 +75,16 @@ def test_from_rows_casts_text_like_an_insert_script(spark):
     assert lines.collect()[0].order_time.hour == 18
     with pytest.raises(Exception):
         from_rows(spark, "menu", [("x", "bad", "ten")]).collect()
+
+
+def test_delivery_job_tables_equal_direct_reports(spark, data_dir):
+    from orderlens.plans import reports
+
+    base = os.path.join(data_dir, "odd")
+    written = dict(rows(jobs.run_delivery_reports(spark, base, database="odd_reports", clean_database="odd_clean",
+                                                  buckets=8)))
+    for name in jobs.delivery_reports({n: None for n in ("customer_orders", "runner_orders", "runners",
+                                                          "pizza_names", "pizza_recipes", "pizza_toppings")}):
+        direct = rows(getattr(reports, name)(spark, base))
+        assert rows(spark.table(f"odd_reports.{name}")) == direct, name
+        assert written[name] == len(direct)
