@@ -35,3 +35,18 @@ def test_filters_and_columns_reach_the_scan(spark, sample):
     plan = _plan(reports.deliveries_per_courier(spark, sample))
     assert "PushedFilters: [Or(Or(IsNull(cancellation)" in plan
     assert "ReadSchema: struct<order_id:bigint,runner_id:bigint,cancellation:string>" in plan
+
+
+def test_bucketed_lines_are_not_shuffled_again(spark, sample):
+    from orderlens.operators import orders
+    from orderlens.plans import jobs
+    from orderlens.sources import read_raw
+
+    lines = jobs.write_clean_order_lines(spark, sample, database="plan_clean", buckets=4)
+    deliveries = read_raw(spark, sample, "runner_orders")
+    df = orders.largest_delivered_order(lines, deliveries)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    shuffled = re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
+    # Only the delivery rows move; the lines are read in their order-id buckets.
+    assert shuffled == ["order_id"]
