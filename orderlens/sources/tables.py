@@ -148,8 +148,12 @@ def save_table(
         return qualified
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staging = f"`{database}`.`{name}__{version.replace('-', '_')}`"
+    # Hash-partitioning into exactly ``count`` partitions on the bucket column
+    # puts each bucket in one task, so the table gets one file per bucket
+    # instead of one per bucket and task.
     (
-        df.write.mode("errorifexists").format("parquet").option("path", location)
+        df.repartition(count, bucket_by)
+        .write.mode("errorifexists").format("parquet").option("path", location)
         .bucketBy(count, bucket_by).sortBy(bucket_by).saveAsTable(staging)
     )
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
