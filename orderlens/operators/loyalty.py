@@ -59,9 +59,9 @@ def _anchored_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
 
     ``before_date`` is the last purchase day strictly before joining and
     ``after_date`` the first strictly after. Both are window aggregates over
-    the member's baskets, which are already partitioned by customer for the
-    join with the members, so finding the anchors adds no shuffle and never
-    touches raw purchase rows.
+    the member's baskets (one row per day and product), partitioned by
+    customer; when the members are large, the join's own shuffle already
+    provides that partitioning. Raw purchase rows are never revisited.
     """
     per_member = Window.partitionBy("customer_id")
     date, joined = F.col("order_date"), F.col("join_date")
@@ -76,7 +76,7 @@ def _named_units(baskets: DataFrame, menu: DataFrame) -> DataFrame:
     return join_small(baskets, menu.select("product_id", F.col("product_name").alias("name")), "product_id")
 
 
-def _listed(units: DataFrame, on_day: Column) -> Column:
+def _listed(on_day: Column) -> Column:
     """Names of the units bought on ``on_day``, repeats kept, in product id order."""
     return repeat_join(
         F.array_sort(F.collect_list(F.when(on_day, F.struct("product_id", "name", "units"))))
@@ -88,7 +88,7 @@ def _day_products(members: DataFrame, purchases: DataFrame, menu: DataFrame, aft
     units = _named_units(_anchored_baskets(members, purchases), menu)
     on_day = units.where(F.col("order_date") == F.col(anchor))
     return on_day.groupBy("customer_id", "join_date", "order_date").agg(
-        _listed(on_day, F.lit(True)).alias("product_names")
+        _listed(F.lit(True)).alias("product_names")
     )
 
 
@@ -138,9 +138,9 @@ def member_join_window(members: DataFrame, purchases: DataFrame, menu: DataFrame
         "customer_id"
     ).agg(
         F.max(F.when(date == F.col("before_date"), date)).alias("before_date"),
-        _listed(units, date == F.col("before_date")).alias("before_products"),
+        _listed(date == F.col("before_date")).alias("before_products"),
         F.max(F.when(date == F.col("after_date"), date)).alias("after_date"),
-        _listed(units, date == F.col("after_date")).alias("after_products"),
+        _listed(date == F.col("after_date")).alias("after_products"),
     )
     return member_join_dates(members).join(sides, "customer_id", "left").select(
         "customer_id", "join_date",
