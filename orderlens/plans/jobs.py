@@ -11,9 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, delivery, loyalty, orders, purchases, recipes
+from orderlens.operators.delivery import parsed_deliveries
+from orderlens.operators.orders import delivered_order_ids, order_facts
+from orderlens.operators.purchases import daily_baskets
 from orderlens.sources import DELIVERY_TABLES, LOYALTY_TABLES, read_raw, read_raw_tables, save_table
 
 RAW_DATABASE = "orderlens_raw"
@@ -31,6 +35,22 @@ def _written(spark: SparkSession, entries: list[tuple[str, str]], label: str) ->
     return spark.createDataFrame(counts, f"{label} string, rows bigint")
 
 
+def _shared(*frames: DataFrame) -> list[DataFrame]:
+    """Persist intermediates that several reports of one job rebuild.
+
+    Spark substitutes a persisted result wherever a later plan contains the
+    same subplan, so each of these is computed (and its fact table shuffled)
+    once per job instead of once per report. Memory-and-disk storage spills
+    instead of failing, and a lost partition is recomputed from its lineage.
+    """
+    return [frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in frames]
+
+
+def _release(frames: list[DataFrame]) -> None:
+    for frame in frames:
+        frame.unpersist()
+
+
 def _save_all(
     builds: dict[str, Callable[[], DataFrame]], database: str, parallelism: int = WRITE_PARALLELISM
 ) -> list[tuple[str, str]]:
@@ -154,7 +174,12 @@ def run_loyalty_reports(spark: SparkSession, base_dir: str, database: str = REPO
     """
     t = read_raw_tables(spark, base_dir, LOYALTY_TABLES)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    return _written(spark, _save_all(loyalty_reports(t), database), "report")
+    shared = _shared(daily_baskets(t["purchases"]))
+    try:
+        written = _save_all(loyalty_reports(t), database)
+    finally:
+        _release(shared)
+    return _written(spark, written, "report")
 
 
 def run_delivery_reports(
@@ -183,7 +208,16 @@ def run_delivery_reports(
         "clean_deliveries": lambda: cleaning.clean_deliveries(t["runner_orders"]),
     }
     written = [("clean_order_lines", lines)] + _save_all(cleaned, clean_database)
-    written += _save_all(delivery_reports({**t, "customer_orders": spark.table(lines)}), database)
+    inputs = {**t, "customer_orders": spark.table(lines)}
+    shared = _shared(
+        parsed_deliveries(inputs["runner_orders"]),
+        order_facts(inputs["customer_orders"]),
+        delivered_order_ids(inputs["runner_orders"]),
+    )
+    try:
+        written += _save_all(delivery_reports(inputs), database)
+    finally:
+        _release(shared)
     return _written(spark, written, "report")
 
 
