@@ -9,9 +9,11 @@ without dropping or repeating rows; each function runs every available file
 * Cleaning streams append to a Parquet table through Spark's file sink, which
   commits each micro-batch exactly once; reading the table back honours that
   commit log.
-* Count streams keep their state in the checkpoint (no watermark, so late rows
-  of any age still count) and rewrite the current result table after every
-  micro-batch from the complete aggregate. A rerun of a batch rewrites the
+* Count streams reuse the batch report functions where those need no
+  deduplication (a streaming aggregation is the same plan) and use streaming
+  deduplication where they do. They keep their state in the checkpoint (no
+  watermark, so late rows of any age still count) and rewrite the current
+  result table after every micro-batch from the complete aggregate. A rerun of a batch rewrites the
   same result, so the table is never double counted.
 
 Locations: checkpoints and output tables live under ``spark.checkpoint.dir``
@@ -29,9 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions import is_delivered, round_half_away
+from orderlens.operators import loyalty, orders, purchases
 from orderlens.operators.cleaning import clean_deliveries, clean_order_lines, delivery_quarantine
-from orderlens.operators.common import join_small
-from orderlens.operators.loyalty import BONUS_PRODUCTS, _points_rate
 from orderlens.sources import read_raw
 from orderlens.sources.tables import declared_schema, table_path
 
@@ -166,10 +167,6 @@ def _live(
     return run
 
 
-def _units_by_hour(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(F.hour("order_time").alias("hour")).agg(F.count(F.lit(1)).alias("units"))
-
-
 def _hourly_units(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("order_time").isNotNull())
@@ -232,22 +229,7 @@ def _courier_success_rate(runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def _customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    priced = join_small(purchases, menu.select("product_id", "price"), "product_id", "left")
-    spent = priced.groupBy("customer_id").agg(F.sum("price").alias("spent"))
-    return spent.select(
-        "customer_id", F.concat(F.lit("$"), F.col("spent").cast("string")).alias("total_spent")
-    )
-
-
-def _loyalty_points(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    priced = join_small(purchases, menu.select("product_id", "product_name", "price"), "product_id")
-    return priced.groupBy("customer_id").agg(
-        F.sum(F.col("price").cast("bigint") * _points_rate(F.col("product_name"), BONUS_PRODUCTS)).alias("points")
-    )
-
-
-streaming_units_by_hour = _live("units_by_hour", ("customer_orders",), _units_by_hour)
+streaming_units_by_hour = _live("units_by_hour", ("customer_orders",), orders.units_by_hour)
 streaming_units_by_hour.__doc__ = "Units per hour of day, kept current as order lines arrive."
 
 streaming_deliveries_per_courier = _live(
@@ -262,8 +244,8 @@ streaming_courier_success_rate.__doc__ = (
     "Delivered share of each courier's distinct rows, kept current as rows arrive."
 )
 
-streaming_customer_spend = _live("customer_spend", ("purchases", "menu"), _customer_spend)
+streaming_customer_spend = _live("customer_spend", ("purchases", "menu"), purchases.customer_spend)
 streaming_customer_spend.__doc__ = "Total spend per customer as '$' text, kept current as purchases arrive."
 
-streaming_loyalty_points = _live("loyalty_points", ("purchases", "menu"), _loyalty_points)
+streaming_loyalty_points = _live("loyalty_points", ("purchases", "menu"), loyalty.loyalty_points)
 streaming_loyalty_points.__doc__ = "Loyalty points per customer, kept current as purchases arrive."
