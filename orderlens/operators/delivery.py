@@ -444,3 +444,39 @@ def order_summary(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
         elapsed_minutes(F.col("order_time"), F.col("pickup_time")).alias("wait_minutes"),
         "distance", "duration",
     )
+
+
+def customer_delivery_times(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Per customer: delivered deliveries and the mean and longest time from order to door.
+
+    A delivery counts when its row succeeded and has a pickup time and a
+    duration, and its order has a known order time (the earliest among its
+    lines). Time to door is the seconds from order time to pickup plus the
+    duration; each distinct delivery row counts once for every customer with
+    a line in the order. The mean is exact, in minutes rounded half away from
+    zero to 2 decimals; the longest is in whole minutes, truncated. Order
+    facts, delivery rows and the (customer, order) pairs all meet on order id.
+    Columns: customer_id bigint, deliveries bigint, avg_minutes_to_door
+    decimal(12,2), max_minutes_to_door int.
+    """
+    orders = order_facts(lines).where(F.col("order_time").isNotNull()).select("order_id", "order_time")
+    delivered = parsed_deliveries(runner_orders).where(
+        F.col("delivered") & F.col("pickup_time").isNotNull() & F.col("duration").isNotNull()
+    )
+    door = delivered.join(orders, "order_id").select(
+        "order_id",
+        (seconds_between(F.col("order_time"), F.col("pickup_time")) + F.col("duration").cast("bigint") * 60)
+        .alias("secs"),
+    )
+    customers = lines.select("order_id", "customer_id").distinct()
+    per_customer = customers.join(door, "order_id").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("secs").alias("total"),
+        F.max("secs").alias("longest"),
+    )
+    return per_customer.select(
+        "customer_id",
+        "deliveries",
+        rounded_ratio(F.col("total"), F.col("deliveries") * F.lit(60), 2).alias("avg_minutes_to_door"),
+        F.call_function("div", F.col("longest"), F.lit(60)).cast("int").alias("max_minutes_to_door"),
+    )

@@ -539,6 +539,21 @@ WITH s AS (
 SELECT s.*, a.avg_distance_km FROM s LEFT JOIN ({AVG_DISTANCE_BY_CUSTOMER}) a USING (customer_id)
 """
 
+CUSTOMER_DELIVERY_TIMES = f"""
+WITH o AS (
+    SELECT order_id, min(order_time) AS t FROM customer_orders GROUP BY order_id
+), door AS (
+    SELECT d.order_id, {_secs('o.t', 'd.pickup')} + 60 * CAST(d.duration AS BIGINT) AS secs
+    FROM ({_PARSED}) d JOIN o ON o.order_id = d.order_id
+    WHERE d.delivered AND d.pickup IS NOT NULL AND d.duration IS NOT NULL AND o.t IS NOT NULL
+)
+SELECT c.customer_id, count(*) AS deliveries,
+       {_hundredths(_round('100 * sum(door.secs)', '60 * count(*)'))} AS avg_minutes_to_door,
+       CAST(sign(max(door.secs)) * (abs(max(door.secs)) // 60) AS INTEGER) AS max_minutes_to_door
+FROM (SELECT DISTINCT customer_id, order_id FROM customer_orders) c JOIN door USING (order_id)
+GROUP BY c.customer_id
+"""
+
 # ---------------------------------------------------------------------------
 # Recipes and modifiers
 # ---------------------------------------------------------------------------

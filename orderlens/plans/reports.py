@@ -313,6 +313,13 @@ def customer_visit_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchases.customer_visit_gaps(read_raw(spark, base_dir, "purchases"))
 
 
+def customer_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered deliveries and the mean and longest time from order to door per customer."""
+    return delivery.customer_delivery_times(
+        read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "runner_orders")
+    )
+
+
 def promo_points_through_january(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members' promotion points counted up to 31 January 2021, whatever the join month."""
     return loyalty.promo_window_points(

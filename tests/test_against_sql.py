@@ -61,6 +61,7 @@ CASES = {
     "courier_scorecard": sql.COURIER_SCORECARD,
     "courier_speed_trend": sql.COURIER_SPEED_TREND,
     "order_summary": sql.ORDER_SUMMARY,
+    "customer_delivery_times": sql.CUSTOMER_DELIVERY_TIMES,
     "customer_delivery_summary": sql.CUSTOMER_DELIVERY_SUMMARY,
     "standard_components": sql.STANDARD_COMPONENTS,
     "top_extra": sql.TOP_EXTRA,

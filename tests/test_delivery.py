@@ -121,3 +121,10 @@ def test_prep_time_statistics_match_numpy(kitchen):
     assert abs(corr.correlation - float(np.corrcoef(u, w)[0, 1])) < 1e-9
     model = D.prep_time_model(co, ro).collect()[0]
     assert model.rows == 8 and model.slope is not None
+
+
+def test_customer_delivery_times(kitchen):
+    # Order 1: 10 min 32 s to pickup plus 32 min travel = 2552 s; order 2: 2222 s.
+    got = rows(D.customer_delivery_times(kitchen["customer_orders"], kitchen["runner_orders"]))
+    assert got == [(101, 2, Decimal("39.78"), 42), (102, 2, Decimal("38.36"), 41), (103, 1, Decimal("69.28"), 69),
+                   (104, 2, Decimal("25.49"), 25), (105, 1, Decimal("35.27"), 35)]
