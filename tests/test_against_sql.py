@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from orderlens.operators import reference_sql as sql
+from orderlens.operators import report_sql as sql
 from orderlens.plans import reports
 from sqlcheck import compare, duck
 
