@@ -1,0 +1 @@
+"""Incremental cleaning and continuously updated counts with Structured Streaming."""
