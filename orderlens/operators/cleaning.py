@@ -77,7 +77,7 @@ def clean_deliveries(runner_orders: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _unparsed_checks() -> list[tuple[Column, str]]:
+def _unparsed_measures() -> list[tuple[Column, str]]:
     return [
         (measure_unparsed("pickup_time", parse_pickup("pickup_time")), "pickup_time"),
         (measure_unparsed("distance", parse_distance("distance")), "distance"),
@@ -90,7 +90,7 @@ def delivery_quarantine(runner_orders: DataFrame) -> DataFrame:
 
     Columns: the six raw columns plus failed_column string.
     """
-    flagged = runner_orders.select(*DELIVERY_COLUMNS, _reasons(*_unparsed_checks()).alias("failed"))
+    flagged = runner_orders.select(*DELIVERY_COLUMNS, _reasons(*_unparsed_measures()).alias("failed"))
     return flagged.where(F.size("failed") > 0).select(
         *DELIVERY_COLUMNS, F.explode("failed").alias("failed_column")
     )
@@ -155,7 +155,7 @@ def validate_deliveries(runner_orders: DataFrame, runners: DataFrame, lines: Dat
     duration = parse_duration("duration")
     cancelled = missing_as_empty("cancellation") != F.lit("")
     bad_measure = F.lit(False)
-    for cond, _ in _unparsed_checks():
+    for cond, _ in _unparsed_measures():
         bad_measure = bad_measure | cond
     reasons = _reasons(
         (F.col("runner_id").isNull(), "null_runner_id"),
