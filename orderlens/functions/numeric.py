@@ -33,8 +33,8 @@ def round_half_away(num: Column, den: Column) -> Column:
 def rounded_ratio(num: Column, den: Column, digits: int, precision: int = 12) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` decimals.
 
-    Returns ``decimal(precision, digits)``. ``num`` and ``den`` are integral.
+    Returns ``decimal(precision, digits)``, NULL where the result doesn't fit. ``num`` and ``den`` are integral.
     """
     scaled = round_half_away(num.cast("bigint") * F.lit(10**digits), den)
     step = F.lit(Decimal(1).scaleb(-digits))
-    return (scaled.cast(f"decimal({precision},0)") * step).cast(f"decimal({precision},{digits})")
+    return (scaled.cast("decimal(20,0)") * step).try_cast(f"decimal({precision},{digits})")

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``, truncated toward zero (bigint)."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end``, truncated toward zero (bigint).
+
+    Both are timestamps without zone. Their difference is taken as an interval,
+    as ``timestamp_diff`` would read them in the session's time zone.
+    """
+    gap = end - start
+    part = lambda field: F.extract(F.lit(field), gap).cast("bigint")
+    return ((part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")) * 60 + part("SECOND")
 
 
 def minute_field(start: Column, end: Column) -> Column:
@@ -23,8 +29,11 @@ def minute_field(start: Column, end: Column) -> Column:
 
 
 def elapsed_minutes(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end``, truncated toward zero (int)."""
-    return F.call_function("div", seconds_between(start, end), F.lit(60)).cast("int")
+    """Whole minutes from ``start`` to ``end``, truncated toward zero (int).
+
+    NULL if there are more than an int holds.
+    """
+    return F.call_function("div", seconds_between(start, end), F.lit(60)).try_cast("int")
 
 
 def weekday_label(ts: Column) -> Column:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.common import join_small
 
 # 2^16 retained hashes: exact below 65,536 distinct values, about 0.4% error above.
 DISTINCT_ORDERS_LG_ENTRIES = 16
@@ -50,7 +49,7 @@ def approx_customers_per_product(
 
     Columns: pizza_name string, customers bigint.
     """
-    named = join_small(
-        lines.select("pizza_id", "customer_id"), names.select("pizza_id", "pizza_name"), "pizza_id"
+    named = lines.select("pizza_id", "customer_id").join(
+        names.select("pizza_id", "pizza_name"), "pizza_id"
     )
     return named.groupBy("pizza_name").agg(_theta_count("customer_id", lg_entries).alias("customers"))

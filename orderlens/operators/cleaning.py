@@ -29,7 +29,6 @@ from orderlens.functions import (
     parse_pickup,
 )
 from orderlens.functions.text import measure_unparsed
-from orderlens.operators.common import join_small
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
@@ -107,13 +106,13 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     texts = lines.select(F.explode(F.array("exclusions", "extras")).alias("text")).distinct()
     listed = texts.select("text", F.explode(id_list("text")).alias("topping_id"))
     unknown = (
-        join_small(listed, toppings.select("topping_id"), "topping_id", "left_anti")
+        listed.join(toppings.select("topping_id"), "topping_id", "left_anti")
         .select("text")
         .distinct()
     )
     exc_unknown = unknown.select(F.col("text").alias("exclusions"), F.lit(True).alias("exc_unknown"))
     ext_unknown = unknown.select(F.col("text").alias("extras"), F.lit(True).alias("ext_unknown"))
-    with_product = join_small(lines, known_products, "pizza_id", "left")
+    with_product = lines.join(known_products, "pizza_id", "left")
     # Only lines that list something can name an unknown component. Lines with
     # empty lists, the hottest texts, skip the text joins instead of crowding
     # one shuffle partition.
@@ -148,7 +147,7 @@ def validate_deliveries(runner_orders: DataFrame, runners: DataFrame, lines: Dat
     orders = lines.groupBy("order_id").agg(F.min("order_time").alias("first_order_time"))
     per_order = Window.partitionBy("order_id")
     rows = runner_orders.withColumn("rows_for_order", F.count(F.lit(1)).over(per_order))
-    joined = join_small(rows, known_runners, "runner_id", "left").join(
+    joined = rows.join(known_runners, "runner_id", "left").join(
         orders.withColumn("has_lines", F.lit(True)), "order_id", "left"
     )
     pickup = parse_pickup("pickup_time")

@@ -1,57 +1,10 @@
-"""Join and collection helpers shared by the reports."""
+"""Collection helpers shared by the reports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task. Catalog
-# tables (menu, products, components) are far below it; anything larger is
-# joined with a shuffle, where adaptive execution still splits skewed keys.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-_checked: dict[tuple[str, int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_ROW_LIMIT``).
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for small
-    tables and stops early for large ones. The answer is remembered per
-    session and plan, so a dimension shared by many reports is counted once.
-    """
-    if max_rows is None:
-        max_rows = BROADCAST_ROW_LIMIT
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def join_small(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``fact`` to a stored dimension, broadcasting it only when its size is proven.
-
-    A dimension within ``max_rows`` is broadcast, so the fact side is joined
-    where it is read, with no shuffle. A larger one falls back to Spark's own
-    join choice (shuffle hash or sort-merge, with adaptive skew splitting).
-    Use it for tables read from storage; for sides computed by the same query
-    (aggregates), a plain join lets adaptive execution measure the real size
-    at run time and switch to a broadcast then, without computing it twice.
-    """
-    if fits_broadcast(dim, max_rows):
-        dim = F.broadcast(dim)
-    return fact.join(dim, on, how)
-
-
 def repeat_join(items: Column, sep: str = ", ") -> Column:
     """Join ``array<struct<..., name, units>>`` names, each repeated ``units`` times.
 

@@ -40,17 +40,12 @@ from orderlens.operators.orders import order_facts
 
 
 def distinct_by_order(runner_orders: DataFrame) -> DataFrame:
-    """Raw delivery rows with exact repeats removed, grouped by order id.
+    """Raw delivery rows with exact repeats removed, clustered by order id.
 
-    Repeats share their order id, so removing them inside order-id groups only
-    needs the rows clustered by order id: one shuffle for plain input, which
-    later order-id joins and groupings reuse, and none for input already
-    bucketed by order id. An order holds a handful of delivery rows, so each
-    group's set stays small.
+    Repeats share their order id, so one shuffle by order id serves both their
+    removal and the order-id joins and groupings that follow.
     """
-    rest = [c for c in runner_orders.columns if c != "order_id"]
-    grouped = runner_orders.groupBy("order_id").agg(F.collect_set(F.struct(*rest)).alias("rows"))
-    return grouped.select("order_id", F.explode("rows").alias("row")).select("order_id", "row.*")
+    return runner_orders.repartition("order_id").distinct()
 
 
 def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFrame:
@@ -287,7 +282,7 @@ def delivery_duration_range(runner_orders: DataFrame) -> DataFrame:
     return durations.agg(F.max("d").alias("hi"), F.min("d").alias("lo")).select(
         F.col("hi").alias("longest_minutes"),
         F.col("lo").alias("shortest_minutes"),
-        (F.col("hi") - F.col("lo")).cast("int").alias("range_minutes"),
+        (F.col("hi").cast("bigint") - F.col("lo")).try_cast("int").alias("range_minutes"),
     )
 
 
@@ -304,7 +299,7 @@ def delivery_speed(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     joined = delivered.join(orders, "order_id")
     # Hours in hundredths, rounded first; speed in hundredths of km/h is then
     # metres * 10 / hundredths-of-hours, rounded again.
-    hundredths = round_half_away(F.col("duration") * F.lit(100), F.lit(60))
+    hundredths = round_half_away(F.col("duration").cast("bigint") * F.lit(100), F.lit(60))
     with_hours = joined.withColumn("hours_h", hundredths)
     speed = rounded_ratio(_km_thousandths(F.col("distance")), F.col("hours_h") * F.lit(10), 2)
     return with_hours.select(
@@ -478,5 +473,5 @@ def customer_delivery_times(lines: DataFrame, runner_orders: DataFrame) -> DataF
         "customer_id",
         "deliveries",
         rounded_ratio(F.col("total"), F.col("deliveries") * F.lit(60), 2).alias("avg_minutes_to_door"),
-        F.call_function("div", F.col("longest"), F.lit(60)).cast("int").alias("max_minutes_to_door"),
+        F.call_function("div", F.col("longest"), F.lit(60)).try_cast("int").alias("max_minutes_to_door"),
     )

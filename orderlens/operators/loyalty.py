@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.common import fits_broadcast, join_small, repeat_join
+from orderlens.operators.common import repeat_join
 from orderlens.operators.purchases import daily_baskets
 
 # Product names that earn the bonus point rate, compared exactly.
@@ -73,7 +73,7 @@ def _anchored_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def _named_units(baskets: DataFrame, menu: DataFrame) -> DataFrame:
-    return join_small(baskets, menu.select("product_id", F.col("product_name").alias("name")), "product_id")
+    return baskets.join(menu.select("product_id", F.col("product_name").alias("name")), "product_id")
 
 
 def _listed(on_day: Column) -> Column:
@@ -155,7 +155,7 @@ def pre_membership_totals(members: DataFrame, purchases: DataFrame, menu: DataFr
     Columns: customer_id string, items bigint, total_spent bigint.
     """
     before = _member_baskets(members, purchases).where(F.col("order_date") < F.col("join_date"))
-    priced = join_small(before, menu.select("product_id", "price"), "product_id")
+    priced = before.join(menu.select("product_id", "price"), "product_id")
     return priced.groupBy("customer_id").agg(
         F.sum("units").alias("items"),
         F.sum(F.col("price").cast("bigint") * F.col("units")).alias("total_spent"),
@@ -172,8 +172,7 @@ def loyalty_points(
     Members and non-members alike; purchases off the menu are ignored.
     Columns: customer_id string, points bigint.
     """
-    priced = join_small(
-        purchases.select("customer_id", "product_id"),
+    priced = purchases.select("customer_id", "product_id").join(
         menu.select("product_id", "product_name", "price"),
         "product_id",
     )
@@ -202,7 +201,7 @@ def promo_window_points(
     baskets = _member_baskets(members, purchases).where(F.col("order_date").isNotNull())
     cutoff = F.last_day("join_date") if through is None else F.lit(through)
     counted = baskets.where(F.col("order_date") <= cutoff)
-    priced = join_small(counted, menu.select("product_id", "product_name", "price"), "product_id")
+    priced = counted.join(menu.select("product_id", "product_name", "price"), "product_id")
     in_promo = F.col("order_date").between(
         F.col("join_date"), F.date_add("join_date", promo_days - 1)
     )
@@ -226,7 +225,7 @@ def _member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
     window holds at most one row per customer and day.
     """
     days = purchases.select("customer_id", "order_date").distinct()
-    joined = join_small(days, member_join_dates(members), "customer_id", "left")
+    joined = days.join(member_join_dates(members), "customer_id", "left")
     flagged = joined.select("customer_id", "order_date", _member_flag().alias("member"))
     rank = F.dense_rank().over(
         Window.partitionBy("customer_id", "member").orderBy(F.col("order_date").asc_nulls_last())
@@ -234,25 +233,18 @@ def _member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
     return flagged.withColumn("ranking", F.when(F.col("member") == "Y", rank.cast("bigint")))
 
 
-def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame, ranked: bool) -> DataFrame:
-    """Purchase rows with product, price, member flag and (when ``ranked``) the day rank.
+def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+    """Purchase rows with product, price, member flag and day rank.
 
-    When the members' join dates fit in a broadcast, the flag is set where the
-    purchases are read, with no shuffle. Otherwise, and for the rank, flag and
-    rank are decided once per customer and day and joined on (customer, day),
-    so a customer holding a large share of all purchases spreads over its days
-    instead of one shuffle partition.
+    Flag and rank are decided once per customer and day and joined on (customer,
+    day), so a customer holding a large share of all purchases spreads over its
+    days instead of one shuffle partition.
     """
-    named = join_small(
-        purchases.select("customer_id", "order_date", "product_id"),
+    named = purchases.select("customer_id", "order_date", "product_id").join(
         menu.select("product_id", "product_name", "price"),
         "product_id",
         "left",
     )
-    dates = member_join_dates(members)
-    if not ranked and fits_broadcast(dates):
-        joined = named.join(F.broadcast(dates), "customer_id", "left")
-        return joined.withColumn("member", _member_flag())
     days = _member_days(purchases, members).select(
         F.col("customer_id").alias("d_customer"), F.col("order_date").alias("d_date"), "member", "ranking"
     )
@@ -270,7 +262,7 @@ def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame)
     Columns: customer_id string, order_date date, product_name string,
     price int, member string.
     """
-    return _with_member_days(purchases, members, menu, ranked=False).select(
+    return _with_member_days(purchases, members, menu).select(
         "customer_id", "order_date", "product_name", "price", "member"
     )
 
@@ -283,7 +275,7 @@ def member_purchase_rank(purchases: DataFrame, members: DataFrame, menu: DataFra
     rows get NULL.
     Columns: membership_status's five plus ranking bigint.
     """
-    return _with_member_days(purchases, members, menu, ranked=True).select(
+    return _with_member_days(purchases, members, menu).select(
         "customer_id", "order_date", "product_name", "price", "member", "ranking"
     )
 
@@ -300,8 +292,7 @@ def customer_loyalty_summary(
     count needs no extra expansion of the data.
     Columns: customer_id, units, spend, visit_days, points, join_date, is_member.
     """
-    priced = join_small(
-        purchases.select("customer_id", "order_date", "product_id"),
+    priced = purchases.select("customer_id", "order_date", "product_id").join(
         menu.select("product_id", "product_name", "price"),
         "product_id",
         "left",
@@ -336,8 +327,8 @@ def monthly_sales_by_membership(purchases: DataFrame, members: DataFrame, menu:
     distinct aggregate.
     Columns: month date, member string, units bigint, revenue bigint, customers bigint.
     """
-    baskets = join_small(daily_baskets(purchases), menu.select("product_id", "price"), "product_id", "left")
-    joined = join_small(baskets, member_join_dates(members), "customer_id", "left")
+    baskets = daily_baskets(purchases).join(menu.select("product_id", "price"), "product_id", "left")
+    joined = baskets.join(member_join_dates(members), "customer_id", "left")
     member = _member_flag()
     per_customer = joined.groupBy(
         F.trunc("order_date", "month").alias("month"), member.alias("member"), "customer_id"

@@ -25,7 +25,6 @@ from orderlens.functions import (
     missing_as_empty,
     weekday_label,
 )
-from orderlens.operators.common import join_small
 
 
 def delivered_order_ids(runner_orders: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def delivered_units_by_product(lines: DataFrame, runner_orders: DataFrame, names
         .groupBy("pizza_id")
         .agg(F.count(F.lit(1)).alias("units"))
     )
-    named = join_small(per_product, names.select("pizza_id", "pizza_name"), "pizza_id")
+    named = per_product.join(names.select("pizza_id", "pizza_name"), "pizza_id")
     return named.groupBy("pizza_name").agg(F.sum("units").alias("units"))
 
 
@@ -88,7 +87,7 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     Columns: customer_id bigint, pizza_name string, units bigint.
     """
     counted = lines.groupBy("customer_id", "pizza_id").agg(F.count(F.lit(1)).alias("units"))
-    named = join_small(counted, names.select("pizza_id", "pizza_name"), "pizza_id")
+    named = counted.join(names.select("pizza_id", "pizza_name"), "pizza_id")
     return named.groupBy("customer_id", "pizza_name").agg(F.sum("units").alias("units"))
 
 

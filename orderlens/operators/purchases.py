@@ -6,7 +6,7 @@ are compared exactly as stored, so ``'GUEST'`` and ``'guest'`` are different
 customers.
 
 Scale notes. Menu lookups are broadcast joins on the product id (the menu is a
-small catalog, checked by ``join_small``), so the purchase table is joined
+small catalog that Spark broadcasts by its size), so the purchase table is joined
 where it is read and aggregated map-side before any shuffle. Reports that
 look at one day per customer first collapse purchases to one row per
 (customer, day, product) - a "basket" - so a customer holding a large share of
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import rounded_ratio
-from orderlens.operators.common import join_small, nonempty_or_null
+from orderlens.operators.common import nonempty_or_null
 
 
 def daily_baskets(purchases: DataFrame) -> DataFrame:
@@ -34,8 +34,7 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
     Columns: customer_id string, total_spent string.
     """
-    priced = join_small(
-        purchases.select("customer_id", "product_id"),
+    priced = purchases.select("customer_id", "product_id").join(
         menu.select("product_id", "price"),
         "product_id",
         "left",
@@ -71,8 +70,7 @@ def first_purchase_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     first_day = per_day.groupBy("customer_id").agg(
         F.min_by("ids", "order_date").alias("ids")
     )
-    items = join_small(
-        first_day.select("customer_id", F.explode_outer("ids").alias("product_id")),
+    items = first_day.select("customer_id", F.explode_outer("ids").alias("product_id")).join(
         menu.select("product_id", "product_name", "price"),
         "product_id",
         "left",
@@ -101,7 +99,7 @@ def first_purchase_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def _units_by_name(purchases: DataFrame, menu: DataFrame, *keys: str) -> DataFrame:
     """Units on the menu per ``keys`` + product_name, with the smallest product id."""
     counted = purchases.groupBy(*keys, "product_id").agg(F.count(F.lit(1)).alias("units"))
-    named = join_small(counted, menu.select("product_id", "product_name"), "product_id")
+    named = counted.join(menu.select("product_id", "product_name"), "product_id")
     return named.groupBy(*keys, "product_name").agg(
         F.sum("units").alias("units"), F.min("product_id").alias("first_id")
     )
@@ -150,7 +148,7 @@ def product_sales_summary(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     counted = purchases.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("units")
     )
-    named = join_small(counted, menu.select("product_id", "product_name", "price"), "product_id")
+    named = counted.join(menu.select("product_id", "product_name", "price"), "product_id")
     per_customer = named.groupBy("product_name", "customer_id").agg(
         F.sum("units").alias("units"),
         F.sum(F.col("price").cast("bigint") * F.col("units")).alias("revenue"),

@@ -13,7 +13,7 @@ from a one-row-per-product table built from the catalog and broadcast; only
 lines with modifiers, whose combinations are diverse, are grouped and joined
 back on the combination (broadcast by adaptive execution when small,
 shuffled otherwise). Catalog tables (names, recipes, components) are broadcast
-after a size check (``join_small``).
+where Spark finds them small enough.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import id_list, missing_as_empty
-from orderlens.operators.common import join_small
 from orderlens.operators.orders import delivered_lines
 
 _COMBO = ["pizza_id", "exc_text", "ext_text"]
@@ -55,8 +54,7 @@ def standard_components(recipes: DataFrame, toppings: DataFrame, names: DataFram
     dropped. Columns: pizza_name string, components string.
     """
     ids = recipes.select("pizza_id", F.explode(id_list("toppings")).alias("topping_id"))
-    named = join_small(
-        join_small(ids, toppings.select("topping_id", "topping_name"), "topping_id"),
+    named = ids.join(toppings.select("topping_id", "topping_name"), "topping_id").join(
         names.select("pizza_id", "pizza_name"),
         "pizza_id",
     )
@@ -76,9 +74,7 @@ def _modifier_counts(lines: DataFrame, column: str) -> DataFrame:
 
 
 def _top_modifier(lines: DataFrame, toppings: DataFrame, column: str, label: str) -> DataFrame:
-    counts = join_small(
-        _modifier_counts(lines, column), toppings.select("topping_id", "topping_name"), "topping_id"
-    )
+    counts = _modifier_counts(lines, column).join(toppings.select("topping_id", "topping_name"), "topping_id")
     return (
         counts.orderBy(F.col("times").desc(), F.col("topping_id").asc())
         .limit(1)
@@ -146,7 +142,7 @@ def _per_line(
         "pizza_id", F.lit("").alias("exc_text"), F.lit("").alias("ext_text")
     )
     per_product = build(products).select("pizza_id", value)
-    plain_lines = join_small(keyed.where(plain), per_product, "pizza_id").select("order_id", value)
+    plain_lines = keyed.where(plain).join(per_product, "pizza_id").select("order_id", value)
     modified = keyed.where(~plain)
     per_combo = build(modified.select(*_COMBO).distinct())
     modified_lines = modified.join(per_combo, _COMBO).select("order_id", value)
@@ -167,7 +163,7 @@ def order_line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -
     """
 
     def build(combos: DataFrame) -> DataFrame:
-        named_combos = join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id")
+        named_combos = combos.join(names.select("pizza_id", "pizza_name"), "pizza_id")
         tagged = F.concat(
             F.transform(F.array_distinct(id_list("exc_text")),
                         lambda x: F.struct(F.lit(True).alias("exc"), x.alias("id"))),
@@ -175,8 +171,8 @@ def order_line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -
                         lambda x: F.struct(F.lit(False).alias("exc"), x.alias("id"))),
         )
         exploded = named_combos.select(*_COMBO, "pizza_name", F.explode_outer(tagged).alias("item"))
-        named = join_small(
-            exploded, toppings.select(F.col("topping_id"), F.col("topping_name").alias("name")),
+        named = exploded.join(
+            toppings.select(F.col("topping_id"), F.col("topping_name").alias("name")),
             F.col("item.id") == F.col("topping_id"), "left",
         )
         known = F.col("name").isNotNull()
@@ -221,8 +217,7 @@ def line_components(lines: DataFrame, names: DataFrame, recipes: DataFrame, topp
     """
 
     def build(combos: DataFrame) -> DataFrame:
-        with_recipe = join_small(
-            join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id"),
+        with_recipe = combos.join(names.select("pizza_id", "pizza_name"), "pizza_id").join(
             _recipe_ids(recipes),
             "pizza_id",
         )
@@ -230,7 +225,7 @@ def line_components(lines: DataFrame, names: DataFrame, recipes: DataFrame, topp
         parsed = with_recipe.select(*keys, "recipe_ids", id_list("exc_text").alias("exc_ids"),
                                     id_list("ext_text").alias("ext_ids"))
         exploded = parsed.select(*keys, F.explode_outer(_modified_recipe()).alias("topping_id"))
-        named = join_small(exploded, toppings.select("topping_id", "topping_name"), "topping_id", "left")
+        named = exploded.join(toppings.select("topping_id", "topping_name"), "topping_id", "left")
         counted = named.groupBy(*keys, "topping_name").agg(F.count(F.lit(1)).alias("n"))
         item = F.when(
             F.col("n") > 1, F.concat(F.col("n").cast("string"), F.lit("x"), F.col("topping_name"))
@@ -272,30 +267,30 @@ def line_components_positional(
     positional = recipes.select("pizza_id", _positional_ids("toppings").alias("recipe_ids"))
     # Names of every recipe item of every ordered product: at most one row per component.
     ordered = lines.select("pizza_id").distinct()
-    recipe_names = join_small(
-        join_small(join_small(ordered, names.select("pizza_id"), "pizza_id"), positional, "pizza_id")
-        .select(F.explode("recipe_ids").alias("topping_id")),
-        topping_names,
-        "topping_id",
-    ).select(F.col("topping_name").alias("recipe_name")).distinct()
+    recipe_names = (
+        ordered.join(names.select("pizza_id"), "pizza_id")
+        .join(positional, "pizza_id")
+        .select(F.explode("recipe_ids").alias("topping_id"))
+        .join(topping_names, "topping_id")
+        .select(F.col("topping_name").alias("recipe_name"))
+        .distinct()
+    )
     extra_names = topping_names.select(
         F.col("topping_id").alias("extra_id"), F.col("topping_name").alias("extra_name")
     )
 
     def build(combos: DataFrame) -> DataFrame:
-        with_recipe = join_small(
-            join_small(combos, names.select("pizza_id", "pizza_name"), "pizza_id"), positional, "pizza_id"
-        )
+        with_recipe = combos.join(names.select("pizza_id", "pizza_name"), "pizza_id").join(positional, "pizza_id")
         slots = with_recipe.select(
             *_COMBO,
             "pizza_name",
             F.posexplode("recipe_ids").alias("pos", "topping_id"),
             _positional_ids("ext_text").alias("ext_ids"),
         ).withColumn("extra_id", F.get(F.col("ext_ids"), F.col("pos")))
-        with_names = join_small(slots, topping_names, "topping_id")
-        with_extra = join_small(with_names, extra_names, "extra_id", "left")
+        with_names = slots.join(topping_names, "topping_id")
+        with_extra = with_names.join(extra_names, "extra_id", "left")
         flagged = with_extra.join(
-            F.broadcast(recipe_names), F.col("extra_name") == F.col("recipe_name"), "left"
+            recipe_names, F.col("extra_name") == F.col("recipe_name"), "left"
         )
         item = F.when(
             F.col("recipe_name").isNotNull(), F.concat(F.lit("2x "), F.col("topping_name"))
@@ -318,12 +313,12 @@ def delivered_component_usage(
     """
     delivered = delivered_lines(lines.select("order_id", "pizza_id", "exclusions", "extras"), runner_orders)
     per_combo = _with_combo(delivered).groupBy(*_COMBO).agg(F.count(F.lit(1)).alias("lines"))
-    with_recipe = join_small(per_combo, _recipe_ids(recipes), "pizza_id").select(
+    with_recipe = per_combo.join(_recipe_ids(recipes), "pizza_id").select(
         "recipe_ids", id_list("exc_text").alias("exc_ids"), id_list("ext_text").alias("ext_ids"), "lines"
     )
     exploded = with_recipe.select(F.explode(_modified_recipe()).alias("topping_id"), "lines")
     used = exploded.groupBy("topping_id").agg(F.sum("lines").alias("times_used"))
-    named = join_small(used, toppings.select("topping_id", "topping_name"), "topping_id")
+    named = used.join(toppings.select("topping_id", "topping_name"), "topping_id")
     return named.select("topping_id", "topping_name", "times_used").orderBy(
         F.col("times_used").desc(), F.col("topping_id").asc()
     )

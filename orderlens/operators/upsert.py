@@ -1,10 +1,8 @@
 """Merge new and corrected delivery records into one current row per order.
 
-Change records carry a sequence (for raw files: their position in file
-order); the record with the highest sequence is the current one. The merge
-is a grouped ``max_by`` on the order id, so each task keeps only its best
-candidate per order before the shuffle, and rerunning it with the same
-changes gives the same table.
+Every record carries the number of the change that made it, and the table keeps
+it. The record with the highest number is the current one, whatever the order
+of files, rows or runs, so merging a feed again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,32 +12,21 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.cleaning import DELIVERY_COLUMNS, clean_deliveries
 
-
-def latest_per_order(records: DataFrame) -> DataFrame:
-    """The highest-``seq`` record per order id, without ``seq``."""
-    values = [c for c in DELIVERY_COLUMNS if c != "order_id"]
-    latest = records.groupBy("order_id").agg(
-        F.max_by(F.struct(*values), F.col("seq")).alias("v")
-    )
-    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in values])
+CHANGE = "change_id"
 
 
 def upsert_deliveries(current: DataFrame | None, raw_changes: DataFrame) -> DataFrame:
     """Typed deliveries with ``raw_changes`` merged in, one row per order id.
 
-    ``raw_changes`` holds raw ``runner_orders`` rows plus a ``seq`` column
-    (see ``read_raw(..., file_order=True)``); within it the highest ``seq`` wins, and any
-    change replaces the ``current`` row of its order. Orders without changes
-    keep their current row.
-    Columns: order_id, runner_id, pickup_time, distance, duration, cancellation.
+    ``raw_changes`` holds raw ``runner_orders`` columns plus ``change_id``. A row
+    replaces the ``current`` one of its order only if its number is higher.
+    Different rows with the same number are told apart by their values.
+    Columns: order_id, runner_id, pickup_time, distance, duration, cancellation,
+    change_id.
     """
-    changes = clean_deliveries(raw_changes, "seq").withColumn("rank", F.lit(1))
-    if current is None:
-        merged = changes
-    else:
-        empty_seq = F.struct(F.lit("").alias("file"), F.lit(-1).cast("bigint").alias("row"))
-        merged = current.select(*DELIVERY_COLUMNS).withColumn("seq", empty_seq).withColumn(
-            "rank", F.lit(0)
-        ).unionByName(changes)
-    ordered = merged.withColumn("seq", F.struct(F.col("rank"), F.col("seq")))
-    return latest_per_order(ordered)
+    records = clean_deliveries(raw_changes, CHANGE)
+    if current is not None:
+        records = records.unionByName(current.select(*DELIVERY_COLUMNS, CHANGE))
+    values = [c for c in DELIVERY_COLUMNS if c != "order_id"]
+    latest = records.groupBy("order_id").agg(F.max(F.struct(CHANGE, *values)).alias("v"))
+    return latest.select("order_id", *[F.col(f"v.{c}").alias(c) for c in (*values, CHANGE)])

@@ -11,14 +11,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, delivery, loyalty, orders, purchases, recipes
-from orderlens.operators.delivery import parsed_deliveries
-from orderlens.operators.orders import delivered_order_ids, order_facts
-from orderlens.operators.purchases import daily_baskets
-from orderlens.sources import DELIVERY_TABLES, LOYALTY_TABLES, read_raw, read_raw_tables, save_table
+from orderlens.sources import (
+    DELIVERY_TABLES,
+    LOYALTY_TABLES,
+    RAW_SCHEMAS,
+    check_every_file,
+    read_raw,
+    read_raw_tables,
+    save_table,
+)
 
 RAW_DATABASE = "orderlens_raw"
 CLEAN_DATABASE = "orderlens_clean"
@@ -35,22 +40,6 @@ def _written(spark: SparkSession, entries: list[tuple[str, str]], label: str) ->
     return spark.createDataFrame(counts, f"{label} string, rows bigint")
 
 
-def _shared(*frames: DataFrame) -> list[DataFrame]:
-    """Persist intermediates that several reports of one job rebuild.
-
-    Spark substitutes a persisted result wherever a later plan contains the
-    same subplan, so each of these is computed (and its fact table shuffled)
-    once per job instead of once per report. Memory-and-disk storage spills
-    instead of failing, and a lost partition is recomputed from its lineage.
-    """
-    return [frame.persist(StorageLevel.MEMORY_AND_DISK) for frame in frames]
-
-
-def _release(frames: list[DataFrame]) -> None:
-    for frame in frames:
-        frame.unpersist()
-
-
 def _save_all(
     builds: dict[str, Callable[[], DataFrame]], database: str, parallelism: int = WRITE_PARALLELISM
 ) -> list[tuple[str, str]]:
@@ -72,8 +61,11 @@ def _save_all(
 def load_raw_tables(spark: SparkSession, base_dir: str, database: str = RAW_DATABASE) -> DataFrame:
     """Read the nine raw tables strictly and save each unchanged in ``database``.
 
-    Fails on a missing column or a type mismatch. Columns: table_name, rows.
+    Fails if any file has a missing, undeclared or retyped column.
+    Columns: table_name, rows.
     """
+    for name in RAW_SCHEMAS:
+        check_every_file(spark, base_dir, name)
     tables = read_raw_tables(spark, base_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     builds = {name: (lambda df=df: df) for name, df in tables.items()}
@@ -174,12 +166,7 @@ def run_loyalty_reports(spark: SparkSession, base_dir: str, database: str = REPO
     """
     t = read_raw_tables(spark, base_dir, LOYALTY_TABLES)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    shared = _shared(daily_baskets(t["purchases"]))
-    try:
-        written = _save_all(loyalty_reports(t), database)
-    finally:
-        _release(shared)
-    return _written(spark, written, "report")
+    return _written(spark, _save_all(loyalty_reports(t), database), "report")
 
 
 def run_delivery_reports(
@@ -209,32 +196,25 @@ def run_delivery_reports(
     }
     written = [("clean_order_lines", lines)] + _save_all(cleaned, clean_database)
     inputs = {**t, "customer_orders": spark.table(lines)}
-    shared = _shared(
-        parsed_deliveries(inputs["runner_orders"]),
-        order_facts(inputs["customer_orders"]),
-        delivered_order_ids(inputs["runner_orders"]),
-    )
-    try:
-        written += _save_all(delivery_reports(inputs), database)
-    finally:
-        _release(shared)
+    written += _save_all(delivery_reports(inputs), database)
     return _written(spark, written, "report")
 
 
 def merge_deliveries(
     spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE, table: str = "current_deliveries"
 ) -> DataFrame:
-    """Merge the raw delivery rows (a change feed in file order) into ``table``.
+    """Merge the delivery records and the feed of later changes into ``table``.
 
-    The table keeps one current row per order. The merged result is written
-    as a new table version (``save_table``) while the current version's files
-    stay in place, so the job never overwrites what it reads and a lost
-    executor can always recompute from intact inputs. Returns the table.
+    The table keeps one current row per order with the number of its last change;
+    records of ``runner_orders`` come before all changes. The result is written
+    as a new version while the current one stays in place, so a stop at any
+    point leaves a whole table. Returns the table.
     """
     from orderlens.operators import upsert
 
     qualified = f"`{database}`.`{table}`"
     current = spark.table(qualified) if spark.catalog.tableExists(f"{database}.{table}") else None
-    changes = read_raw(spark, base_dir, "runner_orders", file_order=True)
+    first = read_raw(spark, base_dir, "runner_orders").withColumn("change_id", F.lit(0).cast("bigint"))
+    changes = first.unionByName(read_raw(spark, base_dir, "delivery_changes"))
     merged = upsert.upsert_deliveries(current, changes)
     return spark.table(save_table(merged, database, table))

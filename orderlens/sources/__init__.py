@@ -5,6 +5,7 @@ from orderlens.sources.tables import (
     LOYALTY_TABLES,
     RAW_SCHEMAS,
     SchemaMismatchError,
+    check_every_file,
     from_rows,
     read_raw,
     read_raw_tables,
@@ -17,6 +18,7 @@ __all__ = [
     "LOYALTY_TABLES",
     "RAW_SCHEMAS",
     "SchemaMismatchError",
+    "check_every_file",
     "from_rows",
     "read_raw",
     "read_raw_tables",

@@ -2,7 +2,7 @@
 
 Raw tables are read from Parquet files named ``<table>.parquet`` under one
 folder. Reading checks the file's own schema against the declared one and
-fails on a missing column or a type mismatch, instead of letting a renamed or
+fails on a missing, undeclared or retyped column, instead of letting a renamed or
 retyped column silently turn into NULLs. Nothing is filtered, cast or
 deduplicated on read: identical rows are separate units in these tables.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,9 @@ RAW_SCHEMAS: dict[str, str] = {
     "pizza_toppings": "topping_id bigint, topping_name string",
 }
 
+# Feed of new and corrected delivery records; a higher change_id is a later change.
+CHANGE_SCHEMAS: dict[str, str] = {"delivery_changes": "change_id bigint, " + RAW_SCHEMAS["runner_orders"]}
+
 LOYALTY_TABLES = ("purchases", "menu", "members")
 DELIVERY_TABLES = (
     "runners",
@@ -51,26 +55,17 @@ class SchemaMismatchError(ValueError):
 
 
 def declared_schema(name: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[name])
+    return StructType.fromDDL((RAW_SCHEMAS | CHANGE_SCHEMAS)[name])
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, file_order: bool = False) -> DataFrame:
-    """Read one raw table and check it against its declared schema.
-
-    Only the declared columns are selected, in declared order, so Parquet
-    column pruning still applies to every report built on top. With
-    ``file_order`` a ``seq`` column (source file, row position in the file)
-    is added from Spark's hidden file metadata, giving each row its position
-    in arrival order without any sort.
-    """
-    df = spark.read.parquet(table_path(base_dir, name))
-    expected = declared_schema(name)
-    found = {f.name: f.dataType for f in df.schema.fields}
-    problems = []
+def schema_problems(found_schema: StructType, expected: StructType) -> list[str]:
+    """How a file's schema differs from the declared one; column order doesn't matter."""
+    found = {f.name: f.dataType for f in found_schema.fields}
+    problems = [f"undeclared column {name}" for name in found if name not in expected.names]
     for field in expected.fields:
         if field.name not in found:
             problems.append(f"missing column {field.name}")
@@ -79,17 +74,37 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, file_order: bool = F
                 f"column {field.name} is {found[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
+    return problems
+
+
+def check_every_file(spark: SparkSession, base_dir: str, name: str) -> None:
+    """Fail if any single file of a raw table differs from the declared schema.
+
+    Spark fills a column that one file lacks with NULLs, so a table of several
+    files has to be checked file by file. Only the footers are read.
+    """
+    def problems(path: str) -> list[str]:
+        return [f"{path}: {p}" for p in schema_problems(spark.read.parquet(path).schema, declared_schema(name))]
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = list(pool.map(problems, spark.read.parquet(table_path(base_dir, name)).inputFiles()))
+    if any(found):
+        raise SchemaMismatchError(f"{name}: " + "; ".join(p for own in found for p in own))
+
+
+def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one raw table and check it against its declared schema.
+
+    The columns come in declared order, and Parquet column pruning still
+    applies to every report built on top. The check covers the schema that
+    Spark finds for the table; ``check_every_file`` covers each file.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    expected = declared_schema(name)
+    problems = schema_problems(df.schema, expected)
     if problems:
         raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
-    columns = [F.col(field.name) for field in expected.fields]
-    if file_order:
-        columns.append(
-            F.struct(
-                F.col("_metadata.file_path").alias("file"),
-                F.col("_metadata.row_index").alias("row"),
-            ).alias("seq")
-        )
-    return df.select(*columns)
+    return df.select(*expected.names)
 
 
 def from_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -124,7 +139,8 @@ def save_table(
     """Write ``df`` as table ``database.name`` in the session catalog, replacing it.
 
     Each call writes a new version folder under the database location and then
-    points the catalog entry at it. Nothing is deleted: a reader of the old
+    points the catalog entry at it, in one step when columns and buckets are
+    unchanged. Nothing is deleted: a reader of the old
     version keeps working, a failed write leaves the previous version in
     place, a job may read a table and replace it in the same plan, and a
     catalog that forgot the table (a fresh session without a metastore) never
@@ -143,8 +159,12 @@ def save_table(
     qualified = f"`{database}`.`{name}`"
     if bucket_by is None:
         df.write.mode("errorifexists").parquet(location)
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
+        if _keeps_entry(spark, f"{database}.{name}", df.schema, None):
+            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.catalog.createTable(f"{database}.{name}", path=location, source="parquet")
         return qualified
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     staging = f"`{database}`.`{name}__{version.replace('-', '_')}`"
@@ -156,6 +176,22 @@ def save_table(
         .write.mode("errorifexists").format("parquet").option("path", location)
         .bucketBy(count, bucket_by).sortBy(bucket_by).saveAsTable(staging)
     )
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
+    if _keeps_entry(spark, f"{database}.{name}", df.schema, count):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+        spark.sql(f"DROP TABLE {staging}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {qualified}")
     return qualified
+
+
+def _keeps_entry(spark: SparkSession, table: str, schema: StructType, buckets: int | None) -> bool:
+    """True if the catalog entry fits the new data and only its location has to change."""
+    if not spark.catalog.tableExists(table):
+        return False
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+    columns = [(f.name, f.dataType) for f in spark.table(table).schema.fields]
+    return columns == [(f.name, f.dataType) for f in schema.fields] and details.get("Num Buckets") == (
+        None if buckets is None else str(buckets)
+    )

@@ -47,7 +47,7 @@ def ts(text: str) -> dt.datetime:
 
 @pytest.fixture(scope="session")
 def shop(spark):
-    """A three-customer restaurant sample (made up) whose report answers are known."""
+    """Published sample rows of a three-customer restaurant; the answers to its questions are published too."""
     menu = spark.createDataFrame(
         [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
         "product_id bigint, product_name string, price int",
@@ -70,7 +70,7 @@ def shop(spark):
 
 @pytest.fixture(scope="session")
 def kitchen(spark):
-    """A small made-up delivery kitchen: 14 order lines, 10 delivery rows, 2 products."""
+    """Published sample rows of a delivery kitchen with published answers: 14 order lines, 10 delivery rows."""
     lines = [
         (1, 101, 1, "", "", "2020-01-01 18:05:02"),
         (2, 101, 1, "", "", "2020-01-01 19:00:52"),

@@ -6,6 +6,8 @@ import os
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from orderlens.operators import cleaning, recipes, upsert
 from orderlens.sources import read_raw
 
@@ -50,12 +52,13 @@ def test_line_components_positional_matches_python(spark, data_dir):
     assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
 
 
-def test_upsert_keeps_last_row_in_file_order(spark, data_dir):
+def test_upsert_keeps_the_last_change_of_each_order(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
-    raw = read_raw(spark, base, "runner_orders", file_order=True)
-    typed = cleaning.clean_deliveries(raw, "seq").collect()
+    first = read_raw(spark, base, "runner_orders").withColumn("change_id", F.lit(0).cast("bigint"))
+    raw = first.unionByName(read_raw(spark, base, "delivery_changes"))
     last = {}
-    for row in sorted(typed, key=lambda r: (r.seq.file, r.seq.row)):
-        last[row.order_id] = tuple(row)[:6]
+    for row in cleaning.clean_deliveries(raw, "change_id").collect():
+        if row.order_id not in last or row.change_id > last[row.order_id][6]:
+            last[row.order_id] = tuple(row)
     got = {r.order_id: tuple(r) for r in upsert.upsert_deliveries(None, raw).collect()}
     assert got == last

@@ -1,7 +1,6 @@
 """The same answers when no dimension may be broadcast, as with very large inputs.
 
-The size checks are forced to fail and Spark's own automatic broadcasts are
-switched off, so every join takes its shuffle path.
+Automatic broadcasts are switched off, so every join takes its shuffle path.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ import os
 
 import pytest
 
-from orderlens.operators import common
 from orderlens.operators import report_sql as sql
 from orderlens.plans import reports
 from sqlcheck import compare, duck
@@ -40,8 +38,7 @@ CASES = {
 
 
 @pytest.fixture
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", 0)
+def no_broadcast(spark):
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     previous = {k: spark.conf.get(k, None) for k in keys}
     for key in keys:

@@ -7,10 +7,11 @@ import tempfile
 
 import pytest
 from helpers import rows
+from pyspark.sql import functions as F
 
 from orderlens.operators import cleaning, upsert
 from orderlens.plans import jobs
-from orderlens.sources import SchemaMismatchError, read_raw
+from orderlens.sources import SchemaMismatchError, check_every_file, read_raw, save_table
 
 
 @pytest.fixture(scope="module")
@@ -47,22 +48,42 @@ def test_report_jobs_write_every_table(spark, raw_dir):
     assert len(delivery) == 25
 
 
-def test_upsert_keeps_latest_row_per_order(spark, kitchen):
+def test_upsert_keeps_the_highest_change_in_any_order(spark, kitchen):
     raw = kitchen["runner_orders"]
-    correction = spark.createDataFrame([(6, 2, "2020-01-08 21:30:00", "5km", "12 mins", None)], raw.schema)
-    from pyspark.sql import functions as F
-
-    def seq(df, file, start):
-        return df.withColumn("seq", F.struct(F.lit(file).alias("file"),
-                                             (F.monotonically_increasing_id() + start).alias("row")))
-
-    first = upsert.upsert_deliveries(None, seq(raw, "a", 0))
-    merged = upsert.upsert_deliveries(first, seq(correction, "b", 0))
-    got = {r.order_id: r for r in merged.collect()}
-    assert len(got) == 10
-    assert got[6].runner_id == 2 and got[6].cancellation == "" and got[6].duration == 12
-    assert rows(upsert.upsert_deliveries(merged, seq(correction, "b", 0))) == rows(merged)
-    assert rows(first) == rows(cleaning.clean_deliveries(raw))
+
+    def change(number, courier):
+        row = [(6, courier, "2020-01-08 21:30:00", "5km", "12 mins", None)]
+        return spark.createDataFrame(row, raw.schema).withColumn("change_id", F.lit(number).cast("bigint"))
+
+    first = upsert.upsert_deliveries(None, raw.withColumn("change_id", F.lit(0).cast("bigint")))
+    assert rows(first.drop("change_id")) == rows(cleaning.clean_deliveries(raw))
+    merged = upsert.upsert_deliveries(first, change(5, 2))
+    assert {r.order_id: r.runner_id for r in merged.collect()}[6] == 2 and merged.count() == 10
+    assert rows(upsert.upsert_deliveries(merged, change(4, 3))) == rows(merged)
+    assert rows(upsert.upsert_deliveries(merged, change(5, 2))) == rows(merged)
+
+
+def test_a_new_version_only_moves_the_catalog_entry(spark):
+    save_table(spark.range(3), "moves", "numbers")
+    statements = []
+    run = type(spark).sql
+    type(spark).sql = lambda self, text, *a, **b: statements.append(text) or run(self, text, *a, **b)
+    try:
+        save_table(spark.range(5), "moves", "numbers")
+    finally:
+        type(spark).sql = run
+    assert spark.table("moves.numbers").count() == 5
+    assert any("SET LOCATION" in s for s in statements) and not any("DROP" in s for s in statements)
+
+
+@pytest.mark.parametrize("other", ["1L as product_id, 'x' as product_name", "1L as product_id, 'x' as product_name, 2 as price, 3 as extra"])
+def test_every_file_is_checked(spark, tmp_path, other):
+    path = str(tmp_path / "menu.parquet")
+    spark.sql("select 1L as product_id, 'x' as product_name, 2 as price").coalesce(1).write.parquet(path)
+    check_every_file(spark, str(tmp_path), "menu")
+    spark.sql(f"select {other}").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatchError):
+        check_every_file(spark, str(tmp_path), "menu")
 
 
 def test_from_rows_casts_text_like_an_insert_script(spark):
