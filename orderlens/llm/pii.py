@@ -25,6 +25,9 @@ PATTERNS = {
 }
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+# Something that every match holds; most texts have none of it and are scanned quickly.
+HINT = rf"[@\d]|[a-fA-F]{{32}}|(?:{'|'.join(MEN_TITLES + WOMEN_TITLES)})\.? "
+
 # Names are put together from these by the digits of a key, one of 16 for each digit.
 LATIN = "ba be da do fa go ka la li ma mo na no ra ro ta".split()
 CYRILLIC = "ба бе да до фа го ка ла ли ма мо на но ра ро та".split()
@@ -128,7 +131,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = store(
-        docs.select("id", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
+        docs.filter(F.col("text").rlike(HINT))
+        .select("id", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
         .withColumn("kind", kind_of(F.col("value")))
         .withColumn("identity", identity_of(F.col("value"), F.col("kind"))),
         "personal-data",
