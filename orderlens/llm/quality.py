@@ -16,6 +16,9 @@ FEATURES = 1 << 16
 TRAINING_DOCS = 10_000
 ROUNDS = 50
 
+ECHO = r"(?<!\S)(\S++)(?=(?:\s\1){2}(?!\S))"
+"""A word that comes twice more at once."""
+
 
 def measures(text: Column) -> dict[str, Column]:
     """Counts that the heuristics look at."""
@@ -28,6 +31,7 @@ def measures(text: Column) -> dict[str, Column]:
         "symbols": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")),
         "marked": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,'\"()-](?=\s|$)")),
         "stops": F.regexp_count(text, F.lit(r"[.!?](?=\s|$)")),
+        "echoes": F.regexp_count(text, F.lit(ECHO)),
         "lines": F.size(lines),
         "own_lines": F.size(F.array_distinct(lines)),
         "own_words": F.size(F.array_distinct(F.split(text, " "))),
@@ -42,6 +46,7 @@ HEURISTICS = {
     "votes_sentences": ("words between 4 * stops and 40 * stops", "words > 80 * stops"),
     "votes_lines": ("own_lines > 0.9 * lines", "lines > 3 and own_lines < 0.6 * lines"),
     "votes_variety": ("own_words > 4 * sqrt(words)", "words > 30 and own_words < 2 * sqrt(words)"),
+    "votes_echoes": ("echoes < 0.02 * words", "echoes > 0.2 * words"),
 }
 
 
@@ -57,7 +62,8 @@ def fit_label_model(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[i
 
     `patterns` counts the texts with each pattern. The model gives every voter a
     rate for each of its answers in good and in bad texts, and starts from the
-    share of positive votes. Texts' true labels aren't used.
+    share of positive votes. Having no opinion says nothing about a text. Texts'
+    true labels aren't used.
     """
     good = {p: (1 + sum(v == 1 for v in p)) / (2 + sum(v >= 0 for v in p)) for p, _ in patterns}
     for _ in range(ROUNDS):
@@ -65,22 +71,23 @@ def fit_label_model(patterns: list[tuple[tuple[int, ...], int]]) -> dict[tuple[i
         prior = sum(good[p] * n for p, n in patterns) / total
         rates = {}
         for voter in range(len(patterns[0][0])):
-            for answer in (-1, 0, 1):
-                says = [(good[p], n) for p, n in patterns if p[voter] == answer]
+            voted = [(p[voter], good[p], n) for p, n in patterns if p[voter] >= 0]
+            goods, bads = sum(g * n for _, g, n in voted), sum((1 - g) * n for _, g, n in voted)
+            for answer in (0, 1):
                 rates[voter, answer] = (
-                    (sum(g * n for g, n in says) + 1) / (prior * total + 3),
-                    (sum((1 - g) * n for g, n in says) + 1) / ((1 - prior) * total + 3),
+                    (sum(g * n for v, g, n in voted if v == answer) + 1) / (goods + 2),
+                    (sum((1 - g) * n for v, g, n in voted if v == answer) + 1) / (bads + 2),
                 )
         odds = math.log((prior + 1e-9) / (1 - prior + 1e-9))
         for p, _ in patterns:
-            score = odds + sum(math.log(a / b) for a, b in (rates[v, x] for v, x in enumerate(p)))
+            score = odds + sum(math.log(a / b) for a, b in (rates[v, x] for v, x in enumerate(p) if x >= 0))
             good[p] = 1 / (1 + math.exp(-max(-30.0, min(30.0, score))))
     return good
 
 
 def token_shapes(text: Column) -> Column:
-    """Words of a text as they look: runs of letters become `a` or `A`, digits `0`."""
-    shape = F.regexp_replace(text, r"\p{Lu}{2,}", "A")
+    """Words of a text as they look: runs of letters become `a` or `A`, digits `0`, echoes `=`."""
+    shape = F.regexp_replace(F.regexp_replace(text, ECHO, "="), r"\p{Lu}{2,}", "A")
     shape = F.regexp_replace(shape, r"\p{L}*\p{Ll}+", "a")
     return F.split(F.regexp_replace(shape, r"\p{N}+", "0"), r"\s+")
 
@@ -95,7 +102,7 @@ def _features(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame, text_col: str = "text") -> LogisticRegressionModel | None:
     """Train the scorer on posterior labels of the heuristics.
 
-    The votes of all documents are counted by pattern, of which there are 729 at most.
+    The votes of all documents are counted by pattern, of which there are 2,187 at most.
     The linear model learns from about TRAINING_DOCS documents, chosen by a hash
     of their text; each counts as good and as bad by its posterior. Returns None
     when no document has text.
