@@ -27,6 +27,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,13 @@ def _append_table(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def _read_table(spark: SparkSession, out: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(out)
+    """A job's table, which is empty until the first file has arrived."""
+    try:
+        return spark.read.schema(schema).parquet(out)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def incremental_clean_order_lines(

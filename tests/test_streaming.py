@@ -74,3 +74,9 @@ def test_live_counts_equal_batch_reports(spark, kitchen, shop):
     assert rows(points) == rows(loyalty_points(shop["purchases"], shop["menu"]))
     assert sum(r.units for r in windows.collect()) == 14
     assert rows(windows.where("window_start = '2020-01-04 13:00:00'"), "units", "orders") == [(3, 1)]
+
+
+def test_streams_are_empty_before_the_first_file(spark):
+    source, state = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="state-")
+    for job in (live.streaming_units_by_hour, live.streaming_hourly_order_windows, live.incremental_clean_order_lines):
+        assert job(spark, source, root=state).collect() == []
