@@ -17,6 +17,8 @@ aggregates; none of them collects or sorts the fact tables.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,3 +169,35 @@ def validate_deliveries(runner_orders: DataFrame, runners: DataFrame, lines: Dat
         ((cancelled & pickup.isNotNull()) | (~cancelled & pickup.isNull()), "status_conflict"),
     )
     return joined.select(*DELIVERY_COLUMNS, F.explode(reasons).alias("reason"))
+
+
+def _member_code(customer_id: Column) -> Column:
+    """A customer code without outer spaces and with A to Z in lower case."""
+    return F.translate(F.trim(customer_id), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def validate_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Purchases that loyalty reports cannot fully use, one row per purchase and failed check.
+
+    Reasons: null_order_date, null_product_id, unknown_product, unpriced_product,
+    misspelt_member (no member has the code as written, but one has it with other
+    capitals or outer spaces). Codes are compared once per distinct code.
+    Columns: customer_id string, order_date date, product_id bigint, reason string.
+    """
+    products = menu.groupBy("product_id").agg(F.bool_or(F.col("price").isNull()).alias("unpriced"))
+    codes = purchases.select("customer_id").distinct()
+    misspelt = (
+        codes.join(members, "customer_id", "left_anti")
+        .withColumn("code", _member_code(F.col("customer_id")))
+        .join(members.select(_member_code(F.col("customer_id")).alias("code")), "code", "left_semi")
+        .select("customer_id", F.lit(True).alias("misspelt"))
+    )
+    joined = purchases.join(products, "product_id", "left").join(misspelt, "customer_id", "left")
+    reasons = _reasons(
+        (F.col("order_date").isNull(), "null_order_date"),
+        (F.col("product_id").isNull(), "null_product_id"),
+        (F.col("product_id").isNotNull() & F.col("unpriced").isNull(), "unknown_product"),
+        (F.col("unpriced"), "unpriced_product"),
+        (F.col("misspelt"), "misspelt_member"),
+    )
+    return joined.select("customer_id", "order_date", "product_id", F.explode(reasons).alias("reason"))

@@ -475,3 +475,38 @@ def customer_delivery_times(lines: DataFrame, runner_orders: DataFrame) -> DataF
         rounded_ratio(F.col("total"), F.col("deliveries") * F.lit(60), 2).alias("avg_minutes_to_door"),
         F.call_function("div", F.col("longest"), F.lit(60)).try_cast("int").alias("max_minutes_to_door"),
     )
+
+
+def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
+    """Per day, the most deliveries under way at one moment, and the first moment that reaches it.
+
+    A delivery is under way from its pickup until its duration has passed, the
+    end excluded. Pickups and ends are counted by moment and summed up within
+    each day; deliveries still running at midnight come from a running total of
+    the days' net changes.
+    Columns: day date, peak bigint, peak_time timestamp_ntz.
+    """
+    under_way = parsed_deliveries(runner_orders).where(
+        F.col("delivered") & F.col("pickup_time").isNotNull() & (F.col("duration") > 0)
+    )
+    end = F.col("pickup_time") + F.make_dt_interval(mins=F.col("duration"))
+    changes = under_way.select(
+        F.inline(F.array(
+            F.struct(F.col("pickup_time").alias("moment"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+            F.struct(end.alias("moment"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
+        ))
+    )
+    moments = changes.groupBy(F.to_date("moment").alias("day"), "moment").agg(
+        F.sum("started").alias("started"), (F.sum("started") - F.sum("ended")).alias("change")
+    )
+    # One row per calendar day, so a single task can add them up.
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.groupBy("day").agg(F.sum("change").alias("change")).select(
+        "day", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried")
+    )
+    within_day = F.sum("change").over(Window.partitionBy("day").orderBy("moment"))
+    counted = moments.withColumn("running", within_day).where(F.col("started") > 0).join(carried, "day")
+    busiest = F.min(F.struct((-F.col("running") - F.col("carried")).alias("negated"), F.col("moment")))
+    return counted.groupBy("day").agg(busiest.alias("busiest")).select(
+        "day", (-F.col("busiest.negated")).alias("peak"), F.col("busiest.moment").alias("peak_time")
+    )

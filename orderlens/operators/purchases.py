@@ -192,3 +192,30 @@ def customer_visit_gaps(purchases: DataFrame) -> DataFrame:
         rounded_ratio(F.col("span"), F.col("visit_days") - F.lit(1), 2).alias("avg_gap_days"),
         F.col("max_gap_days").cast("int").alias("max_gap_days"),
     )
+
+
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Share of each month's new customers who buy again in later months.
+
+    A customer's cohort is the month of the first dated purchase. Purchases are
+    reduced to one row per customer and month before the cohorts are found, so a
+    customer with many purchases is a handful of rows. One row per cohort and
+    month in which any of its customers bought.
+    Columns: cohort_month date, months_since int, cohort_size bigint,
+    active_customers bigint, retention_pct decimal(5,2).
+    """
+    dated = purchases.where(F.col("order_date").isNotNull())
+    months = dated.select("customer_id", F.trunc("order_date", "month").alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        months.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    # All customers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers",
+        rounded_ratio(F.col("active_customers") * 100, F.col("cohort_size"), 2, precision=5).alias("retention_pct"),
+    )

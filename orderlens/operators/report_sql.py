@@ -722,3 +722,48 @@ SELECT time_bucket(INTERVAL 1 HOUR, order_time) AS window_start,
        count(*) AS units, count(DISTINCT order_id) AS orders
 FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+CUSTOMER_RETENTION = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM purchases WHERE order_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
+       cohort_size, count(*) AS active_customers, {_hundredths(_round('10000 * count(*)', 'cohort_size'))} AS retention_pct
+FROM m JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""
+
+_MEMBER_CODE = "translate(trim(customer_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+VALIDATE_PURCHASES = f"""
+SELECT customer_id, order_date, product_id, 'null_order_date' AS reason FROM purchases WHERE order_date IS NULL
+UNION ALL SELECT *, 'null_product_id' FROM purchases WHERE product_id IS NULL
+UNION ALL SELECT *, 'unknown_product' FROM purchases
+    WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM menu)
+UNION ALL SELECT *, 'unpriced_product' FROM purchases
+    WHERE product_id IN (SELECT product_id FROM menu WHERE price IS NULL)
+UNION ALL SELECT *, 'misspelt_member' FROM purchases
+    WHERE customer_id NOT IN (SELECT customer_id FROM members)
+      AND {_MEMBER_CODE} IN (SELECT {_MEMBER_CODE} FROM members)
+"""
+
+PEAK_DELIVERIES_UNDER_WAY = f"""
+WITH d AS (SELECT pickup, pickup + to_minutes(duration) AS until FROM ({_PARSED})
+           WHERE delivered AND pickup IS NOT NULL AND duration > 0),
+m AS (SELECT p.pickup, count(*) AS under_way FROM (SELECT DISTINCT pickup FROM d) p
+      JOIN d ON d.pickup <= p.pickup AND d.until > p.pickup GROUP BY p.pickup)
+SELECT CAST(pickup AS DATE) AS day, under_way AS peak, pickup AS peak_time
+FROM m QUALIFY row_number() OVER (PARTITION BY CAST(pickup AS DATE) ORDER BY under_way DESC, pickup) = 1
+"""
+
+PRODUCTS_ORDERED_TOGETHER = """
+WITH o AS (SELECT DISTINCT order_id, pizza_name FROM customer_orders JOIN pizza_names USING (pizza_id)),
+t AS (SELECT pizza_name, count(*) AS orders FROM o GROUP BY pizza_name)
+SELECT a.pizza_name AS product_a, b.pizza_name AS product_b, count(*) AS orders_together,
+       count(*) * (SELECT count(DISTINCT order_id) FROM o)::DOUBLE / (ta.orders::DOUBLE * tb.orders) AS lift
+FROM o a JOIN o b ON a.order_id = b.order_id AND a.pizza_name < b.pizza_name
+JOIN t ta ON ta.pizza_name = a.pizza_name JOIN t tb ON tb.pizza_name = b.pizza_name
+GROUP BY a.pizza_name, b.pizza_name, ta.orders, tb.orders
+"""

@@ -110,6 +110,13 @@ def write_delivery_problems(spark: SparkSession, base_dir: str, database: str =
     return spark.table(save_table(problems, database, "delivery_problems"))
 
 
+def write_purchase_problems(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
+    """Write ``validate_purchases`` as the ``purchase_problems`` quarantine table."""
+    t = read_raw_tables(spark, base_dir, LOYALTY_TABLES)
+    problems = cleaning.validate_purchases(t["purchases"], t["menu"], t["members"])
+    return spark.table(save_table(problems, database, "purchase_problems"))
+
+
 def loyalty_reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
     """The purchase and loyalty reports over raw ``purchases``, ``menu``, ``members``."""
     p, m, mem = t["purchases"], t["menu"], t["members"]

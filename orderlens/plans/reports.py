@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cleaning, delivery, loyalty, orders, purchases, recipes, upsert
+from orderlens.operators import approx, cleaning, delivery, demand, loyalty, orders, purchases, recipes, upsert
 from orderlens.sources import read_raw
 
 
@@ -338,3 +338,34 @@ def upsert_deliveries(spark: SparkSession, base_dir: str, current: DataFrame | N
     """
     raw = read_raw(spark, base_dir, "runner_orders", file_order=True)
     return upsert.upsert_deliveries(current, raw)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return purchases.customer_retention(read_raw(spark, base_dir, "purchases"))
+
+
+def validate_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases that loyalty reports cannot fully use, with reasons."""
+    return cleaning.validate_purchases(
+        read_raw(spark, base_dir, "purchases"), read_raw(spark, base_dir, "menu"), read_raw(spark, base_dir, "members")
+    )
+
+
+def peak_deliveries_under_way(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most deliveries under way at one moment of each day."""
+    return delivery.peak_deliveries_under_way(read_raw(spark, base_dir, "runner_orders"))
+
+
+def products_ordered_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, and their lift over chance."""
+    return demand.products_ordered_together(
+        read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "pizza_names")
+    )
+
+
+def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected and actual units of each product and day over four weeks."""
+    return demand.daily_demand_forecast(
+        read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "pizza_names")
+    )

@@ -72,6 +72,10 @@ CASES = {
     "delivered_component_usage": sql.DELIVERED_COMPONENT_USAGE,
     "validate_order_lines": sql.VALIDATE_ORDER_LINES,
     "validate_deliveries": sql.VALIDATE_DELIVERIES,
+    "customer_retention": sql.CUSTOMER_RETENTION,
+    "validate_purchases": sql.VALIDATE_PURCHASES,
+    "peak_deliveries_under_way": sql.PEAK_DELIVERIES_UNDER_WAY,
+    "products_ordered_together": sql.PRODUCTS_ORDERED_TOGETHER,
 }
 
 
