@@ -20,15 +20,20 @@ ECHO = r"(?<!\S)(\S++)(?=(?:\s\1){2}(?!\S))"
 """A word that comes twice more at once."""
 
 
+def _matching(text: Column, runs: str) -> Column:
+    """Characters in all matches of `runs`, without a copy of each match."""
+    return F.length(text) - F.length(F.regexp_replace(text, runs, ""))
+
+
 def measures(text: Column) -> dict[str, Column]:
     """Counts that the heuristics look at."""
     lines = F.split(text, "\n")
     return {
         "chars": F.length(text),
         "words": F.regexp_count(text, F.lit(r"\S+")),
-        "letters": F.regexp_count(text, F.lit(r"\p{L}")),
+        "letters": _matching(text, r"\p{L}++"),
         "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "symbols": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")),
+        "symbols": _matching(text, r"[^\p{L}\p{N}\s.,]++"),
         "marked": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,'\"()-](?=\s|$)")),
         "stops": F.regexp_count(text, F.lit(r"[.!?](?=\s|$)")),
         "echoes": F.regexp_count(text, F.lit(ECHO)),
