@@ -48,6 +48,17 @@ def test_near_copies_share_a_class(corpus, prose):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got.values())
 
 
+def test_similar_texts_meet_in_a_crowd_of_less_similar_ones(corpus, prose, monkeypatch):
+    passage = prose(1, 400)
+    crowd = [f"{passage} {prose(10 + n, 56)}" for n in range(120)]
+    pairs = {20 * n: f"{crowd[20 * n]} {prose(500 + n, 8)}" for n in range(6)}
+    docs = corpus([*crowd, *pairs.values()])
+    wanted = {**{n: n for n in range(120)}, **{120 + k: n for k, n in enumerate(pairs)}}
+    for block in (near_dup.TEXTS_PER_BLOCK, 25):
+        monkeypatch.setattr(near_dup, "TEXTS_PER_BLOCK", block)
+        assert {r.doc_id: r.class_id for r in near_dup.near_duplicates(docs).collect()} == wanted
+
+
 def test_signatures_estimate_weighted_jaccard():
     codes = np.arange(1, 301, dtype=np.uint64)
     weights = np.array([np.tile([1, 2, 7], 100), np.tile([2, 2, 4], 100)])
