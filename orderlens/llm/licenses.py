@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlens.llm.storage import read_table
 
@@ -29,9 +30,14 @@ TEMPLATES = [
 ]
 
 
+def words_of(text: Column) -> Column:
+    """The words of a text, case and punctuation aside."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
 def word_bigrams(text: Column) -> Column:
-    """Codes of the different pairs of neighbouring words, case and punctuation aside."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Codes of the different pairs of neighbouring words."""
+    words = words_of(text)
     befores, afters = F.slice(words, F.lit(1), F.size(words) - 1), F.slice(words, 2, F.size(words))
     return F.array_distinct(F.zip_with(befores, afters, lambda before, after: F.xxhash64(before, after)))
 
@@ -39,43 +45,94 @@ def word_bigrams(text: Column) -> Column:
 def scan_licenses(
     docs: DataFrame, likeness: float = LIKENESS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Find the licence wordings that each document holds.
+    """Find the licence wordings that each document holds, wherever they stand in its text.
 
-    Every line and every paragraph (text between blank lines) is compared with each
-    wording by the Dice coefficient of their word pairs. Only wordings of a size that
-    could reach `likeness` are compared.
+    Runs of words are compared with each wording by the Dice coefficient of their word
+    pairs. A run may begin and end anywhere and go over line breaks. One shorter than the
+    wording counts as long as the wording, or as the whole lines that it stands on if they
+    are shorter, so the beginning of another licence's name isn't taken for a notice.
+    Of runs that overlap, the one most like its wording counts.
 
     Returns the id, `license`, `likeness` (the best one) and `mentions` for each
     licence found in a document. Documents without any, null and empty texts give no
-    rows. Other columns are ignored.
+    rows. Documents must have different ids. Other columns are ignored.
     """
-    known = docs.sparkSession.createDataFrame(TEMPLATES, "license string, wording string")
-    wordings = known.select("license", word_bigrams(F.col("wording")).alias("pairs")).collect()
-    lines, paragraphs = F.split("text", "\n"), F.split("text", r"\n\s*\n")
-    blocks = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .select("id", F.explode(F.concat(lines, F.filter(paragraphs, lambda p: F.contains(p, F.lit("\n"))))).alias("block"))
-        .select("id", word_bigrams(F.col("block")).alias("pairs"))
-        .withColumn("size", F.size("pairs"))
-    )
+    known = docs.sparkSession.createDataFrame([(k, *t) for k, t in enumerate(TEMPLATES)], "wording int, license string, notice string")
+    wordings = known.select(
+        "wording", "license", word_bigrams(F.col("notice")).alias("pairs"), F.size(words_of(F.col("notice"))).alias("words")
+    ).collect()
     reach = likeness / (2 - likeness)
-    sizes = [len(w["pairs"]) for w in wordings]
-    blocks = blocks.filter(F.col("size").between(min(sizes) * reach, max(sizes) / reach))
-    scores = []
-    for wording, size in zip(wordings, sizes, strict=True):
-        pairs = F.array(*[F.lit(p) for p in wording["pairs"]])
-        dice = 2 * F.size(F.array_intersect("pairs", pairs)) / (F.col("size") + size)
-        fits = F.col("size").between(size * reach, size / reach)
-        scores.append(F.struct(F.when(fits, dice).otherwise(0.0).alias("likeness"), F.lit(wording["license"]).alias("license")))
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    hits = _hits(_candidates(docs, [w["pairs"] for w in wordings], reach), wordings)
+    runs = (
+        hits.groupBy("id", "wording", "license", "size", "words")
+        .agg(F.array_sort(F.collect_list(F.struct("at", "before", "first", "last"))).alias("hits"))
+        .filter(F.size("hits") >= F.col("size") * reach)
+        .select("id", "license", F.explode(_best_runs(F.ceil(F.col("words") / reach).cast("int"))).alias("run"))
+        .filter(F.col("run.likeness") >= likeness)
+    )
+    ranked = F.sort_array(F.collect_list(F.struct("run.likeness", (F.col("run.end") - F.col("run.start")).alias("length"), "license", "run.start", "run.end")), asc=False)
+    apart = lambda kept, run: ~F.exists(kept, lambda other: (run["start"] <= other["end"]) & (other["start"] <= run["end"]))
+    notices = F.aggregate("ranked", F.slice("ranked", 1, 1), lambda kept, run: F.when(apart(kept, run), F.concat(kept, F.array(run))).otherwise(kept))
     return (
-        blocks.select("id", F.greatest(*scores).alias("best"))
-        .filter(F.col("best.likeness") >= likeness)
-        .groupBy("id", F.col("best.license").alias("license"))
-        .agg(F.max("best.likeness").alias("likeness"), F.count("*").alias("mentions"))
+        runs.groupBy("id")
+        .agg(ranked.alias("ranked"))
+        .select("id", F.explode(notices).alias("notice"))
+        .groupBy("id", F.col("notice.license").alias("license"))
+        .agg(F.max("notice.likeness").alias("likeness"), F.count("*").alias("mentions"))
         .withColumnRenamed("id", id_col)
     )
 
 
+def _candidates(docs: DataFrame, wordings: list[list[int]], reach: float) -> DataFrame:
+    """Documents that hold enough word pairs of some wording, in whatever order."""
+    codes = lambda pairs: F.array(*[F.lit(p) for p in pairs])
+    known = F.array_intersect(word_bigrams(F.col("text")), codes(sorted({p for pairs in wordings for p in pairs})))
+    enough = F.lit(False)
+    for pairs in wordings:
+        enough |= F.size(F.array_intersect("known", codes(pairs))) >= len(pairs) * reach
+    few = min(map(len, wordings)) * reach
+    return docs.withColumn("known", known).filter(F.size("known") >= few).filter(enough).select("id", "text")
+
+
+def _hits(docs: DataFrame, wordings: list) -> DataFrame:
+    """Where word pairs of the wordings stand: `at`, the same pair's place `before`, and the ends of their lines."""
+    pairs = docs.sparkSession.createDataFrame(
+        [(w["wording"], w["license"], len(w["pairs"]), w["words"], p) for w in wordings for p in w["pairs"]],
+        "wording int, license string, size int, words int, code bigint",
+    )
+    text, line = Window.partitionBy("id").orderBy("line", "place"), Window.partitionBy("id", "line")
+    words = (
+        docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .select("id", "line", F.posexplode(words_of(F.col("content"))).alias("place", "word"))
+        .filter("word <> ''")
+        .withColumn("at", F.row_number().over(text))
+        .withColumns({"first": F.min("at").over(line), "end": F.max("at").over(line)})
+        .withColumns({"code": F.xxhash64("word", F.lead("word").over(text)), "last": F.lead("end").over(text)})
+        .filter("last is not null")
+    )
+    same = Window.partitionBy("id", "wording", "code").orderBy("at")
+    return words.join(F.broadcast(pairs), "code").withColumn("before", F.coalesce(F.lag("at").over(same), F.lit(0)))
+
+
+def _best_runs(longest: Column) -> Column:
+    """For each of the `hits` the run from there that is most like the wording; repeated pairs count once."""
+
+    def from_here(start: Column, index: Column) -> Column:
+        def longer(done: Column, hit: Column) -> Column:
+            new = (hit["before"] < start["at"]).cast("int")
+            shared, repeats = done["shared"] + new, done["repeats"] + 1 - new
+            length = F.least(F.greatest(hit["at"] - start["at"] + 1 - repeats, F.col("size")), hit["last"] - start["first"] - repeats)
+            run = F.struct((2 * shared / (length + F.col("size"))).alias("likeness"), start["at"].alias("start"), hit["at"].alias("end"))
+            return F.struct(shared.alias("shared"), repeats.alias("repeats"), F.when(run["likeness"] > done["best"]["likeness"], run).otherwise(done["best"]).alias("best"))
+
+        none = F.struct(F.lit(0.0).alias("likeness"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+        nothing = F.struct(F.lit(0).alias("shared"), F.lit(0).alias("repeats"), none.alias("best"))
+        return F.aggregate(F.slice("hits", index + 1, longest), nothing, longer, lambda done: done["best"])
+
+    return F.transform("hits", from_here)
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licences named in `documents`."""
     return scan_licenses(read_table(spark, folder, "documents"))

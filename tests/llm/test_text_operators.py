@@ -33,6 +33,14 @@ def test_licences_are_found_despite_punctuation(corpus, prose):
     assert got == {(0, "MIT"), (4, "BSD")}
 
 
+def test_licences_are_found_within_paragraphs(corpus, prose):
+    texts = [f"{prose(1, 60)}. Released under the MIT License. {prose(2, 30)}", f"{prose(3, 60)} licensed under\nCC BY 4.0, {prose(4, 9)}",
+             " ".join(notice for _, notice in licenses.TEMPLATES[4:7]), f"{prose(5, 9)} licensed under the Apache License, Version 1.1 {prose(6, 9)}",
+             f"Released under the MIT License.\nReleased under the MIT License. {prose(7, 9)} released under the MIT license"]
+    got = {(r.doc_id, r.license, r.mentions) for r in licenses.scan_licenses(corpus(texts)).collect()}
+    assert got == {(0, "MIT", 1), (1, "CC-BY-4.0", 1), (2, "MIT", 1), (2, "ISC", 1), (2, "BSD", 1), (4, "MIT", 3)}
+
+
 def test_votes_of_good_labellers_outweigh_a_bad_one():
     patterns = [((1, 1, 0), 450), ((1, 1, 1), 450), ((0, 0, 1), 50), ((0, 0, 0), 50)]
     good = quality.fit_label_model(patterns)
