@@ -14,19 +14,34 @@ MEN_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"]
 WOMEN_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"]
 NAME = r"\.? \p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+)?"
 
+# How access keys and tokens of common services begin, and JSON web tokens.
+TOKEN_START = r"(?:A[KS]IA|gh[pousr]_|github_pat_|glpat-|xox[a-z]-|[spr]k_(?:live|test)_|sk-|AIza|npm_|hf_|eyJ)"
+
+PHONES = [
+    r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}\b",
+    r"\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\d[ .-]?)?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){1,5}\b",
+    r"\(\d{3}\) ?\d{3}-\d{4}\b",
+    r"\b\d{3}-\d{3}-\d{4}\b",
+    r"\b(?<![\d.])\d{3}(?:\.\d{3}\.| \d{3} )\d{4}\b",
+    r"\b0[1-9](?:[ .-]?\d{2}){4}\b",  # French
+    r"(?:\(0\d{2,4}\)|\b0\d{2,4})(?: ?[/-] ?| )(?=(?:[ -]?\d){5,9}\b)\d{2,9}(?:[ -]\d{1,4}){0,3}\b",  # German, British
+    r"\b[6-9]\d{2} (?:\d{3} \d{3}|\d{2} \d{2} \d{2})\b|\b9\d \d{3} \d{2} \d{2}\b",  # Spanish
+    r"\b8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{2}[ -]?\d{2}\b",  # Russian
+]
+
 # What is looked for, in order of precedence.
 PATTERNS = {
     EMAIL: r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+",
-    SECRET: r"\b(?:[0-9a-f]{32,}|[0-9A-F]{32,})\b",
+    SECRET: rf"\b(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})\b|\b{TOKEN_START}[\w-]{{16,}}(?:\.[\w-]{{16,}})*",
     ADDRESS: r"\b(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)",
-    NUMBER: r"\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}\b|\(\d{3}\) ?\d{3}-\d{4}\b|\b\d{3}-\d{3}-\d{4}\b|\b\d{3}-\d{2}-\d{4}\b|\b(?:\d{4}[ -]?){3}\d{1,4}\b",
+    NUMBER: "|".join([*PHONES, r"\b\d{3}-\d{2}-\d{4}\b", r"\b(?:\d{4}[ -]?){3}\d{1,4}\b"]),
     MAN: rf"\b(?:{'|'.join(MEN_TITLES)}){NAME}",
     WOMAN: rf"\b(?:{'|'.join(WOMEN_TITLES)}){NAME}",
 }
 ANY = "(?U)" + "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # Something that every match holds; most texts have none of it and are scanned quickly.
-HINT = rf"[@\d]|[a-fA-F]{{32}}|(?:{'|'.join(MEN_TITLES + WOMEN_TITLES)})\.? "
+HINT = rf"[@\d]|[a-fA-F]{{32}}|{TOKEN_START}|(?:{'|'.join(MEN_TITLES + WOMEN_TITLES)})\.? "
 
 # Names are put together from these by the digits of a key, one of 16 for each digit.
 LATIN = "ba be da do fa go ka la li ma mo na no ra ro ta".split()
@@ -43,10 +58,11 @@ def kind_of(value: Column) -> Column:
 
 
 def identity_of(value: Column, kind: Column) -> Column:
-    """What all spellings of one entity share: digits of a number, letters of a name."""
+    """What all spellings of one entity share: digits of a number, letters of a name. Case matters in tokens."""
     return (
         F.when(kind == NUMBER, F.regexp_replace(value, r"\D", ""))
         .when(kind.isin(MAN, WOMAN), F.lower(F.regexp_replace(value, r"^\S+ ", "")))
+        .when((kind == SECRET) & value.rlike(f"^{TOKEN_START}"), value)
         .otherwise(F.lower(value))
     )
 
@@ -59,7 +75,7 @@ def _core(key: str, attempt: int) -> Column:
     octets = [F.conv(F.substring(digest, 1 + 2 * i, 2), 16, 10) for i in range(4)]
     core = (
         F.when(kind == EMAIL, F.translate(F.substring(digest, 1, 16), "0123456789", "ghijkmnpqr"))
-        .when(kind == SECRET, F.substring(F.repeat(digest, 4), F.lit(1), F.length(identity)))
+        .when(kind == SECRET, F.substring(F.repeat(digest, F.ceil(F.length(identity) / 64).cast("int")), F.lit(1), F.length(identity)))
         .when(kind == ADDRESS, F.concat_ws(".", *octets))
         .when(kind == NUMBER, F.substring(digits, F.lit(1), F.length(identity)))
     )
@@ -108,11 +124,14 @@ def dress(value: Column, kind: Column, core: Column) -> Column:
         lambda done: done["text"],
     )
     title = F.regexp_extract(value, r"^\S+ ", 0)
+    start_of_token = F.regexp_extract(value, f"^{TOKEN_START}", 0)
+    rest = F.substring(core, F.length(start_of_token) + 1, F.length(core))
     return (
         F.when(kind == NUMBER, spelled)
         .when(kind == EMAIL, F.concat(core, F.lit("@mail.example")))
         .when(kind.isin(MAN, WOMAN), F.concat(title, core))
-        .when(value == F.upper(value), F.upper(core))
+        .when(value == F.upper(value), F.concat(start_of_token, F.upper(rest)))
+        .when(kind == SECRET, F.concat(start_of_token, rest))
         .otherwise(core)
     )
 
@@ -122,8 +141,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
 
     Surrogates depend on `key` and the entity alone, so an entity keeps one surrogate
     in all documents, however it is spelled, and two entities never share one. Numbers
-    keep their punctuation; names keep title, gender, script and number of parts (one
-    or two). Without the key nobody can repeat the mapping.
+    keep their punctuation, access keys and tokens their start and length; names keep
+    title, gender, script and number of parts (one or two). Without the key nobody can
+    repeat the mapping.
 
     Returns one row per document: the id, `text`, and `replaced`, the number of values
     replaced. Documents without any keep their text, a null text stays null. Documents

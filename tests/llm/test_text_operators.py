@@ -65,6 +65,20 @@ def test_surrogates_keep_identity_and_look(corpus):
     assert got[0].text.split(", ")[2] == got[4].text.split(" ")[1] and got[5].text == "plain 12"
 
 
+def test_common_phone_and_token_formats_are_replaced(corpus):
+    # Numbers, keys and tokens are made up for the test.
+    values = ["+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "06 12 34 56 78", "0612345678", "030 1234567", "(030) 123 45 67", "0171/2345678", "555.123.4567",
+              "555 123 4567", "612 345 678", "91 123 45 67", "8 (495) 123-45-67", "020 7946 0958", "AKIA" + "ABCDEFGH" * 2, "ghp_" + "aB3d" * 9,
+              "glpat-" + "x-Y_" * 5, "sk_live_" + "aB3d" * 6, "eyJhbGciOiJIUzI1NiJ9." + "eyJzdWIiOiIxMjM0In0." + "aB-d_" * 9]
+    got = {r.doc_id: r for r in pii.replace_personal_data(corpus([f"see {v}, ok" for v in values]), "key").collect()}
+    for i, value in enumerate(values):
+        new = got[i].text.removeprefix("see ").removesuffix(", ok")
+        assert (got[i].replaced, len(new)) == (1, len(value)) and new != value, value
+    assert got[13].text.startswith("see AKIA") and got[14].text.startswith("see ghp_")
+    plain = ["in 2024 and 2025", "01.02.2024", "1.234.567 of 12 345", "version 3.11.2", "risk-free task-oriented-programming"]
+    assert {r.replaced for r in pii.replace_personal_data(corpus(plain), "key").collect()} == {0}
+
+
 def test_surrogates_are_distinct(spark):
     names = spark.range(20_000).select(F.lit(pii.MAN).alias("kind"), F.concat(F.lit("name"), "id").alias("identity"))
     got = pii.surrogates(names, "key")
