@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from helpers import d, ts
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,14 +38,6 @@ def data_dir():
     return root
 
 
-def d(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
-
-
-def ts(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text)
-
-
 @pytest.fixture(scope="session")
 def shop(spark):
     """Published sample rows of a three-customer restaurant; the answers to its questions are published too."""

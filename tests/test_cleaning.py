@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import ts
-from helpers import rows
+from helpers import rows, ts
 
 from orderlens.operators import cleaning as C
 

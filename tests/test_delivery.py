@@ -5,8 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import numpy as np
-from conftest import ts
-from helpers import as_dict, rows
+from helpers import as_dict, rows, ts
 
 from orderlens.operators import delivery as D
 

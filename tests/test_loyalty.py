@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import d
-from helpers import as_dict, rows
+from helpers import as_dict, d, rows
 
 from orderlens.operators import loyalty as L
 
