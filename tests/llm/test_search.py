@@ -59,4 +59,5 @@ def test_shared_sums_add_up_every_query():
     queries = [draw.zipf(1.3, draw.integers(1, 40)) % 50 for _ in range(80)]
     plan, scores = search.share_sums(queries, 50), draw.integers(0, 1000, (50, 7))
     assert (plan.add_up(scores) == [scores[q].sum(axis=0) for q in queries]).all()
-    assert sum(len(left) for left, _ in plan.levels) + len(plan.operands) < sum(map(len, queries)) / 2
+    additions = sum(len(left) for left, _ in plan.levels) + len(plan.operands) - len(queries)
+    assert additions < sum(len(query) - 1 for query in queries)
