@@ -510,3 +510,50 @@ def peak_deliveries_under_way(runner_orders: DataFrame) -> DataFrame:
     return counted.groupBy("day").agg(busiest.alias("busiest")).select(
         "day", (-F.col("busiest.negated")).alias("peak"), F.col("busiest.moment").alias("peak_time")
     )
+
+
+PERIODS = ("hour", "day", "week")
+SKETCH_SIZE = 1000
+"""Keeps the share of deliveries at or below a stated time within 0.01 of the asked one.
+
+Up to about so many deliveries a sketch is exact; beyond, its error is about 0.003.
+"""
+
+
+def hourly_delivery_times(runner_orders: DataFrame) -> DataFrame:
+    """A quantile sketch of the delivery minutes of each courier and hour of pickup.
+
+    Sketches merge, so any longer period can be answered from these rows alone.
+    Columns: runner_id bigint, hour timestamp_ntz, deliveries bigint, minutes binary.
+    """
+    delivered = parsed_deliveries(runner_orders).where(
+        F.col("delivered") & F.col("pickup_time").isNotNull() & F.col("duration").isNotNull()
+    )
+    minutes = F.kll_sketch_agg_bigint(F.col("duration").cast("bigint"), SKETCH_SIZE)
+    return (
+        delivered.groupBy("runner_id", F.window("pickup_time", "1 hour")["start"].alias("hour"))
+        .agg(F.count(F.lit(1)).alias("deliveries"), minutes.alias("minutes"))
+    )
+
+
+def delivery_time_percentiles(hourly: DataFrame) -> DataFrame:
+    """Median and slow-end delivery minutes per courier for each hour, day and week.
+
+    ``hourly`` holds the rows of ``hourly_delivery_times``. Weeks are seven-day blocks
+    counted from 1 January, as in ``weekly_signups``.
+    Columns: runner_id bigint, period string, period_start timestamp_ntz, deliveries
+    bigint, median_minutes double, p90_minutes double.
+    """
+    day = F.to_date("hour")
+    week = F.date_add(F.trunc(day, "year"), (week_block(day) - 1) * 7)
+    starts = {"hour": F.col("hour"), "day": day.cast("timestamp_ntz"), "week": week.cast("timestamp_ntz")}
+    periods = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), starts[p].alias("period_start")) for p in PERIODS]))
+    merged = (
+        hourly.select("runner_id", "deliveries", "minutes", periods.alias("p"))
+        .groupBy("runner_id", "p.period", "p.period_start")
+        .agg(F.sum("deliveries").alias("deliveries"), F.kll_merge_agg_bigint("minutes", SKETCH_SIZE).alias("minutes"))
+    )
+    share = lambda p: F.kll_sketch_get_quantile_bigint("minutes", F.lit(p)).cast("double")
+    return merged.select(
+        "runner_id", "period", "period_start", "deliveries", share(0.5).alias("median_minutes"), share(0.9).alias("p90_minutes")
+    )

@@ -1,4 +1,4 @@
-"""Demand for products: what is ordered together, and what to expect next.
+"""Demand for products: what is ordered together, what to expect next, and when it changed.
 
 Products are told apart by their exact name, so ids that share a name count as
 one product. Order lines meet the product catalog first and are counted right
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ LEVEL_DAYS = 56
 PROFILE_DAYS = 364
 """Days before the forecast that set the weekdays' shares: 52 whole weeks."""
 
+SHORTEST_LEVEL = 7
+"""A level of demand lasts a whole week at least, so weekends alone are no change."""
+BREAK_PENALTY = 3.0
+"""How much better a break must fit, times the logarithm of the series' length.
+
+Of steady series, fewer than one in fifty then show a break.
+"""
+
 
 def products_ordered_together(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Pairs of products that share orders, and how much more often than by chance.
@@ -90,3 +100,65 @@ def daily_demand_forecast(lines: DataFrame, names: DataFrame, first_day: dt.date
             F.coalesce(expected, F.lit(0.0)).cast("double").alias("forecast_units"),
         )
     )
+
+
+def product_demand_breaks(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Days on which a product's demand moved to a new level, and its daily units around them.
+
+    Spark counts the units of each product and day. Every product's series, which has one
+    number per calendar day, is then divided into levels at once: of all divisions the one
+    under which the counts are most likely, less a penalty for each break.
+    Columns: pizza_name string, break_day date, units_before double, units_after double.
+    """
+    days = lines.agg(F.to_date(F.min("order_time")).alias("first"), F.to_date(F.max("order_time")).alias("last")).first()
+    shape = "pizza_name string, break_day date, units_before double, units_after double"
+    if days["first"] is None:
+        return lines.sparkSession.createDataFrame([], shape)
+    first, length = days["first"], (days["last"] - days["first"]).days + 1
+
+    def breaks(counted: pa.Table) -> pa.Table:
+        units = np.zeros(length)
+        units[counted["day"].to_numpy()] = counted["units"].to_numpy()
+        edges = [0, *level_breaks(units), length]
+        means = [units[a:b].mean() for a, b in zip(edges, edges[1:])]
+        return pa.table(
+            {
+                "pizza_name": pa.array([counted["pizza_name"][0].as_py()] * (len(edges) - 2), pa.string()),
+                "break_day": pa.array([first + dt.timedelta(days=int(at)) for at in edges[1:-1]], pa.date32()),
+                "units_before": pa.array(means[:-1], pa.float64()),
+                "units_after": pa.array(means[1:], pa.float64()),
+            }
+        )
+
+    day = F.datediff(F.to_date("order_time"), F.lit(first)).alias("day")
+    daily = (
+        lines.where(F.col("order_time").isNotNull())
+        .join(names, "pizza_id")
+        .groupBy("pizza_name", day)
+        .agg(F.count(F.lit(1)).alias("units"))
+    )
+    return daily.groupBy("pizza_name").applyInArrow(breaks, shape)
+
+
+def level_breaks(units: np.ndarray) -> list[int]:
+    """Where the levels of a series of daily counts begin, the first one aside.
+
+    For every day the best division of the series up to it is found from those of
+    earlier days, so the result is the best of all divisions.
+    """
+    days, total = len(units), np.concatenate([[0.0], np.cumsum(units)])
+    penalty = BREAK_PENALTY * np.log(max(days, 2))
+    cost, begins = np.full(days + 1, np.inf), np.zeros(days + 1, int)
+    cost[0] = 0.0
+    for end in range(SHORTEST_LEVEL, days + 1):
+        start = np.arange(end - SHORTEST_LEVEL + 1)
+        sold = total[end] - total[start]
+        unlikely = -2 * sold * np.log(np.maximum(sold, 1e-9) / (end - start))
+        options = cost[start] + unlikely + penalty * (start > 0)
+        begins[end] = options.argmin()
+        cost[end] = options[begins[end]]
+    breaks, end = [], begins[days]
+    while end:
+        breaks.append(int(end))
+        end = begins[end]
+    return breaks[::-1]

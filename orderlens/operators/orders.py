@@ -16,13 +16,16 @@ even where one customer places a large share of all orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import (
     is_delivered,
     iso_weekday,
     missing_as_empty,
+    seconds_between,
     weekday_label,
 )
 
@@ -213,3 +216,39 @@ def customer_delivery_summary(lines: DataFrame, runner_orders: DataFrame) -> Dat
         "customer_id", "orders", "units", "delivered_units", "changed_units",
         average_km(F.col("total_m"), F.col("dist_rows")).alias("avg_distance_km"),
     )
+
+
+def customer_order_sprees(lines: DataFrame, gap: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Group each customer's orders into sprees that a pause of `gap` or more ends.
+
+    Time is cut into blocks as long as the gap. Lines of one customer and block always
+    belong together, so only one row per customer and block is put in order, however
+    many lines a customer has. Cancelled orders count; lines without a time don't.
+    Columns: customer_id bigint, spree_start timestamp_ntz, spree_end timestamp_ntz,
+    orders bigint, units bigint.
+    """
+    since = seconds_between(F.lit("0001-01-01 00:00:00").cast("timestamp_ntz"), F.col("order_time"))
+    block = F.call_function("div", since, F.lit(int(gap.total_seconds()))).alias("block")
+    per_order = (
+        lines.where(F.col("order_time").isNotNull())
+        .groupBy("customer_id", block, "order_id")
+        .agg(F.min("order_time").alias("first"), F.max("order_time").alias("last"), F.count(F.lit(1)).alias("units"))
+    )
+    blocks = per_order.groupBy("customer_id", "block").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("units").alias("units")
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("block")
+    before = F.lag("last").over(in_order)
+    starts = F.when(before.isNull() | (F.col("first") - before >= F.lit(gap)), F.col("first"))
+    placed = blocks.withColumn("starts", starts).withColumn("spree_start", F.last("starts", ignorenulls=True).over(in_order))
+    sprees = placed.groupBy("customer_id", "spree_start").agg(F.max("last").alias("spree_end"), F.sum("units").alias("units"))
+    # An order whose lines lie in several blocks of a spree counts once.
+    where = placed.select(F.col("customer_id").alias("customer"), F.col("block").alias("at"), "spree_start")
+    same_block = F.col("customer_id").eqNullSafe(F.col("customer")) & (F.col("block") == F.col("at"))
+    orders = (
+        per_order.join(where, same_block)
+        .groupBy("customer", "spree_start", "order_id").agg(F.lit(1).alias("one"))
+        .groupBy("customer", F.col("spree_start").alias("begun")).agg(F.count(F.lit(1)).alias("orders"))
+    )
+    same_spree = F.col("customer_id").eqNullSafe(F.col("customer")) & (F.col("spree_start") == F.col("begun"))
+    return sprees.join(orders, same_spree).select("customer_id", "spree_start", "spree_end", "orders", "units")

@@ -767,3 +767,106 @@ FROM o a JOIN o b ON a.order_id = b.order_id AND a.pizza_name < b.pizza_name
 JOIN t ta ON ta.pizza_name = a.pizza_name JOIN t tb ON tb.pizza_name = b.pizza_name
 GROUP BY a.pizza_name, b.pizza_name, ta.orders, tb.orders
 """
+
+ORDER_LINE_IDS = f"""
+SELECT row_number() OVER (ORDER BY order_id, customer_id NULLS LAST, pizza_id NULLS LAST, exclusions, extras,
+                          order_time NULLS LAST) AS line_id, *
+FROM ({CLEAN_ORDER_LINES})
+"""
+
+TIME_TO_SECOND_VISIT = """
+WITH visits AS (SELECT DISTINCT customer_id, order_date FROM purchases WHERE order_date IS NOT NULL),
+waits AS (
+    SELECT count(*) > 1 AS back,
+           CASE WHEN count(*) > 1 THEN (list(order_date ORDER BY order_date))[2]
+                ELSE (SELECT max(order_date) FROM purchases) END - min(order_date) AS days
+    FROM visits GROUP BY customer_id
+),
+counts AS (
+    SELECT w.days, (SELECT count(*) FROM waits o WHERE o.days >= w.days) AS at_risk, count(*) AS returned
+    FROM waits w WHERE back GROUP BY w.days
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       (SELECT product(1 - e.returned / e.at_risk) FROM counts e WHERE e.days <= c.days) AS not_returned_share
+FROM counts c
+"""
+
+NEXT_VISIT_PRODUCTS = """
+WITH bought AS (
+    SELECT DISTINCT customer_id, order_date, product_name FROM purchases JOIN menu USING (product_id)
+    WHERE order_date IS NOT NULL AND customer_id <> 'GUEST'
+),
+followed AS (
+    SELECT customer_id, order_date, lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS next_date
+    FROM (SELECT DISTINCT customer_id, order_date FROM bought)
+    QUALIFY next_date IS NOT NULL
+),
+before AS (SELECT * FROM followed JOIN bought USING (customer_id, order_date)),
+after AS (
+    SELECT f.customer_id, f.order_date, b.product_name AS next_product
+    FROM followed f JOIN bought b ON b.customer_id = f.customer_id AND b.order_date = f.next_date
+),
+visited AS (SELECT product_name, count(*) AS visits FROM before GROUP BY ALL),
+came AS (SELECT next_product, count(*) / (SELECT count(*) FROM followed) AS usual FROM after GROUP BY ALL)
+SELECT product_name, next_product, visits, count(*) AS followed, count(*) / visits AS share,
+       count(*) / visits / usual AS lift
+FROM before JOIN after USING (customer_id, order_date) JOIN visited USING (product_name) JOIN came USING (next_product)
+GROUP BY product_name, next_product, visits, usual
+"""
+
+CUSTOMER_ORDER_SPREES = """
+WITH timed AS (
+    SELECT *, coalesce(order_time - lag(order_time) OVER w >= INTERVAL 168 HOURS, true) AS starts
+    FROM customer_orders WHERE order_time IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY order_time)
+),
+sprees AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY customer_id ORDER BY order_time) AS spree FROM timed
+)
+SELECT customer_id, min(order_time) AS spree_start, max(order_time) AS spree_end,
+       count(DISTINCT order_id) AS orders, count(*) AS units
+FROM sprees GROUP BY customer_id, spree
+"""
+
+# The columns of a delivery record that a correction can change, in order.
+_DELIVERY_VALUES = ("runner_id", "pickup_time", "distance", "duration", "cancellation")
+
+DELIVERY_HISTORY = f"""
+WITH feed AS (SELECT NULL::BIGINT AS change_id, * FROM runner_orders UNION ALL SELECT * FROM delivery_changes),
+versions AS (
+    SELECT DISTINCT order_id, change_id, runner_id, {_PICKUP} AS pickup_time, {_DISTANCE} AS distance,
+           {_DURATION} AS duration, {_empty('cancellation')} AS cancellation
+    FROM feed
+),
+numbered AS (
+    SELECT *, row_number() OVER w AS version, lead(order_id) OVER w IS NULL AS is_current,
+           {', '.join(f'lag({c}) OVER w AS old_{c}' for c in _DELIVERY_VALUES)}
+    FROM versions WINDOW w AS (PARTITION BY order_id
+        ORDER BY change_id NULLS FIRST, {', '.join(f'{c} NULLS FIRST' for c in _DELIVERY_VALUES)})
+)
+SELECT order_id, version, change_id, runner_id, pickup_time, distance, duration, cancellation,
+       list_filter([{', '.join(f"CASE WHEN version > 1 AND {c} IS DISTINCT FROM old_{c} THEN '{c}' END" for c in _DELIVERY_VALUES)}],
+                   lambda x: x IS NOT NULL) AS changed,
+       is_current
+FROM numbered
+"""
+
+_ORDER_PROGRESS = f"""
+    SELECT * FROM (SELECT order_id, min(order_time) AS order_time FROM customer_orders GROUP BY order_id)
+    LEFT JOIN (SELECT order_id, min({_PICKUP}) AS pickup, bool_or(NOT {_DELIVERED}) AS cancelled
+               FROM runner_orders GROUP BY order_id) USING (order_id)
+    WHERE order_time IS NOT NULL
+"""
+
+STREAMING_PICKUP_WAITS = f"""
+SELECT date_trunc('hour', order_time) AS window_start, count(*) AS orders, count(pickup) AS picked_up,
+       avg({_secs('order_time', 'pickup')} / 60) AS avg_wait_minutes,
+       max({_secs('order_time', 'pickup')} / 60) AS longest_wait_minutes
+FROM ({_ORDER_PROGRESS}) GROUP BY 1
+"""
+
+STREAMING_OVERDUE_PICKUPS = f"""
+SELECT order_id, order_time, order_time + INTERVAL 60 MINUTES AS due_time, pickup AS pickup_time
+FROM ({_ORDER_PROGRESS})
+WHERE due_time < (SELECT max(order_time) FROM customer_orders)
+  AND (pickup IS NULL OR pickup > due_time) AND NOT coalesce(cancelled, false)
+"""

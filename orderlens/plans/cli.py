@@ -31,6 +31,8 @@ STREAMS = {
     "streaming_courier_success_rate": live.streaming_courier_success_rate,
     "streaming_customer_spend": live.streaming_customer_spend,
     "streaming_loyalty_points": live.streaming_loyalty_points,
+    "streaming_pickup_waits": live.streaming_pickup_waits,
+    "streaming_overdue_pickups": live.streaming_overdue_pickups,
 }
 
 

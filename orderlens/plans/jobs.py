@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, delivery, loyalty, orders, purchases, recipes
+from orderlens.operators import cleaning, delivery, loyalty, orders, purchases, recipes, upsert
 from orderlens.sources import (
     DELIVERY_TABLES,
     LOYALTY_TABLES,
@@ -88,11 +88,11 @@ def write_clean_order_lines(
 def write_clean_deliveries(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
     """Type ``runner_orders`` into ``clean_deliveries`` and quarantine bad measures.
 
-    Writes ``clean_deliveries`` (every input row) and ``delivery_quarantine``
+    Writes ``clean_deliveries`` (every input row) and ``clean_deliveries_quarantine``
     (one row per unparseable measure); returns the typed table.
     """
     raw = read_raw(spark, base_dir, "runner_orders")
-    save_table(cleaning.delivery_quarantine(raw), database, "delivery_quarantine")
+    save_table(cleaning.delivery_quarantine(raw), database, "clean_deliveries_quarantine")
     return spark.table(save_table(cleaning.clean_deliveries(raw), database, "clean_deliveries"))
 
 
@@ -198,7 +198,7 @@ def run_delivery_reports(
     lines = save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database,
                        "clean_order_lines", bucket_by="order_id", buckets=buckets)
     cleaned = {
-        "delivery_quarantine": lambda: cleaning.delivery_quarantine(t["runner_orders"]),
+        "clean_deliveries_quarantine": lambda: cleaning.delivery_quarantine(t["runner_orders"]),
         "clean_deliveries": lambda: cleaning.clean_deliveries(t["runner_orders"]),
     }
     written = [("clean_order_lines", lines)] + _save_all(cleaned, clean_database)
@@ -212,16 +212,78 @@ def merge_deliveries(
 ) -> DataFrame:
     """Merge the delivery records and the feed of later changes into ``table``.
 
-    The table keeps one current row per order with the number of its last change;
-    records of ``runner_orders`` come before all changes. The result is written
-    as a new version while the current one stays in place, so a stop at any
-    point leaves a whole table. Returns the table.
+    The table keeps one current row per order with the number of its last change,
+    which is NULL for records of ``runner_orders``, as these come before all changes.
+    The result is written as a new version while the current one stays in place, so a
+    stop at any point leaves a whole table. Returns the table.
     """
-    from orderlens.operators import upsert
-
     qualified = f"`{database}`.`{table}`"
     current = spark.table(qualified) if spark.catalog.tableExists(f"{database}.{table}") else None
-    first = read_raw(spark, base_dir, "runner_orders").withColumn("change_id", F.lit(0).cast("bigint"))
-    changes = first.unionByName(read_raw(spark, base_dir, "delivery_changes"))
-    merged = upsert.upsert_deliveries(current, changes)
+    merged = upsert.upsert_deliveries(current, _change_feed(spark, base_dir))
     return spark.table(save_table(merged, database, table))
+
+
+def write_delivery_history(spark: SparkSession, base_dir: str, database: str = CLEAN_DATABASE) -> DataFrame:
+    """Write every version of each delivery record as ``delivery_history``; returns the table."""
+    history = upsert.delivery_history(_change_feed(spark, base_dir))
+    return spark.table(save_table(history, database, "delivery_history"))
+
+
+def _change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return upsert.change_feed(read_raw(spark, base_dir, "runner_orders"), read_raw(spark, base_dir, "delivery_changes"))
+
+
+# Reports that corrected delivery records can change.
+REFRESHED_REPORTS = (
+    "deliveries_per_courier",
+    "delivered_units_by_product",
+    "largest_delivered_order",
+    "modified_units_by_customer",
+    "units_with_both_modifiers",
+    "avg_pickup_minutes",
+    "prep_time_by_order_size",
+    "avg_distance_by_customer",
+    "delivery_duration_range",
+    "delivery_speed",
+    "courier_success_rate",
+)
+
+
+def refresh_delivery_reports(
+    spark: SparkSession,
+    base_dir: str,
+    database: str = REPORTS_DATABASE,
+    clean_database: str = CLEAN_DATABASE,
+    table: str = "current_deliveries",
+) -> DataFrame:
+    """Merge corrected delivery records, write the reports anew, and count what changed in each.
+
+    A report's new rows are compared with those that the first records alone give, over
+    all columns, where repeated rows pair off one to one.
+    Columns: report string, rows bigint, rows_new bigint, rows_gone bigint.
+    """
+    current = upsert.as_raw_text(merge_deliveries(spark, base_dir, clean_database, table))
+    t = {name: read_raw(spark, base_dir, name) for name in ("customer_orders", "runner_orders", "pizza_names")}
+    rest = dict.fromkeys(DELIVERY_TABLES)
+    before, after = delivery_reports({**rest, **t}), delivery_reports({**rest, **t, "runner_orders": current})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+
+    def refresh(name: str) -> tuple[str, int, int, int]:
+        new = spark.table(save_table(after[name](), database, name))
+        sides = new.withColumn("side", F.lit(1)).unionByName(before[name]().withColumn("side", F.lit(-1)))
+        surplus = sides.groupBy(*new.columns).agg(F.sum("side").alias("more"), F.count(F.when(F.col("side") > 0, 1)).alias("rows"))
+        counts = surplus.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("rows", F.greatest("more", F.lit(0)), F.greatest(-F.col("more"), F.lit(0)))])
+        return name, *counts.first()
+
+    with ThreadPoolExecutor(max_workers=WRITE_PARALLELISM) as pool:
+        changes = list(pool.map(refresh, REFRESHED_REPORTS))
+    return spark.createDataFrame(changes, "report string, rows bigint, rows_new bigint, rows_gone bigint")
+
+
+def write_delivery_time_percentiles(spark: SparkSession, base_dir: str, database: str = REPORTS_DATABASE) -> DataFrame:
+    """Write the hourly delivery time sketches and the percentiles that they give; returns the latter.
+
+    ``hourly_delivery_times`` answers any longer period without the deliveries.
+    """
+    hourly = spark.table(save_table(delivery.hourly_delivery_times(read_raw(spark, base_dir, "runner_orders")), database, "hourly_delivery_times"))
+    return spark.table(save_table(delivery.delivery_time_percentiles(hourly), database, "delivery_time_percentiles"))

@@ -12,7 +12,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import approx, cleaning, delivery, demand, loyalty, orders, purchases, recipes, upsert
+from orderlens.operators import (
+    approx,
+    cleaning,
+    delivery,
+    demand,
+    loyalty,
+    numbering,
+    orders,
+    purchases,
+    recipes,
+    returning,
+    segments,
+)
 from orderlens.sources import read_raw
 
 
@@ -330,16 +342,6 @@ def promo_points_through_january(spark: SparkSession, base_dir: str) -> DataFram
     )
 
 
-def upsert_deliveries(spark: SparkSession, base_dir: str, current: DataFrame | None = None) -> DataFrame:
-    """Typed deliveries with one current row per order.
-
-    The raw delivery rows are treated as a change feed in file order (later
-    rows correct earlier ones) and merged into ``current`` when given.
-    """
-    raw = read_raw(spark, base_dir, "runner_orders", file_order=True)
-    return upsert.upsert_deliveries(current, raw)
-
-
 def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each month's new customers who buy again in later months."""
     return purchases.customer_retention(read_raw(spark, base_dir, "purchases"))
@@ -369,3 +371,35 @@ def daily_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.daily_demand_forecast(
         read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "pizza_names")
     )
+
+
+def order_line_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned order lines with an id each."""
+    return numbering.order_line_ids(read_raw(spark, base_dir, "customer_orders"))
+
+
+def time_to_second_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of new customers who still haven't returned after each number of days."""
+    return returning.time_to_second_visit(read_raw(spark, base_dir, "purchases"))
+
+
+def next_visit_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What customers buy on the visit after buying a product."""
+    return returning.next_visit_products(read_raw(spark, base_dir, "purchases"), read_raw(spark, base_dir, "menu"))
+
+
+def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five groups of customers by recency, frequency and spend."""
+    return segments.customer_segments(read_raw(spark, base_dir, "purchases"), read_raw(spark, base_dir, "menu"))
+
+
+def customer_order_sprees(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's spells of close-together ordering."""
+    return orders.customer_order_sprees(read_raw(spark, base_dir, "customer_orders"))
+
+
+def product_demand_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a product's demand moved to a new level."""
+    return demand.product_demand_breaks(
+        read_raw(spark, base_dir, "customer_orders"), read_raw(spark, base_dir, "pizza_names")
+    )

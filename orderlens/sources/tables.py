@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +82,42 @@ def schema_problems(found_schema: StructType, expected: StructType) -> list[str]
 def check_every_file(spark: SparkSession, base_dir: str, name: str) -> None:
     """Fail if any single file of a raw table differs from the declared schema.
 
-    Spark fills a column that one file lacks with NULLs, so a table of several
-    files has to be checked file by file. Only the footers are read.
+    Spark fills a column that one file lacks with NULLs, so the schema of the whole
+    table can't show it. One job merges the footers of all files, which finds undeclared
+    and retyped columns. Another notes the columns that hold nothing in a file. Only
+    files that either job points at are then looked at one by one, to name the fault.
     """
-    def problems(path: str) -> list[str]:
-        return [f"{path}: {p}" for p in schema_problems(spark.read.parquet(path).schema, declared_schema(name))]
+    path, expected = table_path(base_dir, name), declared_schema(name)
+    files = spark.read.parquet(path).inputFiles()
+    merged = _merged_schema(spark, path)
+    suspects = files if merged is None or schema_problems(merged, expected) else []
+    if not suspects and len(files) > 1:
+        filled = [F.max(F.col(c).isNotNull()).alias(c) for c in expected.names]
+        by_file = spark.read.schema(expected).parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(*filled)
+        unclear = by_file.where(~reduce(and_, [F.col(c) for c in expected.names]))
+        # Files without rows have no row here. They can't turn anything into NULLs.
+        suspects = [row["file"] for row in unclear.select("file").toLocalIterator()]
+
+    def problems(file: str) -> list[str]:
+        return [f"{file}: {p}" for p in schema_problems(spark.read.parquet(file).schema, expected)]
 
     with ThreadPoolExecutor(max_workers=16) as pool:
-        found = list(pool.map(problems, spark.read.parquet(table_path(base_dir, name)).inputFiles()))
-    if any(found):
-        raise SchemaMismatchError(f"{name}: " + "; ".join(p for own in found for p in own))
+        found = [p for own in pool.map(problems, suspects) for p in own]
+    if found:
+        raise SchemaMismatchError(f"{name}: " + "; ".join(found))
+
+
+def _merged_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns of all files together, from footers that the executors read in one job.
+
+    None if two files store a column with different types.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as failed:
+        if "CANNOT_MERGE_SCHEMAS" not in str(failed):
+            raise
+        return None
 
 
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ two sources never share state.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
 
@@ -31,32 +32,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions import is_delivered, round_half_away
+from orderlens.functions import is_delivered, parse_pickup, round_half_away, seconds_between
 from orderlens.operators import loyalty, orders, purchases
 from orderlens.operators.cleaning import clean_deliveries, clean_order_lines, delivery_quarantine
 from orderlens.sources import read_raw
+from orderlens.sources.shared import checkpoint_root
 from orderlens.sources.tables import declared_schema, table_path
 
 _GLOB_CHARS = set("{}[]*?\\")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for stream checkpoints and outputs.
-
-    ``spark.checkpoint.dir`` when the session names one (or a checkpoint
-    folder was set on the context); otherwise a folder inside the session's
-    warehouse location, which is shared storage wherever tables are.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/").rsplit("/", 1)[0]
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/_orderlens_checkpoints"
-
-
 def _job_dir(spark: SparkSession, job: str, base_dir: str, root: str | None) -> str:
     digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{(root or checkpoint_root(spark)).rstrip('/')}/orderlens-streams/{job}/{digest}"
@@ -142,12 +127,19 @@ def quarantine_table(spark: SparkSession, base_dir: str, root: str | None = None
     return _read_table(spark, f"{job}/quarantine", schema)
 
 
-def _keep_current(spark: SparkSession, result: DataFrame, job: str) -> DataFrame:
-    """Run a complete-mode aggregate over all available input; return its table."""
+def _keep_current(
+    spark: SparkSession, result: DataFrame, job: str, report: Callable[[DataFrame], DataFrame] = lambda state: state
+) -> DataFrame:
+    """Run a complete-mode aggregate over all available input; return its table.
+
+    ``report`` makes the table's rows from the whole aggregate.
+    """
     out = f"{job}/current"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.persist()
+        report(batch).write.mode("overwrite").parquet(out)
+        batch.unpersist()
 
     query = (
         result.writeStream.outputMode("complete")
@@ -157,7 +149,7 @@ def _keep_current(spark: SparkSession, result: DataFrame, job: str) -> DataFrame
         .start()
     )
     query.awaitTermination()
-    return _read_table(spark, out, result.schema)
+    return _read_table(spark, out, report(spark.createDataFrame([], result.schema)).schema)
 
 
 def _live(
@@ -256,3 +248,84 @@ streaming_customer_spend.__doc__ = "Total spend per customer as '$' text, kept c
 
 streaming_loyalty_points = _live("loyalty_points", ("purchases", "menu"), loyalty.loyalty_points)
 streaming_loyalty_points.__doc__ = "Loyalty points per customer, kept current as purchases arrive."
+
+
+def _order_progress(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """What is known of each order from both streams; rows of either may come first.
+
+    Every value is a least or greatest one, so late and re-sent rows can't count twice.
+    """
+    lines = read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)
+    deliveries = read_stream(spark, base_dir, "runner_orders", max_files_per_trigger)
+    placed = lines.select("order_id", "order_time", F.lit(None).cast("timestamp_ntz").alias("pickup_time"), F.lit(False).alias("cancelled"))
+    handled = deliveries.select(
+        "order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"),
+        parse_pickup("pickup_time").alias("pickup_time"), (~is_delivered("cancellation")).alias("cancelled"),
+    )
+    return placed.unionByName(handled).groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"),
+        F.max("order_time").alias("last_time"),
+        F.min("pickup_time").alias("pickup_time"),
+        F.max("cancelled").alias("cancelled"),
+    )
+
+
+def _hourly_waits(orders: DataFrame) -> DataFrame:
+    wait = seconds_between(F.col("order_time"), F.col("pickup_time")) / F.lit(60.0)
+    return (
+        orders.where(F.col("order_time").isNotNull())
+        .groupBy(F.window("order_time", "1 hour")["start"].alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count("pickup_time").alias("picked_up"),
+            F.avg(wait).alias("avg_wait_minutes"),
+            F.max(wait).alias("longest_wait_minutes"),
+        )
+    )
+
+
+def streaming_pickup_waits(
+    spark: SparkSession, base_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Waits from order to pickup for each hour of ordering, as orders and deliveries arrive.
+
+    One query reads both streams and keeps what is known of each order, without a
+    watermark: a late row of any age still moves its order to the right hour. The table
+    of hours is written anew from that state after every micro-batch.
+    Columns: window_start timestamp_ntz, orders bigint, picked_up bigint,
+    avg_wait_minutes double, longest_wait_minutes double.
+    """
+    job = _job_dir(spark, "pickup_waits", base_dir, root)
+    return _keep_current(spark, _order_progress(spark, base_dir, max_files_per_trigger), job, _hourly_waits)
+
+
+def _overdue(orders: DataFrame, limit: dt.timedelta) -> DataFrame:
+    # Time passes with the orders that arrive, so a rerun sees the same moment.
+    now = orders.agg(F.max("last_time").alias("now"))
+    due = orders.withColumn("due_time", F.col("order_time") + F.lit(limit))
+    in_time = F.coalesce(F.col("pickup_time") <= F.col("due_time"), F.lit(False))
+    return (
+        due.join(F.broadcast(now), F.col("due_time") < F.col("now"))
+        .where(~in_time & ~F.col("cancelled"))
+        .select("order_id", "order_time", "due_time", "pickup_time")
+    )
+
+
+def streaming_overdue_pickups(
+    spark: SparkSession,
+    base_dir: str,
+    root: str | None = None,
+    max_files_per_trigger: int | None = None,
+    limit: dt.timedelta = dt.timedelta(minutes=60),
+) -> DataFrame:
+    """An alert for each order that no courier picked up within ``limit``.
+
+    An order falls due when a later order shows that its time has passed. Its alert
+    stays, with the pickup time once there is one, unless late rows show that it was
+    picked up in time or cancelled. Each limit keeps a state of its own.
+    Columns: order_id bigint, order_time, due_time and pickup_time timestamp_ntz.
+    """
+    job = _job_dir(spark, f"overdue_pickups_{int(limit.total_seconds())}s", base_dir, root)
+    return _keep_current(
+        spark, _order_progress(spark, base_dir, max_files_per_trigger), job, lambda orders: _overdue(orders, limit)
+    )

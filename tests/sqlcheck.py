@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = (
     "purchases", "menu", "members", "runners", "customer_orders", "runner_orders",
-    "pizza_names", "pizza_recipes", "pizza_toppings",
+    "pizza_names", "pizza_recipes", "pizza_toppings", "delivery_changes",
 )
 
 

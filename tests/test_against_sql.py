@@ -76,6 +76,10 @@ CASES = {
     "validate_purchases": sql.VALIDATE_PURCHASES,
     "peak_deliveries_under_way": sql.PEAK_DELIVERIES_UNDER_WAY,
     "products_ordered_together": sql.PRODUCTS_ORDERED_TOGETHER,
+    "order_line_ids": sql.ORDER_LINE_IDS,
+    "time_to_second_visit": sql.TIME_TO_SECOND_VISIT,
+    "next_visit_products": sql.NEXT_VISIT_PRODUCTS,
+    "customer_order_sprees": sql.CUSTOMER_ORDER_SPREES,
 }
 
 

@@ -10,8 +10,11 @@ import pytest
 
 from orderlens.plans import reports
 
+# Searches each product's series of daily counts in Python; there is one short series per product.
+PER_SERIES = {"product_demand_breaks"}
+
 REPORTS = [name for name, fn in inspect.getmembers(reports, inspect.isfunction)
-           if fn.__module__ == reports.__name__ and name != "upsert_deliveries"]
+           if fn.__module__ == reports.__name__ and name not in PER_SERIES]
 
 
 def _plan(df) -> str:

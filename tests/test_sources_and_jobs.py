@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from helpers import rows
@@ -45,7 +46,26 @@ def test_report_jobs_write_every_table(spark, raw_dir):
                                                    clean_database="test_clean")))
     assert delivery["clean_order_lines"] == 14 and delivery["clean_deliveries"] == 10
     assert delivery["order_line_labels"] == 14 and delivery["units_ordered"] == 1
-    assert len(delivery) == 25
+    cleaned = {"clean_order_lines", "clean_deliveries", "clean_deliveries_quarantine"}
+    assert set(delivery) == cleaned | set(jobs.delivery_reports(dict.fromkeys(jobs.DELIVERY_TABLES)))
+
+
+def test_refreshed_reports_count_what_changed(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    changes = jobs.refresh_delivery_reports(spark, base, database="fresh_reports", clean_database="fresh_clean").collect()
+    assert {r.report for r in changes} == set(jobs.REFRESHED_REPORTS)
+    before = jobs.delivery_reports(dict.fromkeys(jobs.DELIVERY_TABLES) | jobs.read_raw_tables(spark, base, jobs.DELIVERY_TABLES))
+    for change in changes:
+        old, new = (Counter(map(tuple, df.collect())) for df in (before[change.report](), spark.table(f"fresh_reports.{change.report}")))
+        assert (change.rows, change.rows_new, change.rows_gone) == (new.total(), (new - old).total(), (old - new).total())
+    assert any(r.rows_new for r in changes)
+
+
+def test_delivery_history_ends_with_the_current_records(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.001")
+    history = jobs.write_delivery_history(spark, base, database="history_clean")
+    current = jobs.merge_deliveries(spark, base, database="history_clean")
+    assert rows(history.where("is_current").select(*current.columns)) == rows(current)
 
 
 def test_upsert_keeps_the_highest_change_in_any_order(spark, kitchen):
@@ -76,14 +96,36 @@ def test_a_new_version_only_moves_the_catalog_entry(spark):
     assert any("SET LOCATION" in s for s in statements) and not any("DROP" in s for s in statements)
 
 
-@pytest.mark.parametrize("other", ["1L as product_id, 'x' as product_name", "1L as product_id, 'x' as product_name, 2 as price, 3 as extra"])
+@pytest.mark.parametrize(
+    "other",
+    [
+        "1L as product_id, 'x' as product_name",
+        "1L as product_id, 'x' as product_name, 2 as price, 3 as extra",
+        "1L as product_id, 'x' as product_name, '2' as price",
+    ],
+)
 def test_every_file_is_checked(spark, tmp_path, other):
     path = str(tmp_path / "menu.parquet")
     spark.sql("select 1L as product_id, 'x' as product_name, 2 as price").coalesce(1).write.parquet(path)
     check_every_file(spark, str(tmp_path), "menu")
+    spark.sql("select 1L as product_id, 'x' as product_name, cast(null as int) as price").write.mode("append").parquet(path)
+    check_every_file(spark, str(tmp_path), "menu")
+    right = set(spark.read.parquet(path).inputFiles())
     spark.sql(f"select {other}").coalesce(1).write.mode("append").parquet(path)
-    with pytest.raises(SchemaMismatchError):
+    (wrong,) = {f"file://{file}" for file in map(str, (tmp_path / "menu.parquet").glob("*.parquet"))} - right
+    with pytest.raises(SchemaMismatchError, match=os.path.basename(wrong)) as failed:
         check_every_file(spark, str(tmp_path), "menu")
+    assert not any(os.path.basename(file) in str(failed.value) for file in right)
+
+
+def test_checking_files_takes_as_many_jobs_for_many_as_for_few(spark, tmp_path):
+    group = "file-check"
+    spark.range(200).selectExpr("id as product_id", "'x' as product_name", "2 as price").repartition(40).write.parquet(str(tmp_path / "menu.parquet"))
+    spark.sparkContext.setJobGroup(group, "")
+    check_every_file(spark, str(tmp_path), "menu")
+    jobs_run = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setJobGroup("", "")
+    assert len(jobs_run) < 10
 
 
 def test_from_rows_casts_text_like_an_insert_script(spark):

@@ -78,5 +78,26 @@ def test_live_counts_equal_batch_reports(spark, kitchen, shop):
 
 def test_streams_are_empty_before_the_first_file(spark):
     source, state = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="state-")
-    for job in (live.streaming_units_by_hour, live.streaming_hourly_order_windows, live.incremental_clean_order_lines):
+    for job in (live.streaming_pickup_waits, live.streaming_overdue_pickups, live.streaming_units_by_hour, live.streaming_hourly_order_windows, live.incremental_clean_order_lines):
         assert job(spark, source, root=state).collect() == []
+
+
+def test_waits_and_alerts_follow_both_streams(spark, kitchen):
+    source, state = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="state-")
+    lines, deliveries = kitchen["customer_orders"], kitchen["runner_orders"]
+    # Deliveries first, then orders: three orders have no courier's pickup yet.
+    _arrive(deliveries.where("order_id in (1, 2, 3, 5)"), source, "runner_orders", 0)
+    _arrive(lines.where("order_id <= 7"), source, "customer_orders", 0)
+    early = live.streaming_overdue_pickups(spark, source, root=state)
+    assert rows(early, "order_id") == [(4,)]
+    waits = live.streaming_pickup_waits(spark, source, root=state)
+    assert rows(waits.where("orders > picked_up"), "orders", "picked_up") == [(1, 0), (3, 1)]
+    # Order 4 turns out picked up in time, so its alert goes; order 8 is never picked up.
+    _arrive(deliveries.where("order_id in (4, 6, 7, 9, 10)"), source, "runner_orders", 1)
+    _arrive(lines.where("order_id > 7"), source, "customer_orders", 1)
+    for _ in range(2):
+        assert rows(live.streaming_overdue_pickups(spark, source, root=state), "order_id") == [(8,)]
+        waits = live.streaming_pickup_waits(spark, source, root=state)
+        assert (waits.agg({"orders": "sum"}).first()[0], waits.agg({"picked_up": "sum"}).first()[0]) == (10, 7)
+    hour = waits.where("window_start = '2020-01-08 21:00:00'").first()
+    assert (hour.orders, hour.picked_up) == (3, 2) and abs(hour.avg_wait_minutes - (628 + 616) / 120) < 1e-9
