@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import regex
 from pyspark.sql import functions as F
 
 from orderlens.llm import language, licenses, mixing, pii, quality, url_lists
@@ -79,6 +81,43 @@ def test_common_phone_and_token_formats_are_replaced(corpus):
     assert {r.replaced for r in pii.replace_personal_data(corpus(plain), "key").collect()} == {0}
 
 
+def test_a_person_or_number_keeps_its_surrogate_in_every_spelling(corpus):
+    # Names and numbers are made up for the test.
+    texts = ["Mr. John Smith met Mr. Smith, Mr John Smith-Jones and Mrs. Smith", "+1 212 555 1234 or (212) 555-1234 or 1-212-555-1234",
+             "+33 1 23 45 67 89, 01 23 45 67 89", "Tel 030 12 3456789", "+12345 and +1234", "٣٤٥-٦٧٨-٩٠١٢"]
+    got = [r.text for r in pii.replace_personal_data(corpus(texts), "key").orderBy("doc_id").collect()]
+    words = got[0].replace(",", "").split()
+    assert words[2] == words[5] == words[-1]
+    assert words[7] == words[1] and words[8] != words[2] and "Jones" not in got[0] and "Smith" not in got[0]
+    digits = lambda text: "".join(c for c in text if c.isdigit())
+    assert len({digits(n)[-10:] for n in got[1].split(" or ")[:2]}) == 1 and "555" not in got[1][:20]
+    assert digits(got[2].split(", ")[0])[-9:] == digits(got[2].split(", ")[1])[-9:] != "123456789"
+    assert got[3] != texts[3] and got[4:] == texts[4:]
+
+
+def test_random_signs_and_digits_end_and_only_values_change(corpus):
+    draw = random.Random(6)
+    texts = ["".join(draw.choice("0123456789 .-+()@ax/") for _ in range(draw.randint(0, 60))) for _ in range(1500)]
+    # Long texts that a careless pattern would follow too deep.
+    texts += ["x@a" + ".a" * 500_000, "sk-" + ("b" * 16 + ".") * 60_000, "Mr. A" + "-Ab" * 300_000, "1 " * 500_000, None, ""]
+    pattern = regex.compile(pii.ANY.replace("(?U)", "").replace(r"\p{IsCyrillic}", r"\p{Cyrillic}"))
+    for row in pii.replace_personal_data(corpus(texts), "key").collect():
+        old = texts[row.doc_id]
+        if old is None or len(old) > 60:
+            assert (row.text is None) == (old is None)
+            continue
+        found = [m.span() for m in pattern.finditer(old)]
+        assert row.replaced == len(found), old
+        edges = [0, *(at for span in found for at in span), len(old)]
+        kept = [regex.escape(old[a:b]) for a, b in zip(edges[::2], edges[1::2])]
+        assert regex.fullmatch(".*?".join(kept), row.text), old
+
+
+def test_numbers_are_permuted(spark):
+    got = spark.range(1000).select(pii.permuted("key", F.lpad(F.col("id").cast("string"), 3, "0")).alias("new"))
+    assert sorted(r.new for r in got.collect()) == [f"{n:03d}" for n in range(1000)]
+
+
 def test_surrogates_are_distinct(spark):
     names = spark.range(20_000).select(F.lit(pii.MAN).alias("kind"), F.concat(F.lit("name"), "id").alias("identity"))
     got = pii.surrogates(names, "key")
