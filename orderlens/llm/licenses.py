@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderlens.llm.storage import read_table
+from orderlens.llm.storage import read_table, store
 
 LIKENESS = 0.8
 
@@ -19,22 +19,46 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
 
+# GNU licences: name, the word that tells it apart, and version.
+GNU_LICENSES = [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]
+for license_name, word, version in GNU_LICENSES:
+    TEMPLATES += [
+        (license_name, f"This work is licensed under the GNU {word}General Public License, version {version}."),
+        (license_name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {word}General Public License as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."),
+    ]
+
+# Creative Commons licences of version 4.0: short and full name.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for short, full in CREATIVE_COMMONS.items():
+    TEMPLATES += [
+        (f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {full} 4.0 International License."),
+        (f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."),
+    ]
+
+TELLING = ["1", "2", "3", "4", "affero", "lesser", "library", "nc", "noncommercial", "nd", "noderivatives", "noderivs", "sa", "sharealike"]
+"""Words that tell related licences apart. A notice must hold exactly those of its wording."""
+
 
 def words_of(text: Column) -> Column:
     """The words of a text, case and punctuation aside."""
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
+def _telling(words: Column) -> Column:
+    return F.array_sort(F.array_distinct(F.filter(words, lambda word: word.isin(TELLING))))
+
+
 def word_bigrams(text: Column) -> Column:
     """Codes of the different pairs of neighbouring words."""
     words = words_of(text)
@@ -51,7 +75,8 @@ def scan_licenses(
     pairs. A run may begin and end anywhere and go over line breaks. One shorter than the
     wording counts as long as the wording, or as the whole lines that it stands on if they
     are shorter, so the beginning of another licence's name isn't taken for a notice.
-    Of runs that overlap, the one most like its wording counts.
+    Likeness alone can't tell a licence from its sisters, so a run must also hold the same
+    TELLING words as the wording. Of runs that overlap, the one most like its wording counts.
 
     Returns the id, `license`, `likeness` (the best one) and `mentions` for each
     licence found in a document. Documents without any, null and empty texts give no
@@ -63,14 +88,23 @@ def scan_licenses(
     ).collect()
     reach = likeness / (2 - likeness)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    hits = _hits(_candidates(docs, [w["pairs"] for w in wordings], reach), wordings)
+    texts = store(_candidates(docs, [w["pairs"] for w in wordings], reach), "licence-texts")
+    hits = _hits(texts, wordings)
     runs = (
         hits.groupBy("id", "wording", "license", "size", "words")
         .agg(F.array_sort(F.collect_list(F.struct("at", "before", "first", "last"))).alias("hits"))
         .filter(F.size("hits") >= F.col("size") * reach)
-        .select("id", "license", F.explode(_best_runs(F.ceil(F.col("words") / reach).cast("int"))).alias("run"))
+        .select("id", "wording", "license", F.explode(_best_runs(F.ceil(F.col("words") / reach).cast("int"))).alias("run"))
         .filter(F.col("run.likeness") >= likeness)
     )
+    placed = F.transform(words_of(F.col("text")), lambda word, at: F.struct(word.alias("word"), (at + 1).alias("at")))
+    told = texts.select("id", F.filter(placed, lambda word: word["word"].isin(TELLING)).alias("told"))
+    within = F.filter("told", lambda word: word["at"].between(F.col("run.start"), F.col("run.end") + 1))
+    runs = (
+        runs.join(told, "id")
+        .join(F.broadcast(known.select("wording", _telling(words_of(F.col("notice"))).alias("expected"))), "wording")
+        .filter(_telling(F.transform(within, lambda word: word["word"])) == F.col("expected"))
+    )
     ranked = F.sort_array(F.collect_list(F.struct("run.likeness", (F.col("run.end") - F.col("run.start")).alias("length"), "license", "run.start", "run.end")), asc=False)
     apart = lambda kept, run: ~F.exists(kept, lambda other: (run["start"] <= other["end"]) & (other["start"] <= run["end"]))
     notices = F.aggregate("ranked", F.slice("ranked", 1, 1), lambda kept, run: F.when(apart(kept, run), F.concat(kept, F.array(run))).otherwise(kept))

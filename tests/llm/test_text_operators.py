@@ -37,12 +37,27 @@ def test_licences_are_found_despite_punctuation(corpus, prose):
 
 def test_licences_are_found_within_paragraphs(corpus, prose):
     texts = [f"{prose(1, 60)}. Released under the MIT License. {prose(2, 30)}", f"{prose(3, 60)} licensed under\nCC BY 4.0, {prose(4, 9)}",
-             " ".join(notice for _, notice in licenses.TEMPLATES[4:7]), f"{prose(5, 9)} licensed under the Apache License, Version 1.1 {prose(6, 9)}",
+             " ".join(notice for name, notice in licenses.TEMPLATES if name in ("ISC", "BSD") or notice.startswith("Permission is hereby")), f"{prose(5, 9)} licensed under the Apache License, Version 1.1 {prose(6, 9)}",
              f"Released under the MIT License.\nReleased under the MIT License. {prose(7, 9)} released under the MIT license"]
     got = {(r.doc_id, r.license, r.mentions) for r in licenses.scan_licenses(corpus(texts)).collect()}
     assert got == {(0, "MIT", 1), (1, "CC-BY-4.0", 1), (2, "MIT", 1), (2, "ISC", 1), (2, "BSD", 1), (4, "MIT", 3)}
 
 
+def test_related_licences_are_told_apart(corpus, prose):
+    texts = [f"{prose(k, 20)}\n{notice}\n{prose(k + 99, 20)}" for k, (_, notice) in enumerate(licenses.TEMPLATES)]
+    more = {
+        "licensed under the GNU General Public License version 2": None, "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "This work is licensed under the GNU Library General Public License, version 3.": None,
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 International License.": None,
+        "This work is licensed under the GNU General Public License, version 2.0.": "GPL-2.0",
+    }
+    got = {r.doc_id: r.license for r in licenses.scan_licenses(corpus([*texts, *more, "license " * 200_000])).collect()}
+    want = dict(enumerate([name for name, _ in licenses.TEMPLATES] + list(more.values())))
+    assert {i: got.get(i) for i in want if i != len(texts)} == {i: name for i, name in want.items() if i != len(texts)}
+    assert got.get(len(texts)) in (None, "GPL-2.0") and len(texts) + len(more) not in got
+    assert licenses.scan_licenses(corpus(["x"]).filter("doc_id < 0")).count() == 0
+
+
 def test_votes_of_good_labellers_outweigh_a_bad_one():
     patterns = [((1, 1, 0), 450), ((1, 1, 1), 450), ((0, 0, 1), 50), ((0, 0, 0), 50)]
     good = quality.fit_label_model(patterns)
