@@ -7,18 +7,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.llm.fm_index import GAP, FMIndex
-from orderlens.llm.storage import read_table
+from orderlens.llm.storage import read_table, store
 from orderlens.llm.wordcodes import WordFinder, text_chunks
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 500_000
 SHARD_BYTES = 16 << 20
-MAX_BENCHMARK_BYTES = 64 << 20
+BENCHMARK_BYTES = 8 << 20
+"""A larger benchmark is searched in parts of about this size, one pass over the documents for each."""
 
 
 @dataclass
@@ -29,8 +30,10 @@ class Phrases:
     """Sorted codes of all benchmark words."""
     windows: list[np.ndarray]
     """Different windows, one array for each length."""
-    items: list[list[np.ndarray]]
-    """Numbers of the items that hold each window."""
+    items: list[np.ndarray]
+    """Numbers of the items that hold each window, one window after the other."""
+    bounds: list[np.ndarray]
+    """Window i is in the items bounds[i] to bounds[i + 1]."""
     shortest: int
 
 
@@ -39,29 +42,29 @@ class Hits:
     """What a shard's search found, by document of the shard."""
 
     words: np.ndarray
-    hit: np.ndarray
     items: list[np.ndarray]
-    spans: list[tuple[np.ndarray, np.ndarray]]
-    """First and end byte of the merged removal spans."""
+    spans: list[np.ndarray]
+    """Merged passages: the first word and the one behind the last, the first byte and the one behind the last."""
 
 
 def benchmark_phrases(texts: list[str | None], window: int = WINDOW_WORDS) -> Phrases:
     """All runs of `window` words of each text; a shorter text is one phrase."""
     found = WordFinder()(pa.array(texts, pa.string()))
     vocabulary, numbers = np.unique(found.codes(), return_inverse=True)
-    by_window: dict[tuple[int, ...], set[int]] = {}
-    for item, (first, last) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
-        own = (numbers[first:last] + 1).tolist()
-        for at in range(max(1, len(own) - window + 1) if own else 0):
-            by_window.setdefault(tuple(own[at : at + window]), set()).add(item)
-    lengths = sorted({len(w) for w in by_window})
-    groups = [[w for w in by_window if len(w) == n] for n in lengths]
-    return Phrases(
-        vocabulary,
-        [np.array(g, np.int64) for g in groups],
-        [[np.array(sorted(by_window[w])) for w in g] for g in groups],
-        lengths[0] if lengths else 0,
-    )
+    sizes = np.diff(found.bounds)
+    widths = np.minimum(sizes, window)
+    counts = np.where(sizes > 0, sizes - widths + 1, 0)
+    item = np.repeat(np.arange(len(texts)), counts)
+    start = np.arange(len(item)) - np.repeat(np.cumsum(counts) - counts, counts) + found.bounds[item]
+    phrases = Phrases(vocabulary, [], [], [], int(widths[widths > 0].min(initial=window)) if len(vocabulary) else 0)
+    for width in np.unique(widths[widths > 0]):
+        own = widths[item] == width
+        windows, which = np.unique(numbers[start[own][:, None] + np.arange(width)] + 1, axis=0, return_inverse=True)
+        held = np.unique(which.ravel() * len(texts) + item[own])
+        phrases.windows.append(windows)
+        phrases.items.append(held % len(texts))
+        phrases.bounds.append(np.searchsorted(held, np.arange(len(windows) + 1) * len(texts)))
+    return phrases
 
 
 class Shard:
@@ -105,21 +108,21 @@ class Shard:
         symbols = np.append(number, 0)[at] + 1
         symbols[ends] = GAP
         at[ends] = firsts
-        origin = found.offsets[texts[at]]
-        self.parts.append((symbols, texts[at] + self.docs, found.starts[at] - origin, found.ends[at] - origin))
+        origin, place = found.offsets[texts[at]], at - found.bounds[texts[at]]
+        self.parts.append((symbols, texts[at] + self.docs, place, found.starts[at] - origin, found.ends[at] - origin))
         self.size += len(symbols)
 
     def search(self) -> Hits:
         """Index the shard, find every phrase in it, and merge the occurrences."""
         counts = np.concatenate([*self.counts, np.zeros(0, np.int64)])
         empty = np.zeros(0, np.int64)
-        hits = Hits(counts, np.zeros(self.docs, np.int64), [empty] * self.docs, [(empty, empty)] * self.docs)
+        hits = Hits(counts, [empty] * self.docs, [np.zeros((0, 4), np.int64)] * self.docs)
         if not self.parts:
             return hits
-        symbols, docs, starts, ends = (np.concatenate(x) for x in zip(*self.parts, strict=True))
+        symbols, docs, places, starts, ends = (np.concatenate(x) for x in zip(*self.parts, strict=True))
         index, depth = FMIndex(symbols), np.zeros(len(symbols) + 1, np.int64)
-        met: list[tuple[np.ndarray, np.ndarray]] = []
-        for phrases, items in zip(self.phrases.windows, self.phrases.items, strict=True):
+        met: list[np.ndarray] = [np.zeros((2, 0), np.int64)]
+        for phrases, items, bounds in zip(self.phrases.windows, self.phrases.items, self.phrases.bounds, strict=True):
             common = np.flatnonzero((phrases < len(index.base)).all(axis=1))
             if not len(common):
                 continue
@@ -130,33 +133,24 @@ class Shard:
             at = index.locate(rows)
             np.add.at(depth, at, 1)
             np.add.at(depth, at + phrases.shape[1], -1)
-            pairs = np.unique(np.stack([phrase, docs[at]]), axis=1)
-            owners = [items[p] for p in pairs[0]]
-            met.append((np.repeat(pairs[1], [len(o) for o in owners]), np.concatenate([*owners, empty])))
+            phrase, doc = np.unique(np.stack([phrase, docs[at]]), axis=1)
+            owners = bounds[phrase + 1] - bounds[phrase]
+            held = np.arange(owners.sum()) - np.repeat(np.cumsum(owners) - owners - bounds[phrase], owners)
+            met.append(np.unique(np.stack([np.repeat(doc, owners), items[held]]), axis=1))
         covered = np.cumsum(depth[:-1]) > 0
-        hits.hit = np.bincount(docs[covered], minlength=self.docs)
-        pairs = np.unique(np.concatenate([np.stack(x) for x in met] or [np.zeros((2, 0), np.int64)], axis=1), axis=1)
+        pairs = np.unique(np.concatenate(met, axis=1), axis=1)
         edges = np.diff(np.concatenate([[0], covered, [0]]).astype(np.int8))
         firsts, lasts = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+        spans = np.stack([places[firsts], places[lasts] + 1, starts[firsts], ends[lasts]], axis=1)
         every = np.arange(self.docs + 1)
-        spans, items = np.searchsorted(docs[firsts], every), np.searchsorted(pairs[0], every)
+        own_spans, own_items = np.searchsorted(docs[firsts], every), np.searchsorted(pairs[0], every)
         for doc in np.unique(docs[firsts]):
-            own = slice(spans[doc], spans[doc + 1])
-            hits.spans[doc] = starts[firsts[own]], ends[lasts[own]]
-            hits.items[doc] = pairs[1][items[doc] : items[doc + 1]]
+            hits.spans[doc] = spans[own_spans[doc] : own_spans[doc + 1]]
+            hits.items[doc] = pairs[1][own_items[doc] : own_items[doc + 1]]
         return hits
 
 
-def _phrases(benchmark: DataFrame, text_col: str, id_col: str | None = None) -> tuple[Phrases, list]:
-    """The benchmark on the driver, after a check of its size."""
-    size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"The benchmark has {size} bytes; pass it in parts of {MAX_BENCHMARK_BYTES} at most")
-    rows = benchmark.select(text_col, F.col(id_col or text_col).cast("string")).collect()
-    return benchmark_phrases([r[0] for r in rows]), [r[1] for r in rows]
-
-
-def _shards(batches: Iterator[pa.RecordBatch], text_col: str, phrases: Phrases) -> Iterator:
+def _shards(batches: Iterator[pa.RecordBatch], phrases: Phrases) -> Iterator:
     """Batches of a shard with the hits of their documents."""
     find_words = WordFinder()
     shard, held = Shard(phrases, find_words), []
@@ -164,7 +158,7 @@ def _shards(batches: Iterator[pa.RecordBatch], text_col: str, phrases: Phrases)
         step = max(1, batch.num_rows * SHARD_BYTES // max(1, batch.nbytes))
         for first in range(0, batch.num_rows, step):
             part = batch.slice(first, step)
-            shard.add(part.column(text_col))
+            shard.add(part.column("text"))
             held.append(part)
             if shard.size >= SHARD_WORDS or shard.bytes >= SHARD_BYTES:
                 yield held, shard.search()
@@ -173,6 +167,73 @@ def _shards(batches: Iterator[pa.RecordBatch], text_col: str, phrases: Phrases)
         yield held, shard.search()
 
 
+SPAN = ["first_word", "end_word", "first", "end"]
+FOUND = f"words bigint, items array<string>, spans array<struct<{', '.join(f'{n}: bigint' for n in SPAN)}>>"
+
+
+def _search(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Add `words`, `items` and `spans` to documents with `doc` and `text`; `benchmark` has `item` and `text`."""
+    rows = benchmark.select("text", F.col("item").cast("string")).collect()
+    names = [row["item"] for row in rows]
+    shared = docs.sparkSession.sparkContext.broadcast((vars(benchmark_phrases([row["text"] for row in rows])), names))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, names = shared.value
+        for held, hits in _shards(batches, Phrases(**parts)):
+            first = 0
+            for batch in held:
+                own = slice(first, first + batch.num_rows)
+                first += batch.num_rows
+                items = pa.array([sorted({names[i] for i in doc} - {None}) for doc in hits.items[own]], pa.list_(pa.string()))
+                bounds = np.cumsum([0, *map(len, hits.spans[own])])
+                columns = np.concatenate(hits.spans[own]).T
+                spans = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays([pa.array(c) for c in columns], SPAN))
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hits.words[own]), items, spans], [*batch.schema.names, "words", "items", "spans"])
+
+    schema = T.StructType([*docs.schema.fields, *T.StructType.fromDDL(FOUND).fields])
+    return docs.mapInArrow(scan, schema)
+
+
+def _merged(spans: Column) -> Column:
+    """Passages of several searches, where those that overlap or touch become one."""
+    span = lambda *ends: F.struct(*[end.alias(name) for end, name in zip(ends, SPAN, strict=True)])
+
+    def add(done: Column, new: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = span(last["first_word"], F.greatest(last["end_word"], new["end_word"]), last["first"], F.greatest(last["end"], new["end"]))
+        joined = F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer))
+        return F.when(new["first_word"] <= last["end_word"], joined).otherwise(F.concat(done, F.array(new)))
+
+    ordered = F.array_sort(spans)
+    return F.when(F.size(spans) < 2, spans).otherwise(F.aggregate(F.slice(ordered, 2, F.size(ordered)), F.slice(ordered, 1, 1), add))
+
+
+def _find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str, item_text_col: str, item_col: str) -> DataFrame:
+    """Each document as `doc`, its `text`, number of `words`, `items` found and merged `spans`."""
+    asked = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).filter("text <> ''")
+    size = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // BENCHMARK_BYTES
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text_col).alias("text"))
+    found = _search(rows, asked if parts == 1 else asked.filter(_part(parts) == 0))
+    for part in range(1, parts):
+        before = store(found, "passages").select("doc", "text", F.struct("items", "spans").alias("earlier"))
+        both = _search(before, asked.filter(_part(parts) == part))
+        found = both.select(
+            "doc", "text", "words",
+            F.array_sort(F.array_union("earlier.items", "items")).alias("items"),
+            _merged(F.concat("earlier.spans", "spans")).alias("spans"),
+        )
+    return found
+
+
+def _part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+
+
+def _words_hit() -> Column:
+    return F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
+
+
 def benchmark_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -186,40 +247,18 @@ def benchmark_overlap(
     Documents are gathered into shards, each with an FM-index of its own. Every
     run of ten words of a benchmark item is searched there (an item of fewer
     words is searched whole), and overlapping occurrences are merged. Words are
-    runs of letters, digits and non-ASCII characters, with A-Z read as a-z.
+    runs of letters, digits and non-ASCII characters, with A-Z read as a-z. A large
+    benchmark is searched in parts, whose passages are merged.
 
     Returns one row per document: the id, `n_words`, `n_hit` (words inside an
     occurrence), `items` (ids of the items found, as sorted text) and `spans`
-    (first and end byte of each merged passage in the UTF-8 text). A null text
-    has no words. A null item id isn't listed, but its words are hit. Other
-    columns are ignored. An empty benchmark hits nothing. A benchmark over
-    MAX_BENCHMARK_BYTES is refused, as it is sent to every executor.
+    (first and end word, first and end byte of each merged passage in the UTF-8 text).
+    A null text has no words. A null item id isn't listed, but its words are hit.
+    Each row of a repeated id is searched alone. Other columns are ignored. An empty
+    benchmark hits nothing.
     """
-    phrases, names = _phrases(benchmark, item_text_col, item_col)
-    shared = docs.sparkSession.sparkContext.broadcast((vars(phrases), names))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, names = shared.value
-        for held, hits in _shards(batches, "text", Phrases(**parts)):
-            items = [sorted({names[i] for i in own} - {None}) for own in hits.items]
-            spans = [[{"first": a, "end": b} for a, b in zip(*own, strict=True)] for own in hits.spans]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.concat_arrays([b.column("id") for b in held]),
-                    pa.array(hits.words, pa.int64()),
-                    pa.array(hits.hit, pa.int64()),
-                    pa.array(items, pa.list_(pa.string())),
-                    pa.array(spans, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))),
-                ],
-                ["id", "n_words", "n_hit", "items", "spans"],
-            )
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        scan,
-        f"id {kind}, n_words bigint, n_hit bigint, items array<string>, spans array<struct<first: bigint, end: bigint>>",
-    )
-    return found.withColumnRenamed("id", id_col)
+    found = _find_passages(docs.select(id_col, text_col), benchmark, text_col, item_text_col, item_col)
+    return found.select(F.col("doc")[id_col].alias(id_col), F.col("words").alias("n_words"), _words_hit().alias("n_hit"), "items", "spans")
 
 
 def remove_benchmark(
@@ -231,36 +270,15 @@ def remove_benchmark(
     stay as they are. A cut leaves one space. A document with no words left is
     dropped; one that had none before stays.
     """
-    phrases, _ = _phrases(benchmark, item_text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(vars(phrases))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held, hits in _shards(batches, text_col, Phrases(**shared.value)):
-            first = 0
-            for batch in held:
-                own = slice(first, first + batch.num_rows)
-                first += batch.num_rows
-                yield _cut_batch(batch, text_col, hits, own)
-
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in docs.schema])
-    return docs.mapInArrow(cut, schema)
-
-
-def _cut_batch(batch: pa.RecordBatch, text_col: str, hits: Hits, own: slice) -> pa.RecordBatch:
-    words, hit = hits.words[own], hits.hit[own]
-    if not hit.any():
-        return batch
-    texts = batch.column(text_col).to_pylist()
-    for row in np.flatnonzero(hit):
-        text, pieces, at = texts[row].encode(), [], 0
-        for start, end in zip(*hits.spans[own.start + row], strict=True):
-            pieces.append(text[at:start])
-            at = end
-        texts[row] = b" ".join([*pieces, text[at:]]).decode()
-    place = batch.schema.get_field_index(text_col)
-    field = batch.schema.field(place)
-    batch = batch.set_column(place, field, pa.array(texts, field.type))
-    return batch.filter(pa.array((hit == 0) | (hit < words)))
+    found = _find_passages(docs, benchmark, text_col, item_text_col, item_text_col)
+    clean = F.size("spans") == 0
+    content = F.col("text").cast("binary")
+    zero = F.array(F.lit(0).cast("long"))
+    starts, ends = F.concat(zero, F.col("spans.end")), F.concat(F.col("spans.first"), F.array(F.octet_length("text").cast("long")))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(content, (start + 1).cast("int"), (end - start).cast("int")).cast("string"))
+    text = F.when(clean, F.col("text")).otherwise(F.array_join(pieces, " "))
+    kept = found.filter(clean | (_words_hit() < F.col("words")))
+    return kept.select(*[(text if name == text_col else F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
