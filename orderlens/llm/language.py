@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from orderlens.llm.storage import read_table
+from orderlens.llm.storage import read_table, store
 from orderlens.llm.wordcodes import LETTER_BYTES, WordFinder, Words, mix, text_chunks
 
 GRAMS = (5, 4, 3, 2, 1)
@@ -19,26 +20,30 @@ WORD = 0
 SAMPLE_PER_LANGUAGE = 3000
 """About so many labelled documents of each language are counted."""
 MAX_UNITS = 300_000
-"""The most frequent words and n-grams that a model keeps."""
+"""Words and n-grams that a model keeps: for each language an equal share, its most frequent ones."""
 UNKNOWN = "und"
 SMOOTHING = 0.5
 
+NO_MODEL = {"langs": [], "units": np.zeros(0, np.uint64), "scores": np.zeros((0, 0))}
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict:
+
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> dict:
     """Log frequencies of words and character n-grams in each language.
 
     Rows without text or language are left out. From languages with more than
-    SAMPLE_PER_LANGUAGE documents a share is taken by a hash of the text, so a model
-    doesn't depend on the order of rows. Counts are summed by Spark; the driver gets
-    the MAX_UNITS most frequent units.
+    SAMPLE_PER_LANGUAGE documents a share is taken by a hash of id and text, so a model
+    doesn't depend on the order of rows, and a text with very many copies can't fill it.
+    Counts are summed by Spark; the driver gets MAX_UNITS units at most. If no text has
+    letters, the model knows no language.
     """
-    labelled = docs.select(F.lower(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    place = F.xxhash64(id_col, text_col).alias("place")
+    labelled = docs.select(F.lower(text_col).alias("text"), F.col(lang_col).alias("lang"), place).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     langs = sorted(sizes)
     if not langs:
-        return {"langs": [], "units": np.zeros(0, np.uint64), "scores": np.zeros((0, 0))}
+        return NO_MODEL
     share = F.create_map(*[F.lit(x) for lang in langs for x in (lang, SAMPLE_PER_LANGUAGE / sizes[lang])])
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    sample = labelled.filter(F.pmod("place", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find_words = WordFinder(LETTER_BYTES)
@@ -64,9 +69,14 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> di
 
     names = [f"n{i}" for i in range(len(langs))]
     sums = [F.sum(n).alias(n) for n in names]
-    counted = sample.mapInArrow(count, "kind bigint, unit bigint, " + ", ".join(f"{n} bigint" for n in names))
-    kept = counted.groupBy("kind", "unit").agg(*sums).orderBy(F.desc(sum(F.col(n) for n in names)), "unit").limit(MAX_UNITS)
-    table = kept.toArrow()
+    counted = sample.select("text", "lang").mapInArrow(count, "kind bigint, unit bigint, " + ", ".join(f"{n} bigint" for n in names))
+    units = store(counted.groupBy("kind", "unit").agg(*sums), "language-units")
+    by_language = units.select("kind", "unit", F.posexplode(F.array(*names)).alias("lang", "times")).filter("times > 0")
+    order = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("times"), "kind", "unit"))
+    kept = by_language.withColumn("order", order).filter(F.col("order") <= MAX_UNITS // len(langs)).select("kind", "unit").distinct()
+    table = units.join(kept, ["kind", "unit"]).toArrow()
+    if not table.num_rows:
+        return NO_MODEL
     kind, unit = table["kind"].to_numpy(), table["unit"].to_numpy().view(np.uint64)
     counts = np.stack([table[n].to_numpy() for n in names], axis=1) + SMOOTHING
     scores = np.zeros(counts.shape)
@@ -123,6 +133,7 @@ def predict(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str
     Returns one row per document: the id, `lang_pred` and `score`, the
     probability of that language among the model's. A text that is null or has no
     letter gets `und` and 0, as does every text if the model knows no language.
+    Each row of a repeated id is predicted alone. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -40,36 +40,50 @@ def leaf_budgets(
     node's budget goes to its children by weight. No child gets more than
     `max_epochs` times its tokens; what it can't use goes to its siblings by their
     weights. Only when all siblings are full does their parent hold less, and its
-    own siblings take the rest. `weights` maps a path such as ("web", "en") to a
-    weight; any other child weighs its tokens to the power of `temper`.
+    own siblings take the rest.
+
+    `weights` maps a path such as ("web", "en") to its share of the parent's budget.
+    Children that aren't listed divide what the listed ones leave of 1, by their tokens
+    to the power of `temper`. If the listed shares come to 1 or more, they count in
+    proportion. A weight of 0, listed or left, keeps a child and all below it out.
 
     Returns the levels, `tokens` and `budget`.
     """
-    limit = leaves.agg(F.sum("tokens")).first()[0] or 0
+    used, weighted = leaves.withColumn("open", F.lit(True)), {}
+    for depth in range(1, len(levels) + 1):
+        path = levels[:depth]
+        nodes = used.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
+        weighted[depth] = _weights(nodes, path, {k: v for k, v in weights.items() if len(k) == depth}, temper)
+        used = used.join(weighted[depth].select(*path, "weight"), path).withColumn("open", F.col("open") & (F.col("weight") > 0)).drop("weight")
+    used = store(used.withColumn("room", F.when(F.col("open"), F.col("tokens") * float(max_epochs)).otherwise(0.0)), "mix-leaves")
+    limit = used.agg(F.sum("room")).first()[0] or 0
     parents = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
-        listed = {k: v for k, v in weights.items() if len(k) == depth}
-        weight = F.pow("tokens", F.lit(temper))
-        for names, value in listed.items():
-            here = F.lit(True)
-            for level, name in zip(path, names, strict=True):
-                here = here & (F.col(level) == name)
-            weight = F.when(here, F.lit(float(value))).otherwise(weight)
-        nodes = (
-            leaves.groupBy(*path)
-            .agg(F.sum("tokens").alias("tokens"))
-            .withColumn("weight", weight)
-            .withColumn("room", F.col("tokens") * float(max_epochs))
-        )
+        nodes = used.groupBy(*path).agg(F.sum("room").alias("room")).join(weighted[depth].select(*path, "weight"), path)
         if parents is None:
-            nodes = nodes.withColumn("budget", F.lit(float(min(budget, limit * max_epochs))))
+            nodes = nodes.withColumn("budget", F.lit(float(min(budget, limit))))
         else:
             nodes = nodes.join(parents, path[:-1])
         parents = _share(nodes, path).select(*path, "budget")
     return leaves.join(parents, levels)
 
 
+def _weights(nodes: DataFrame, path: list[str], listed: Mapping[tuple[str, ...], float], temper: float) -> DataFrame:
+    """Add each node's `weight` among its siblings."""
+    share = F.lit(None).cast("double")
+    for names, value in listed.items():
+        here = F.lit(True)
+        for level, name in zip(path, names, strict=True):
+            here = here & (F.col(level) == name)
+        share = F.when(here, F.lit(float(value))).otherwise(share)
+    family = Window.partitionBy(*(path[:-1] or [F.lit(0)]))
+    size = F.pow("tokens", F.lit(temper))
+    left = F.greatest(F.lit(0.0), 1 - F.coalesce(F.sum("share").over(family), F.lit(0.0)))
+    others = F.sum(F.when(F.col("share").isNull(), size)).over(family)
+    return nodes.withColumn("share", share).withColumn("weight", F.coalesce("share", left * size / others))
+
+
 def _share(nodes: DataFrame, path: list[str]) -> DataFrame:
     """Deal each parent's budget to its children by weight, none beyond its room.
 
@@ -77,10 +91,11 @@ def _share(nodes: DataFrame, path: list[str]) -> DataFrame:
     first. The highest level reached along this order is where all others stand.
     """
     family = Window.partitionBy(*(path[:-1] or [F.lit(0)]))
-    order = family.orderBy(F.col("room") / F.col("weight"), path[-1])
+    # Nodes without room come first, whatever their weight.
+    order = family.orderBy(F.when(F.col("room") > 0, F.col("room") / F.nullif("weight", F.lit(0.0))).otherwise(0.0), path[-1])
     before = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    return nodes.withColumn("level", (F.col("budget") - before) / open_weight).withColumn(
+    return nodes.withColumn("level", F.coalesce((F.col("budget") - before) / F.nullif(open_weight, F.lit(0.0)), F.lit(0.0))).withColumn(
         "budget", F.greatest(F.lit(0.0), F.least("room", F.col("weight") * F.max("level").over(family)))
     )
 

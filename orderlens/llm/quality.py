@@ -104,15 +104,15 @@ def _features(docs: DataFrame) -> DataFrame:
     return Normalizer(inputCol="counts", outputCol="features").transform(counts)
 
 
-def train(docs: DataFrame, text_col: str = "text") -> LogisticRegressionModel | None:
+def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> LogisticRegressionModel | None:
     """Train the scorer on posterior labels of the heuristics.
 
     The votes of all documents are counted by pattern, of which there are 2,187 at most.
     The linear model learns from about TRAINING_DOCS documents, chosen by a hash
-    of their text; each counts as good and as bad by its posterior. Returns None
+    of id and text, so that copies can't fill the sample; each counts as good and as bad by its posterior. Returns None
     when no document has text.
     """
-    texts = docs.select(F.col(text_col).alias("text")).filter("text <> ''")
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("place")).filter("text <> ''")
     names = list(HEURISTICS)
     counts = [(tuple(r[n] for n in names), r["count"]) for r in vote(texts).groupBy(*names).count().collect()]
     if not counts:
@@ -120,7 +120,7 @@ def train(docs: DataFrame, text_col: str = "text") -> LogisticRegressionModel |
     posterior = fit_label_model(counts)
     labels = docs.sparkSession.createDataFrame([(*p, g) for p, g in posterior.items()], [*names, "good"])
     share = min(1.0, TRAINING_DOCS / sum(n for _, n in counts))
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = texts.filter(F.pmod("place", F.lit(1 << 20)) < share * (1 << 20))
     labelled = vote(sample).join(F.broadcast(labels), names)
     sides = F.expr("inline(array(named_struct('label', 1.0D, 'weight', good), named_struct('label', 0.0D, 'weight', 1 - good)))")
     rows = store(_features(labelled).select("features", sides), "training")
@@ -131,7 +131,8 @@ def score(docs: DataFrame, model: LogisticRegressionModel | None, id_col: str =
     """Quality of every whole text.
 
     Returns one row per document: the id, `quality` (0 to 1) and `good`
-    (half or more). A null or empty text has quality 0. Other columns are ignored.
+    (half or more). A null or empty text has quality 0. Each row of a repeated id is
+    scored alone. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     if model is None:

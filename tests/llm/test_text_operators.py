@@ -164,3 +164,60 @@ def test_a_mix_meets_its_budget(corpus, prose):
     rows = mixing.mix_documents(docs, {"source": F.col("source")}, 0.5, weights).collect()
     used = {s: sum(r.tokens * r.copies for r in rows if r.source == s) for s in ("hot", "cold")}
     assert abs(used["hot"] - 1500) <= 20 and abs(used["cold"] - 1500) <= 20 and len(rows) == 302
+
+
+def test_a_small_language_keeps_its_words(corpus, prose, monkeypatch):
+    monkeypatch.setattr(language, "MAX_UNITS", 4000)
+    own = [f"{word}ß" for word in prose(70, 40).split()]
+    texts = [prose(k, 300) for k in range(60)] + [" ".join(own), "", None]
+    docs = corpus(texts, ["big"] * 60 + ["small", "small", "big"])
+    model = language.train(docs)
+    got = {r.doc_id: r.lang_pred for r in language.predict(corpus([own[3], prose(3, 50), "x" * 1_000_000]), model).collect()}
+    assert (got[0], got[1]) == ("small", "big") and len(model["units"]) <= 4000
+
+
+def test_models_without_letters_or_documents(corpus):
+    letterless = corpus(["123", "!", "", None], ["en", "de", "en", "en"])
+    for docs in (letterless, letterless.filter("doc_id < 0")):
+        model = language.train(docs)
+        assert {r.lang_pred for r in language.predict(corpus(["some words", None]), model).collect()} == {"und"}
+        assert language.predict(docs, model).count() == docs.count()
+
+
+def test_copies_do_not_fill_a_sample(corpus, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 20)
+    docs = corpus(["copied words"] * 2000 + [f"own {k}" for k in range(2000)])
+    sampled = []
+    count = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, *args, **more: sampled.append(self.count()) or count(self, *args, **more))
+    language.train(docs)
+    assert 5 <= sampled[0] <= 45
+
+
+def test_quality_of_odd_tables(corpus, prose):
+    texts = [f"{prose(k, 60).capitalize()}." for k in range(30)] + ["$$ ## !!" * 30] * 10 + [None, "", "word " * 100_000]
+    docs = corpus(texts)
+    got = {r.doc_id: r for r in quality.score(docs.unionByName(docs), quality.train(docs)).collect()}
+    assert len(got) == len(texts) and got[40].quality == got[41].quality == 0 and not got[41].good
+    empty = docs.filter("doc_id < 0")
+    assert quality.score(empty, quality.train(empty)).count() == 0
+
+
+def test_a_weight_of_zero_leaves_a_source_out(spark):
+    rows = [("a", "x", 1000), ("a", "y", 1000), ("b", "z", 1000), ("c", "w", 100_000)]
+    leaves = spark.createDataFrame(rows, "top string, leaf string, tokens bigint")
+    budget = lambda weights, total=300: {r.leaf: round(r.budget) for r in mixing.leaf_budgets(leaves, ["top", "leaf"], total, weights, 2).collect()}
+    assert budget({("a",): 0.5, ("b",): 0.5, ("c",): 0, ("a", "x"): 0}) == {"x": 0, "y": 150, "z": 150, "w": 0}
+    # What a closed branch can't take goes to the others, up to their room.
+    assert budget({("a",): 0.5, ("b",): 0.5, ("c",): 0, ("a", "x"): 0, ("a", "y"): 0}) == {"x": 0, "y": 0, "z": 300, "w": 0}
+    assert budget({("a",): 0, ("b",): 0, ("c",): 0}) == {"x": 0, "y": 0, "z": 0, "w": 0}
+    # A listed share is kept whatever the size of the others.
+    assert budget({("a",): 0.3, ("b",): 0.3})["w"] == 120
+
+
+def test_mixing_odd_tables(corpus):
+    docs = corpus(["some words here", None, ""], sources=[None, "s", "s"])
+    levels = {"source": F.col("source")}
+    assert mixing.mix_documents(docs.filter("doc_id < 0"), levels).count() == 0
+    twice = mixing.mix_documents(docs.unionByName(docs), levels, weights={("s",): 0}).collect()
+    assert len(twice) == 6 and len({(r.doc_id, r.copies) for r in twice}) == 3
