@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
+import os
+import re
+import string
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from orderlens.llm import exact_dedup, line_dedup, near_dup
 from orderlens.llm.components import connected_components
@@ -31,6 +38,61 @@ def test_the_index_remembers_earlier_batches(corpus):
     assert {r.kept for r in exact_dedup.deduplicate(first, index).collect()} == {True}
 
 
+def test_an_index_grows_with_its_texts(spark, corpus, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_BUCKET", 10)
+    index = exact_dedup.new_index_name()
+    exact_dedup.deduplicate(corpus(["first"]), index)
+    exact_dedup.deduplicate(corpus([f"text {i}" for i in range(300)]), index)
+    table, buckets = exact_dedup._current_table(spark, index)
+    assert buckets == 60 and spark.table(table).count() == 301
+    again = exact_dedup.deduplicate(corpus([f"text {i}" for i in range(300)]), index)
+    assert again.filter("kept").count() == 300 and exact_dedup._current_table(spark, index) == (table, 60)
+
+
+def test_two_batches_give_the_rows_of_one(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = pq.read_table(os.path.join(folder, "documents.parquet")).to_pylist()
+    folded = {d["doc_id"]: "".join(c.lower() if c in string.ascii_uppercase else c for c in d["text"] or "") for d in docs}
+    last, size = {}, Counter(folded.values())
+    for doc, text in folded.items():
+        last[text] = max(doc, last.get(text, doc))
+    want = [(i, last[t], size[t], last[t] == i, hashlib.sha256(t.encode()).hexdigest()) for i, t in sorted(folded.items())]
+    assert sorted(tuple(r) for r in exact_dedup.deduplicate_documents(spark, folder).collect()) == want
+
+
+def test_near_duplicates_equal_comparing_all_pairs(spark, data_dir):
+    """Groups hold every pair of texts at 0.8 or more, and nothing that no such pairs link."""
+    folder = os.path.join(data_dir, "sf0.01")
+    texts = {d["doc_id"]: d["text"] for d in pq.read_table(os.path.join(folder, "documents.parquet")).to_pylist()}
+    words = {i: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", (t or "").lower()) for i, t in texts.items()}
+    bags = {i: Counter(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) for i, w in words.items() if w}
+    holders = {}
+    for i, bag in bags.items():
+        for shingle in bag:
+            holders.setdefault(shingle, []).append(i)
+    met = {(a, b) for own in holders.values() for a, b in itertools.combinations(own, 2)}
+    alike = [(a, b) for a, b in met if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()]
+    group = {i: i for i in texts}
+    for _ in alike:
+        before = dict(group)
+        for a, b in alike:
+            group[a] = group[b] = min(group[a], group[b])
+        if group == before:
+            break
+    got = {r.doc_id: r.class_id for r in near_dup.near_duplicate_documents(spark, folder).collect()}
+    assert len(alike) > 50 and np.mean([got[a] == got[b] for a, b in alike]) >= 0.99
+    assert all(group[i] == group[got[i]] for i in got)
+
+
+def test_near_copies_with_text_ids_and_repeated_ids(corpus, prose):
+    long = prose(1, 300)
+    docs = corpus([long, long + " more", prose(2, 50), None]).withColumn("doc_id", F.concat(F.lit("d"), F.col("doc_id")))
+    twice = docs.unionByName(docs.withColumn("text", F.lit(prose(5, 80))).filter("doc_id = 'd2'")).unionByName(docs)
+    rows = near_dup.near_duplicates(twice).collect()
+    assert len(rows) == 9 and {r.class_id for r in rows if r.doc_id in ("d0", "d1")} == {"d0"}
+    assert len(exact_dedup.deduplicate(twice, exact_dedup.new_index_name()).collect()) == 9
+
+
 def test_empty_tables(corpus):
     empty = corpus(["x"]).filter("doc_id < 0")
     assert exact_dedup.deduplicate(empty, exact_dedup.new_index_name()).count() == 0
