@@ -17,19 +17,24 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without any language and set `lang` to the predicted one."""
     model = language.train(docs.filter(~language.held_out()))
     found = language.predict(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    kept = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    predicted = found.groupBy(F.col("doc_id").alias("predicted id")).agg(F.min("lang_pred").alias("predicted language"))
+    kept = docs.join(predicted, F.col("doc_id") == F.col("predicted id"))
+    return kept.select(*[F.col("predicted language" if c == "lang" else c).alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    dropped = exact_dedup.deduplicate(docs, exact_dedup.new_index_name()).filter("not kept")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
+    return _without_dropped(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index_name()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    dropped = near_dup.near_duplicates(docs).filter("not kept")
+    return _without_dropped(docs, near_dup.near_duplicates(docs))
+
+
+def _without_dropped(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """Rows that repeat an id stay or go together; they stay if any of them is kept."""
+    dropped = decided.groupBy("doc_id").agg(F.max("kept").alias("kept")).filter("not kept")
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
 
 
@@ -40,9 +45,13 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Choose documents to the target weights; `copies` says how often each is used."""
-    chosen = mixing.mix_documents(docs, mixing.document_levels(), weights=mixing.FORM_WEIGHTS)
-    return docs.join(chosen.filter("copies > 0").select("doc_id", "tokens", "copies"), "doc_id")
+    """Choose documents to the target weights.
+
+    Adds `tokens` and `copies`, which says how often each is used, in place of columns of these names.
+    """
+    chosen = mixing.mix_documents(docs, mixing.document_levels(), weights=mixing.FORM_WEIGHTS).filter("copies > 0")
+    used = chosen.groupBy("doc_id").agg(F.max("tokens").alias("tokens"), F.max("copies").alias("copies"))
+    return docs.drop("tokens", "copies").join(used, "doc_id")
 
 
 STAGES = [
