@@ -93,19 +93,27 @@ def measure_unparsed(raw: Column | str, parsed: Column) -> Column:
     return raw.isNotNull() & (raw != F.lit(NULL_TEXT)) & parsed.isNull()
 
 
+def _integer_pieces(c: Column | str) -> Column:
+    pieces = F.transform(F.split(missing_as_empty(c), ","), lambda p: F.trim(p))
+    return F.filter(pieces, lambda p: p.rlike(_INTEGER_PIECE))
+
+
 def id_list(c: Column | str) -> Column:
     """Parse comma separated component ids into ``array<bigint>``.
 
     NULL, ``'null'`` and ``''`` give an empty array. Each piece is trimmed of
-    outer spaces; pieces that are not integers are skipped. Repeats and order
-    are kept, so ``'1, 1'`` gives ``[1, 1]``.
+    outer spaces; pieces that are not integers, or too long for an id, are skipped.
+    Repeats and order are kept, so ``'1, 1'`` gives ``[1, 1]``.
     """
-    pieces = F.transform(F.split(missing_as_empty(c), ","), lambda p: F.trim(p))
-    ints = F.filter(pieces, lambda p: p.rlike(_INTEGER_PIECE))
-    parsed = F.transform(ints, lambda p: p.try_cast("bigint"))
+    parsed = F.transform(_integer_pieces(c), lambda p: p.try_cast("bigint"))
     return F.filter(parsed, lambda x: x.isNotNull())
 
 
+def lists_impossible_id(c: Column | str) -> Column:
+    """True when a list names an integer that is too long to be an id."""
+    return F.exists(_integer_pieces(c), lambda p: p.try_cast("bigint").isNull())
+
+
 def is_id_list_text(c: Column | str) -> Column:
     """True when a list is empty (after sentinels) or only integers and commas."""
     text = missing_as_empty(c)

@@ -30,7 +30,7 @@ from orderlens.functions import (
     parse_duration,
     parse_pickup,
 )
-from orderlens.functions.text import measure_unparsed
+from orderlens.functions.text import lists_impossible_id, measure_unparsed
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
 DELIVERY_COLUMNS = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
@@ -110,6 +110,7 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
     unknown = (
         listed.join(toppings.select("topping_id"), "topping_id", "left_anti")
         .select("text")
+        .union(texts.where(lists_impossible_id("text")))
         .distinct()
     )
     exc_unknown = unknown.select(F.col("text").alias("exclusions"), F.lit(True).alias("exc_unknown"))

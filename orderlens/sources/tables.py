@@ -79,21 +79,23 @@ def schema_problems(found_schema: StructType, expected: StructType) -> list[str]
     return problems
 
 
-def check_every_file(spark: SparkSession, base_dir: str, name: str) -> None:
+def check_every_file(spark: SparkSession, base_dir: str, name: str, files: list[str] | None = None) -> None:
     """Fail if any single file of a raw table differs from the declared schema.
 
     Spark fills a column that one file lacks with NULLs, so the schema of the whole
     table can't show it. One job merges the footers of all files, which finds undeclared
     and retyped columns. Another notes the columns that hold nothing in a file. Only
     files that either job points at are then looked at one by one, to name the fault.
+    ``files`` limits the check to some of the table's files, such as newly arrived ones.
     """
-    path, expected = table_path(base_dir, name), declared_schema(name)
-    files = spark.read.parquet(path).inputFiles()
-    merged = _merged_schema(spark, path)
+    expected = declared_schema(name)
+    paths = files or [table_path(base_dir, name)]
+    files = files or spark.read.parquet(*paths).inputFiles()
+    merged = _merged_schema(spark, paths)
     suspects = files if merged is None or schema_problems(merged, expected) else []
     if not suspects and len(files) > 1:
         filled = [F.max(F.col(c).isNotNull()).alias(c) for c in expected.names]
-        by_file = spark.read.schema(expected).parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(*filled)
+        by_file = spark.read.schema(expected).parquet(*paths).groupBy(F.col("_metadata.file_path").alias("file")).agg(*filled)
         unclear = by_file.where(~reduce(and_, [F.col(c) for c in expected.names]))
         # Files without rows have no row here. They can't turn anything into NULLs.
         suspects = [row["file"] for row in unclear.select("file").toLocalIterator()]
@@ -107,13 +109,13 @@ def check_every_file(spark: SparkSession, base_dir: str, name: str) -> None:
         raise SchemaMismatchError(f"{name}: " + "; ".join(found))
 
 
-def _merged_schema(spark: SparkSession, path: str) -> StructType | None:
+def _merged_schema(spark: SparkSession, paths: list[str]) -> StructType | None:
     """The columns of all files together, from footers that the executors read in one job.
 
     None if two files store a column with different types.
     """
     try:
-        return spark.read.option("mergeSchema", "true").parquet(path).schema
+        return spark.read.option("mergeSchema", "true").parquet(*paths).schema
     except Exception as failed:
         if "CANNOT_MERGE_SCHEMAS" not in str(failed):
             raise

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import is_delivered, parse_pickup, round_half_away, seconds_between
 from orderlens.operators import loyalty, orders, purchases
 from orderlens.operators.cleaning import clean_deliveries, clean_order_lines, delivery_quarantine
-from orderlens.sources import read_raw
+from orderlens.sources import check_every_file, read_raw
 from orderlens.sources.shared import checkpoint_root
 from orderlens.sources.tables import declared_schema, table_path
 
@@ -59,14 +59,33 @@ def source_pattern(path: str) -> str:
     return f"{parent}/{{{leaf}}}"
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a raw table's files with its declared schema."""
+def read_stream(
+    spark: SparkSession, base_dir: str, name: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream a raw table's files with its declared schema, once the new ones are checked against it."""
+    _check_arrivals(spark, base_dir, name, root)
     reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_pattern(table_path(base_dir, name)))
 
 
+def _check_arrivals(spark: SparkSession, base_dir: str, name: str, root: str | None) -> None:
+    """Fail before a file that lacks a column or stores it with another type is streamed.
+
+    A stream would read such a column as NULLs. Files that passed are listed beside the
+    checkpoints, so each is checked once for all jobs on the same source. One that
+    arrives between this check and the start of the stream is found on the next call.
+    """
+    passed = f"{_job_dir(spark, f'checked_{name}', base_dir, root)}/files"
+    arrived = _read_table(spark, table_path(base_dir, name), declared_schema(name)).inputFiles()
+    known = {row["file"] for row in _read_table(spark, passed, "file string").toLocalIterator()} if arrived else set()
+    new = [file for file in arrived if file not in known]
+    if new:
+        check_every_file(spark, base_dir, name, new if known else None)
+        spark.createDataFrame([(file,) for file in new], "file string").coalesce(1).write.mode("append").parquet(passed)
+
+
 def _append_table(stream: DataFrame, out: str, checkpoint: str) -> None:
     query = (
         stream.writeStream.format("parquet")
@@ -98,7 +117,7 @@ def incremental_clean_order_lines(
     the rows of ``clean_order_lines`` on the whole input.
     """
     job = _job_dir(spark, "clean_order_lines", base_dir, root)
-    cleaned = clean_order_lines(read_stream(spark, base_dir, "customer_orders", max_files_per_trigger))
+    cleaned = clean_order_lines(read_stream(spark, base_dir, "customer_orders", root, max_files_per_trigger))
     _append_table(cleaned, f"{job}/table", f"{job}/checkpoint")
     return _read_table(spark, f"{job}/table", cleaned.schema)
 
@@ -113,7 +132,7 @@ def incremental_clean_deliveries(
     typed table.
     """
     job = _job_dir(spark, "clean_deliveries", base_dir, root)
-    raw = read_stream(spark, base_dir, "runner_orders", max_files_per_trigger)
+    raw = read_stream(spark, base_dir, "runner_orders", root, max_files_per_trigger)
     typed = clean_deliveries(raw)
     _append_table(typed, f"{job}/table", f"{job}/checkpoint")
     _append_table(delivery_quarantine(raw), f"{job}/quarantine", f"{job}/quarantine-checkpoint")
@@ -158,7 +177,7 @@ def _live(
     def run(spark: SparkSession, base_dir: str, root: str | None = None,
             max_files_per_trigger: int | None = None) -> DataFrame:
         job = _job_dir(spark, name, base_dir, root)
-        stream = read_stream(spark, base_dir, raws[0], max_files_per_trigger)
+        stream = read_stream(spark, base_dir, raws[0], root, max_files_per_trigger)
         static = [read_raw(spark, base_dir, other) for other in raws[1:]]
         return _keep_current(spark, build(stream, *static), job)
 
@@ -198,10 +217,10 @@ def streaming_hourly_order_windows(
     units_job = _job_dir(spark, "hourly_units", base_dir, root)
     orders_job = _job_dir(spark, "hourly_orders", base_dir, root)
     units = _keep_current(
-        spark, _hourly_units(read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)), units_job
+        spark, _hourly_units(read_stream(spark, base_dir, "customer_orders", root, max_files_per_trigger)), units_job
     )
     orders = _keep_current(
-        spark, _hourly_orders(read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)), orders_job
+        spark, _hourly_orders(read_stream(spark, base_dir, "customer_orders", root, max_files_per_trigger)), orders_job
     )
     return units.join(orders, "window_start", "left").select(
         "window_start", "window_end", "units", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders")
@@ -250,13 +269,13 @@ streaming_loyalty_points = _live("loyalty_points", ("purchases", "menu"), loyalt
 streaming_loyalty_points.__doc__ = "Loyalty points per customer, kept current as purchases arrive."
 
 
-def _order_progress(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _order_progress(spark: SparkSession, base_dir: str, root: str | None, max_files_per_trigger: int | None) -> DataFrame:
     """What is known of each order from both streams; rows of either may come first.
 
     Every value is a least or greatest one, so late and re-sent rows can't count twice.
     """
-    lines = read_stream(spark, base_dir, "customer_orders", max_files_per_trigger)
-    deliveries = read_stream(spark, base_dir, "runner_orders", max_files_per_trigger)
+    lines = read_stream(spark, base_dir, "customer_orders", root, max_files_per_trigger)
+    deliveries = read_stream(spark, base_dir, "runner_orders", root, max_files_per_trigger)
     placed = lines.select("order_id", "order_time", F.lit(None).cast("timestamp_ntz").alias("pickup_time"), F.lit(False).alias("cancelled"))
     handled = deliveries.select(
         "order_id", F.lit(None).cast("timestamp_ntz").alias("order_time"),
@@ -296,7 +315,7 @@ def streaming_pickup_waits(
     avg_wait_minutes double, longest_wait_minutes double.
     """
     job = _job_dir(spark, "pickup_waits", base_dir, root)
-    return _keep_current(spark, _order_progress(spark, base_dir, max_files_per_trigger), job, _hourly_waits)
+    return _keep_current(spark, _order_progress(spark, base_dir, root, max_files_per_trigger), job, _hourly_waits)
 
 
 def _overdue(orders: DataFrame, limit: dt.timedelta) -> DataFrame:
@@ -327,5 +346,5 @@ def streaming_overdue_pickups(
     """
     job = _job_dir(spark, f"overdue_pickups_{int(limit.total_seconds())}s", base_dir, root)
     return _keep_current(
-        spark, _order_progress(spark, base_dir, max_files_per_trigger), job, lambda orders: _overdue(orders, limit)
+        spark, _order_progress(spark, base_dir, root, max_files_per_trigger), job, lambda orders: _overdue(orders, limit)
     )

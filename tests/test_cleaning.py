@@ -52,10 +52,11 @@ def test_validate_order_lines(spark, kitchen):
         (3, 1, 1, "1;2", "", ts("2020-01-01 00:00:00")),
         (4, 1, 1, "", "1, 95", ts("2020-01-01 00:00:00")),
         (5, 1, 1, "null", "2, 6", ts("2020-01-01 00:00:00")),
+        (6, 1, 1, "", "2, 99999999999999999999", ts("2020-01-01 00:00:00")),
     ], LINE_SCHEMA)
     got = rows(C.validate_order_lines(lines, kitchen["pizza_names"], kitchen["pizza_toppings"]), "order_id", "reason")
     assert got == [(1, "null_pizza_id"), (2, "null_order_time"), (2, "unknown_pizza_id"),
-                   (3, "bad_list"), (4, "unknown_component")]
+                   (3, "bad_list"), (4, "unknown_component"), (6, "unknown_component")]
 
 
 def test_validate_deliveries(spark, kitchen):

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from helpers import rows
 
 from orderlens.operators import cleaning, orders
 from orderlens.operators import delivery as D
 from orderlens.operators import purchases as P
 from orderlens.operators.loyalty import loyalty_points
+from orderlens.sources import SchemaMismatchError
 from orderlens.streaming import live
 
 
@@ -82,6 +84,19 @@ def test_streams_are_empty_before_the_first_file(spark):
         assert job(spark, source, root=state).collect() == []
 
 
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, kitchen):
+    source, state = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="state-")
+    lines = kitchen["customer_orders"]
+    _arrive(lines, source, "customer_orders", 0)
+    before = rows(live.incremental_clean_order_lines(spark, source, root=state))
+    _arrive(lines.drop("order_time"), source, "customer_orders", 1)
+    for job in (live.incremental_clean_order_lines, live.streaming_units_by_hour):
+        with pytest.raises(SchemaMismatchError, match="missing column order_time"):
+            job(spark, source, root=state)
+    table = os.path.join(live._job_dir(spark, "clean_order_lines", source, state), "table")
+    assert rows(spark.read.parquet(table)) == before
+
+
 def test_waits_and_alerts_follow_both_streams(spark, kitchen):
     source, state = tempfile.mkdtemp(prefix="arrivals-"), tempfile.mkdtemp(prefix="state-")
     lines, deliveries = kitchen["customer_orders"], kitchen["runner_orders"]
