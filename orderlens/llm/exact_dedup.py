@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,16 +109,28 @@ def new_index_name() -> str:
     return f"text_digests_{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_index(spark: SparkSession) -> Iterator[str]:
+    """An index for one run. It goes when the block ends, so store results within the block."""
+    index = new_index_name()
+    try:
+        yield index
+    finally:
+        for table in spark.catalog.listTables(None, f"{index}_b*"):
+            spark.sql(f"DROP TABLE {table.name}")
+
+
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplicates within `documents`, starting from an empty index.
 
     The documents pass in two batches, larger ids first. So the second meets the index
     that the first has filled, and the largest id of each text still stays.
     """
-    docs, index = read_table(spark, folder, "documents"), new_index_name()
+    docs = read_table(spark, folder, "documents")
     middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     later = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
-    batches = [store(deduplicate(docs.filter(part), index), "batch-duplicates") for part in (later, ~later)]
+    with temporary_index(spark) as index:
+        batches = [store(deduplicate(docs.filter(part), index), "batch-duplicates") for part in (later, ~later)]
     found = batches[0].unionByName(batches[1]).drop("group_size")
     sizes = store(found.groupBy("text_sha256").agg(F.count("*").alias("group_size")), "group-sizes")
     return attach(found, sizes, "text_sha256", "group_size").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

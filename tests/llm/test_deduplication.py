@@ -11,9 +11,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, line_dedup, near_dup
+from orderlens.llm import exact_dedup, line_dedup, near_dup, storage
 from orderlens.llm.components import connected_components
 
 ODD = ["Same Text", None, "", "same text", "ÄPFEL", "äPFEL", " \n !", "word " * 30_000, "Same Text"]
@@ -154,3 +155,21 @@ def test_lines_on_many_sites_go(corpus):
     assert (got[12].text, got[13].text, got[14].text) == (None, "", "")
     kept = line_dedup.remove_shared_lines(docs, min_sites=12).filter("lines_removed > 0")
     assert kept.count() == 0
+
+
+def test_steps_go_once_the_result_is_stored(spark, corpus, prose, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda spark: str(tmp_path))
+    docs = corpus([prose(k % 3, 60) for k in range(9)])
+    found = storage.store_result(spark, lambda: near_dup.near_duplicates(docs), "groups")
+    assert [path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir()] == ["groups"]
+    assert found.filter("kept").count() == 3
+    with pytest.raises(ZeroDivisionError):
+        storage.store_result(spark, lambda: storage.store(docs, "docs") and 1 / 0, "failed")
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_a_temporary_index_leaves_no_table(spark, corpus):
+    with exact_dedup.temporary_index(spark) as index:
+        assert exact_dedup.deduplicate(corpus(["a", "A", "b"]), index).filter("kept").count() == 2
+        assert any(index in table.name for table in spark.catalog.listTables())
+    assert not any(index in table.name for table in spark.catalog.listTables())
