@@ -1,16 +1,19 @@
 """Turn raw documents into a training mix: a fixed order of stages, each a table.
 
 Every stage takes the documents that the one before kept, decides about all of
-them, and is written out before the next begins.
+them, and is written out before the next begins. What a stage wrote on the way is then
+deleted; the documents that each stage kept stay.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import decontaminate, exact_dedup, language, mixing, near_dup
-from orderlens.llm.storage import read_table, store
+from orderlens.llm.storage import read_table, store, store_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -24,7 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return _without_dropped(docs, exact_dedup.deduplicate(docs, exact_dedup.new_index_name()))
+    with exact_dedup.temporary_index(spark) as index:
+        decided = store(exact_dedup.deduplicate(docs, index), "exact-copies")
+    return _without_dropped(docs, decided)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,5 +72,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the `documents` of a folder."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, folder), name.replace(" ", "-"))
+        docs = store_result(spark, partial(stage, spark, docs, folder), name.replace(" ", "-"))
     return docs
