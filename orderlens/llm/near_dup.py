@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +19,6 @@ BANDS = 25
 BAND_ROWS = 5
 """At similarity 0.8 two documents miss every band with a chance of 1 in 20,000."""
 
-FURTHER_BANDS = 2
-"""How many more bands must agree where a bucket is crowded. At similarity 0.8 one pair in 240 agrees in fewer than 3."""
-
 MEMBERS_PER_BLOCK = 500
 TEXTS_PER_BLOCK = 1000
 SHINGLES_AT_ONCE = 4096
@@ -40,9 +36,9 @@ def near_duplicates(
     a band of their signatures agrees. In each bucket every text is first compared
     with the one that meets most others, which gathers most groups at a cost linear
     in the size of the bucket. Where texts of a bucket are still in different groups,
-    all of them outside its largest group are then compared with all others. A bucket
-    with more than TEXTS_PER_BLOCK texts outside that group, such as a crowd around one
-    long passage, is first split: texts must agree in one more band, then in two.
+    all of them outside its largest group are then compared with all others, in blocks of
+    TEXTS_PER_BLOCK. So no pair that shares a bucket is missed, however crowded it is, but
+    the work for a crowd of different texts around one long passage grows with its square.
 
     One changed word changes five shingles, so 0.8 allows about one changed word in 45.
 
@@ -93,16 +89,14 @@ def _link(docs: DataFrame, contents: DataFrame, worded: DataFrame, similarity: f
     led = store(attach(buckets, leads, "bucket", "members").filter("node <> lead").select("bucket", "lead", "node"), "led")
     pairs = store(led.select("lead", F.col("node").alias("member")).distinct(), "pairs")
     labels = store(connected_components(_verify(pairs, texts, similarity)), "components")
-    links = store(_compare_groups(led.select("bucket", "node"), labels, worded, texts, similarity), "similar")
+    links = store(_compare_groups(led.select("bucket", "node"), labels, texts, similarity), "similar")
     if links.isEmpty():
         return labels
     gathered = labels.select(F.col("component").alias("a"), F.col("node").alias("b"))
     return store(connected_components(gathered.unionByName(links)), "components")
 
 
-def _compare_groups(
-    buckets: DataFrame, labels: DataFrame, worded: DataFrame, texts: DataFrame, similarity: float
-) -> DataFrame:
+def _compare_groups(buckets: DataFrame, labels: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Edges `a`, `b` that link the groups of a bucket wherever two of their texts are similar.
 
     The texts outside a bucket's largest group are dealt into rows, all its texts into
@@ -110,9 +104,9 @@ def _compare_groups(
     holds a whole large bucket.
     """
     grouped = buckets.join(labels, "node", "left").select(
-        "bucket", F.array("bucket").alias("agreed"), "node", F.coalesce("component", "node").alias("component")
+        "bucket", "node", F.coalesce("component", "node").alias("component")
     )
-    members = _mixed_buckets(grouped, worded)
+    members = _mixed_buckets(grouped)
     outside = F.col("component") != F.col("largest.component")
     rows = F.ceil((F.col("members") - F.col("largest.size")) / TEXTS_PER_BLOCK)
     columns = F.ceil(F.col("members") / TEXTS_PER_BLOCK)
@@ -149,44 +143,24 @@ def _compare_groups(
     return streamed.select("id", "text", "component", *place).mapInArrow(compare, f"a {kind}, b {kind}")
 
 
-def _mixed_buckets(grouped: DataFrame, worded: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, crowded buckets split by further bands.
-
-    `agreed` lists the bands that all members of a bucket share. Buckets of the same texts
-    are given once. Only ids and band codes are shuffled to split a bucket, no texts.
-    """
+def _mixed_buckets(grouped: DataFrame) -> DataFrame:
+    """All members of the buckets that hold several groups. Buckets of the same texts are given once."""
+    grouped = store(grouped, "bucket-groups")
     codes = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"code{k}") for k in (0, 1)]
-    crowded = F.col("members") - F.col("largest.size") > TEXTS_PER_BLOCK
-    settled = []
-    for further in range(FURTHER_BANDS + 1):
-        grouped = store(grouped, "bucket-groups")
-        groups = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"), *codes)
-        mixed = (
-            groups.groupBy("bucket")
-            .agg(
-                F.max(F.struct("size", "component")).alias("largest"),
-                F.sum("size").alias("members"),
-                F.count("*").alias("groups"),
-                *[F.bit_xor(f"code{k}").alias(f"code{k}") for k in (0, 1)],
-            )
-            .filter("groups > 1")
-            .dropDuplicates(["members", "code0", "code1"])
-        )
-        mixed = store(mixed, "mixed-buckets")
-        if further == FURTHER_BANDS or mixed.filter(crowded).isEmpty():
-            settled.append(attach(grouped, mixed, "bucket", "members"))
-            break
-        settled.append(attach(grouped, mixed.filter(~crowded), "bucket", "members"))
-        split = attach(grouped, mixed.filter(crowded), "bucket", "members")
-        grouped = (
-            split.join(worded.select(F.col("id").alias("node"), "bands"), "node")
-            .select("agreed", "node", "component", F.explode("bands").alias("band"))
-            .filter(~F.array_contains("agreed", F.col("band")))
-            .select(F.array_sort(F.array_append("agreed", F.col("band"))).alias("agreed"), "node", "component")
-            .distinct()
-            .select(F.xxhash64("agreed").alias("bucket"), "agreed", "node", "component")
+    mixed = (
+        grouped.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"), *codes)
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("size", "component")).alias("largest"),
+            F.sum("size").alias("members"),
+            F.count("*").alias("groups"),
+            *[F.bit_xor(f"code{k}").alias(f"code{k}") for k in (0, 1)],
         )
-    return reduce(DataFrame.unionByName, settled)
+        .filter("groups > 1")
+        .dropDuplicates(["members", "code0", "code1"])
+    )
+    return attach(grouped, store(mixed, "mixed-buckets"), "bucket", "members")
 
 
 def _links_between(held: list[tuple], similarity: float) -> list[tuple]:

@@ -125,9 +125,10 @@ def test_similar_texts_meet_in_a_crowd_of_less_similar_ones(corpus, prose, monke
 def test_a_crowded_bucket_is_split_to_texts_that_agree_in_more_bands(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "TEXTS_PER_BLOCK", 20)
     worded = spark.createDataFrame([(i, [7, 1000 + i // 2, 2000 + i]) for i in range(60)], "id bigint, bands array<bigint>")
-    grouped = worded.selectExpr("7L bucket", "array(7L) agreed", "id node", "id component")
-    members = near_dup._mixed_buckets(grouped, worded).groupBy("bucket").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(r[1] for r in members.collect()) == [[i, i + 1] for i in range(0, 60, 2)]
+    grouped = worded.selectExpr("7L bucket", "id node", "id component")
+    members = near_dup._mixed_buckets(grouped).groupBy("bucket").agg(F.sort_array(F.collect_list("node")))
+    # Texts that agree in no more than this band may be similar too, so all of them stay together.
+    assert sorted(r[1] for r in members.collect()) == [list(range(60))]
 
 
 def test_signatures_estimate_weighted_jaccard():
