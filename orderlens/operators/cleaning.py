@@ -113,6 +113,8 @@ def validate_order_lines(lines: DataFrame, names: DataFrame, toppings: DataFrame
         .union(texts.where(lists_impossible_id("text")))
         .distinct()
     )
+    # Few texts name an unknown component. Hashing these spares sorting the lines.
+    unknown = unknown.hint("shuffle_hash")
     exc_unknown = unknown.select(F.col("text").alias("exclusions"), F.lit(True).alias("exc_unknown"))
     ext_unknown = unknown.select(F.col("text").alias("extras"), F.lit(True).alias("ext_unknown"))
     with_product = lines.join(known_products, "pizza_id", "left")

@@ -53,3 +53,12 @@ def test_bucketed_lines_are_not_shuffled_again(spark, sample):
     shuffled = re.findall(r"Exchange hashpartitioning\(([a-z_]+)#", plan)
     # Only the delivery rows move; the lines are read in their order-id buckets.
     assert shuffled == ["order_id"]
+
+
+def test_lines_are_not_sorted_to_look_up_their_lists(spark, sample):
+    from orderlens.operators import cleaning
+    from orderlens.sources import read_raw_tables
+
+    t = read_raw_tables(spark, sample, ("customer_orders", "pizza_names", "pizza_toppings"))
+    plan = _plan(cleaning.validate_order_lines(t["customer_orders"], t["pizza_names"], t["pizza_toppings"]))
+    assert "Sort [exclusions" not in plan and "Sort [extras" not in plan and plan.count("ShuffledHashJoin") >= 2
