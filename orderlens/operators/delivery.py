@@ -37,24 +37,26 @@ from orderlens.functions import (
     week_block,
 )
 from orderlens.operators.orders import order_facts
+from orderlens.sources.shared import task_count
 
 
-def distinct_by_order(runner_orders: DataFrame) -> DataFrame:
+def distinct_by_order(runner_orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Raw delivery rows with exact repeats removed, clustered by order id.
 
     Repeats share their order id, so one shuffle by order id serves both their
-    removal and the order-id joins and groupings that follow.
+    removal and the order-id joins and groupings that follow. Where order
+    ``lines`` are joined next, their number decides into how many tasks.
     """
-    return runner_orders.repartition("order_id").distinct()
+    return runner_orders.repartition(task_count(runner_orders if lines is None else lines), "order_id").distinct()
 
 
-def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True) -> DataFrame:
+def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True, lines: DataFrame | None = None) -> DataFrame:
     """Delivery rows with typed measures and a delivered flag.
 
     Columns: order_id, runner_id, pickup_time timestamp_ntz, distance
     decimal(12,3), duration int, cancellation (raw), delivered boolean.
     """
-    rows = distinct_by_order(runner_orders) if distinct else runner_orders
+    rows = distinct_by_order(runner_orders, lines) if distinct else runner_orders
     return rows.select(
         "order_id",
         "runner_id",
@@ -91,9 +93,9 @@ def _wait(kind: str, start: Column, end: Column) -> Column:
     raise ValueError(f"unknown wait kind {kind!r}; use 'field' or 'elapsed'")
 
 
-def _picked_up(runner_orders: DataFrame) -> DataFrame:
+def _picked_up(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (
-        parsed_deliveries(runner_orders)
+        parsed_deliveries(runner_orders, lines=lines)
         .where(F.col("pickup_time").isNotNull())
         .select("order_id", "runner_id", "pickup_time")
     )
@@ -106,7 +108,7 @@ def _line_pairs(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
         .groupBy("order_id", "order_time")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return timed.join(_picked_up(runner_orders), "order_id")
+    return timed.join(_picked_up(runner_orders, lines), "order_id")
 
 
 def avg_pickup_minutes(lines: DataFrame, runner_orders: DataFrame, wait: str = "field") -> DataFrame:
@@ -140,7 +142,7 @@ def avg_pickup_minutes_by_order(lines: DataFrame, runner_orders: DataFrame, wait
     Columns: runner_id bigint, avg_pickup_minutes int.
     """
     orders = order_facts(lines).where(F.col("order_time").isNotNull()).select("order_id", "order_time")
-    pairs = orders.join(_picked_up(runner_orders), "order_id").withColumn(
+    pairs = orders.join(_picked_up(runner_orders, lines), "order_id").withColumn(
         "w", _wait(wait, F.col("order_time"), F.col("pickup_time"))
     )
     sums = pairs.groupBy("runner_id").agg(
@@ -222,7 +224,7 @@ def prep_time_model(lines: DataFrame, runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def order_deliveries(runner_orders: DataFrame) -> DataFrame:
+def order_deliveries(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order with delivery rows: delivered flag and distance sums.
 
     ``delivered`` is true when any row succeeded; ``dist_m`` sums the parsed
@@ -230,7 +232,7 @@ def order_deliveries(runner_orders: DataFrame) -> DataFrame:
     ``dist_rows`` counts those rows. Grouping by order id reuses the order-id
     shuffle that removes repeated rows.
     """
-    rows = parsed_deliveries(runner_orders)
+    rows = parsed_deliveries(runner_orders, lines=lines)
     known = F.col("distance").isNotNull()
     return rows.groupBy("order_id").agg(
         F.max("delivered").alias("delivered"),
@@ -252,7 +254,7 @@ def avg_distance_by_customer(lines: DataFrame, runner_orders: DataFrame) -> Data
     Columns: customer_id bigint, avg_distance_km decimal(12,2).
     """
     counted = lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = counted.join(order_deliveries(runner_orders).where(F.col("dist_rows") > 0), "order_id")
+    pairs = counted.join(order_deliveries(runner_orders, lines).where(F.col("dist_rows") > 0), "order_id")
     sums = pairs.groupBy("customer_id").agg(
         F.sum(F.col("dist_m") * F.col("n")).alias("total"),
         F.sum(F.col("dist_rows") * F.col("n")).alias("rows"),
@@ -266,7 +268,7 @@ def avg_distance_by_customer_per_order(lines: DataFrame, runner_orders: DataFram
     Columns: customer_id bigint, avg_distance_km decimal(12,2).
     """
     customer_orders = lines.select("order_id", "customer_id").distinct()
-    pairs = customer_orders.join(order_deliveries(runner_orders).where(F.col("dist_rows") > 0), "order_id")
+    pairs = customer_orders.join(order_deliveries(runner_orders, lines).where(F.col("dist_rows") > 0), "order_id")
     sums = pairs.groupBy("customer_id").agg(
         F.sum("dist_m").alias("total"), F.sum("dist_rows").alias("rows")
     )
@@ -294,7 +296,7 @@ def delivery_speed(runner_orders: DataFrame, lines: DataFrame) -> DataFrame:
     Columns: runner_id, order_id, order_time, distance decimal(12,3),
     duration_hours decimal(10,2), speed_kmh decimal(12,2).
     """
-    delivered = parsed_deliveries(runner_orders).where(F.col("delivered"))
+    delivered = parsed_deliveries(runner_orders, lines=lines).where(F.col("delivered"))
     orders = order_facts(lines).select("order_id", "order_time")
     joined = delivered.join(orders, "order_id")
     # Hours in hundredths, rounded first; speed in hundredths of km/h is then

@@ -62,3 +62,13 @@ def test_lines_are_not_sorted_to_look_up_their_lists(spark, sample):
     t = read_raw_tables(spark, sample, ("customer_orders", "pizza_names", "pizza_toppings"))
     plan = _plan(cleaning.validate_order_lines(t["customer_orders"], t["pizza_names"], t["pizza_toppings"]))
     assert "Sort [exclusions" not in plan and "Sort [extras" not in plan and plan.count("ShuffledHashJoin") >= 2
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, sample, monkeypatch):
+    from orderlens.sources import read_raw, shared
+
+    monkeypatch.setattr(shared, "ROWS_PER_TASK", 100)
+    tasks = -(-read_raw(spark, sample, "customer_orders").count() // 100)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = _plan(reports.avg_distance_by_customer_per_order(spark, sample))
+    assert re.search(rf"hashpartitioning\(order_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
