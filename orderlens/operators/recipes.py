@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import id_list, missing_as_empty
 from orderlens.operators.orders import delivered_lines
+from orderlens.sources.shared import task_count
 
 _COMBO = ["pizza_id", "exc_text", "ext_text"]
 
@@ -134,7 +135,8 @@ def _per_line(
     lines, take their value from a table with one row per product, built from
     the catalog and broadcast after a size check, so the commonest
     combinations never go through a shuffle. Lines with modifiers are reduced
-    to their distinct combinations, built once each and joined back.
+    to their distinct combinations, built once each and joined back. These are
+    dealt to tasks by the number of lines, as each is exploded into its components.
     """
     keyed = _with_combo(lines).select("order_id", *_COMBO)
     plain = (F.col("exc_text") == F.lit("")) & (F.col("ext_text") == F.lit(""))
@@ -144,7 +146,7 @@ def _per_line(
     per_product = build(products).select("pizza_id", value)
     plain_lines = keyed.where(plain).join(per_product, "pizza_id").select("order_id", value)
     modified = keyed.where(~plain)
-    per_combo = build(modified.select(*_COMBO).distinct())
+    per_combo = build(modified.select(*_COMBO).distinct().repartition(task_count(lines), *_COMBO))
     modified_lines = modified.join(per_combo, _COMBO).select("order_id", value)
     return plain_lines.unionByName(modified_lines)
 
