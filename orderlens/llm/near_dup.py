@@ -144,8 +144,11 @@ def _compare_groups(buckets: DataFrame, labels: DataFrame, texts: DataFrame, sim
 
 
 def _mixed_buckets(grouped: DataFrame) -> DataFrame:
-    """All members of the buckets that hold several groups. Buckets of the same texts are given once."""
-    grouped = store(grouped, "bucket-groups")
+    """All members of the buckets that hold several groups. Buckets of the same texts are given once.
+
+    Their codes only tell sets of texts apart, as a text that came twice would cancel itself out.
+    """
+    grouped = store(grouped.distinct(), "bucket-groups")
     codes = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"code{k}") for k in (0, 1)]
     mixed = (
         grouped.groupBy("bucket", "component")
@@ -206,6 +209,7 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
 
     The members of a lead are dealt into blocks. Each block gets the lead's text
     first and then streams its members past it, so a task holds one lead at a time.
+    A lead whose id repeats with other texts is held with all of them.
     """
     block = F.pmod(F.xxhash64("member"), F.ceil(F.col("members") / MEMBERS_PER_BLOCK)).alias("block")
     sizes = pairs.groupBy("lead").agg(F.count("*").alias("members"))
@@ -220,24 +224,27 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words, lead, bag = WordFinder(), None, None
+        find_words, here, bags = WordFinder(), None, []
         for batch in batches:
-            ids, leads = batch.column("id").to_pylist(), batch.column("lead").to_pylist()
+            ids, leads, blocks = [batch.column(name).to_pylist() for name in ("id", "lead", "block")]
             edges = []
             for first, last in text_chunks(batch.column("text")):
                 codes, bounds = _bags(find_words(batch.column("text").slice(first, last - first)))
                 for row in range(first, last):
                     own = codes[bounds[row - first] : bounds[row - first + 1]]
+                    if (leads[row], blocks[row]) != here:
+                        here, bags = (leads[row], blocks[row]), []
                     if ids[row] == leads[row]:
-                        lead, bag = ids[row], own
-                    elif leads[row] != lead:
+                        if not any(np.array_equal(bag, own) for bag in bags):
+                            bags.append(own)
+                    elif not bags:
                         raise RuntimeError("a member came before its lead")
-                    elif _overlap(bag, own) >= similarity:
-                        edges.append((lead, ids[row]))
+                    elif any(_overlap(bag, own) >= similarity for bag in bags):
+                        edges.append((leads[row], ids[row]))
             yield _edge_batch(edges, batch.schema.field("id").type)
 
     kind = texts.schema["id"].dataType.simpleString()
-    return streamed.select("lead", "id", "text").mapInArrow(compare, f"a {kind}, b {kind}")
+    return streamed.select("lead", "block", "id", "text").mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def _bags(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -122,6 +122,18 @@ def test_similar_texts_meet_in_a_crowd_of_less_similar_ones(corpus, prose, monke
         assert {r.doc_id: r.class_id for r in near_dup.near_duplicates(docs).collect()} == wanted
 
 
+def test_buckets_of_texts_that_come_twice_all_stay(spark):
+    grouped = spark.createDataFrame([(n // 2, n, n) for n in range(8)] * 2, "bucket bigint, node bigint, component bigint")
+    assert sorted((r.bucket, r.node) for r in near_dup._mixed_buckets(grouped).collect()) == [(n // 2, n) for n in range(8)]
+
+
+def test_every_text_of_a_repeated_id_counts(corpus, prose):
+    one, two = prose(1, 300), prose(2, 300)
+    docs = corpus([one, f"{one} more", f"{two} more", two]).withColumn("doc_id", F.col("doc_id") % 3)
+    got = sorted((r.doc_id, r.class_id) for r in near_dup.near_duplicates(docs).collect())
+    assert got == [(0, 0), (0, 0), (1, 0), (2, 0)]
+
+
 def test_a_crowded_bucket_is_split_to_texts_that_agree_in_more_bands(spark, monkeypatch):
     monkeypatch.setattr(near_dup, "TEXTS_PER_BLOCK", 20)
     worded = spark.createDataFrame([(i, [7, 1000 + i // 2, 2000 + i]) for i in range(60)], "id bigint, bands array<bigint>")
