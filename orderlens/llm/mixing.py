@@ -47,20 +47,25 @@ def leaf_budgets(
     to the power of `temper`. If the listed shares come to 1 or more, they count in
     proportion. A weight of 0, listed or left, keeps a child and all below it out.
 
+    Each level's weights are worked out once, from the stored leaves, so the query plans
+    grow in proportion to the number of levels.
+
     Returns the levels, `tokens` and `budget`.
     """
-    used, weighted = leaves.withColumn("open", F.lit(True)), {}
+    leaves = store(leaves, "mix-leaves")
+    used = leaves.withColumn("weights", F.array().cast("array<double>"))
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
-        nodes = used.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-        weighted[depth] = _weights(nodes, path, {k: v for k, v in weights.items() if len(k) == depth}, temper)
-        used = used.join(weighted[depth].select(*path, "weight"), path).withColumn("open", F.col("open") & (F.col("weight") > 0)).drop("weight")
-    used = store(used.withColumn("room", F.when(F.col("open"), F.col("tokens") * float(max_epochs)).otherwise(0.0)), "mix-leaves")
+        nodes = leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
+        nodes = _weights(nodes, path, {k: v for k, v in weights.items() if len(k) == depth}, temper)
+        used = used.join(nodes.select(*path, "weight"), path).withColumn("weights", F.array_append("weights", F.col("weight"))).drop("weight")
+    is_open = F.forall("weights", lambda weight: weight > 0)
+    used = store(used.withColumn("room", F.when(is_open, F.col("tokens") * float(max_epochs)).otherwise(0.0)), "mix-rooms")
     limit = used.agg(F.sum("room")).first()[0] or 0
     parents = None
     for depth in range(1, len(levels) + 1):
         path = levels[:depth]
-        nodes = used.groupBy(*path).agg(F.sum("room").alias("room")).join(weighted[depth].select(*path, "weight"), path)
+        nodes = used.groupBy(*path).agg(F.sum("room").alias("room"), F.max(F.col("weights")[depth - 1]).alias("weight"))
         if parents is None:
             nodes = nodes.withColumn("budget", F.lit(float(min(budget, limit))))
         else:
@@ -146,7 +151,7 @@ def mix_documents(
     planned = (
         rows.join(plan, names, "left").withColumn("place", place).withColumn("block", F.shiftright("place", 64 - BLOCK_BITS))
     )
-    cuts = _cuts(planned.filter("tokens > 0"), names)
+    cuts = store(_cuts(planned.filter("tokens > 0"), names), "mix-cuts")
     in_part = F.coalesce(F.col("place") < F.col("cut"), F.lit(False)).cast("int")
     return planned.join(cuts, names, "left").select(
         F.col("id").alias(id_col),

@@ -215,6 +215,17 @@ def test_a_weight_of_zero_leaves_a_source_out(spark):
     assert budget({("a",): 0.3, ("b",): 0.3})["w"] == 120
 
 
+def test_budget_plans_grow_with_the_levels_only(spark, monkeypatch):
+    levels = ["a", "b", "c", "d"]
+    leaves = spark.createDataFrame([("p", "q", "r", "s", 100), ("p", "q", "r", "t", 300)], "a string, b string, c string, d string, tokens long")
+    read, store = [], mixing.store
+    tables = lambda df: df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    monkeypatch.setattr(mixing, "store", lambda df, label: read.append(tables(df)) or store(df, label))
+    budgets = mixing.leaf_budgets(leaves, levels, 100, {("p", "q", "r", "s"): 0.5}, 2)
+    assert {r.d: round(r.budget) for r in budgets.collect()} == {"s": 50, "t": 50}
+    assert max(*read, tables(budgets)) <= len(levels) + 1
+
+
 def test_mixing_odd_tables(corpus):
     docs = corpus(["some words here", None, ""], sources=[None, "s", "s"])
     levels = {"source": F.col("source")}
