refresh_delivery_reports: parse and shuffle the deliveries once for all reports

Symptom: Each of the eleven reports read the raw deliveries again, twice over (first records and merged ones). Four of them also parsed their text, removed repeated rows and counted the order lines each time.
Evidence: On 3.4 million order lines and 1.8 million deliveries, the job read 134.4 million rows, shuffled 1,021 MB in 73 exchanges and took 2,198 CPU seconds per GB of input.
Fix: Both sets of deliveries are parsed once and written by order id, in as many buckets as the order lines. Reports accept such parsed deliveries as well as raw ones, and join them with the lines where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2665 -> 1940 s, shuffle 11.11 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 9.24 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 324 -> 255 MB; at 6 GB of input CPU 12542 -> 7931 s, shuffle 72.15 -> 32.37 GB, spill 5.95 -> 0.00 GB, read 50.57 -> 51.54 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 882 -> 738 MB; with hot keys, at 1 GB of input CPU 2403 -> 1836 s, shuffle 10.96 -> 5.12 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 9.19 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 324 -> 255 MB.

@@ -1,6 +1,7 @@
 """Courier and delivery reports: waits, distances, durations, speeds and success.
 
-Delivery rows come from the raw ``runner_orders`` table. Unless a report says
+Delivery rows come from the raw ``runner_orders`` table, or from
+``parsed_deliveries`` where a job shares them between reports. Unless a report says
 otherwise, exact repeated rows (re-sent copies) count once, and the text
 measures are parsed as the cleaning job does: ``'null'`` is NULL, unit
 suffixes are stripped and anything still unparseable is NULL.
@@ -40,23 +41,35 @@ from orderlens.operators.orders import order_facts
 from orderlens.sources.shared import task_count
 
 
-def distinct_by_order(runner_orders: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def distinct_by_order(runner_orders: DataFrame, lines: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Raw delivery rows with exact repeats removed, clustered by order id.
 
     Repeats share their order id, so one shuffle by order id serves both their
     removal and the order-id joins and groupings that follow. Where order
-    ``lines`` are joined next, their number decides into how many tasks.
+    ``lines`` are joined next, their number decides into how many tasks, unless
+    ``tasks`` gives it.
     """
-    return runner_orders.repartition(task_count(runner_orders if lines is None else lines), "order_id").distinct()
+    tasks = tasks or task_count(runner_orders if lines is None else lines)
+    return runner_orders.repartition(tasks, "order_id").distinct()
 
 
-def parsed_deliveries(runner_orders: DataFrame, distinct: bool = True, lines: DataFrame | None = None) -> DataFrame:
+def _is_parsed(deliveries: DataFrame) -> bool:
+    return "delivered" in deliveries.columns
+
+
+def parsed_deliveries(
+    runner_orders: DataFrame, distinct: bool = True, lines: DataFrame | None = None, tasks: int | None = None
+) -> DataFrame:
     """Delivery rows with typed measures and a delivered flag.
 
+    Rows that this function returned before are taken as they are. A job can thus
+    parse the deliveries once and give them to several reports.
     Columns: order_id, runner_id, pickup_time timestamp_ntz, distance
     decimal(12,3), duration int, cancellation (raw), delivered boolean.
     """
-    rows = distinct_by_order(runner_orders, lines) if distinct else runner_orders
+    if _is_parsed(runner_orders):
+        return runner_orders
+    rows = distinct_by_order(runner_orders, lines, tasks) if distinct else runner_orders
     return rows.select(
         "order_id",
         "runner_id",
@@ -280,7 +293,7 @@ def delivery_duration_range(runner_orders: DataFrame) -> DataFrame:
 
     Columns: longest_minutes int, shortest_minutes int, range_minutes int.
     """
-    durations = runner_orders.select(parse_duration("duration").alias("d"))
+    durations = parsed_deliveries(runner_orders, distinct=False).select(F.col("duration").alias("d"))
     return durations.agg(F.max("d").alias("hi"), F.min("d").alias("lo")).select(
         F.col("hi").alias("longest_minutes"),
         F.col("lo").alias("shortest_minutes"),
@@ -316,7 +329,7 @@ def courier_success_rate(runner_orders: DataFrame) -> DataFrame:
 
     Columns: runner_id bigint, success_pct int.
     """
-    rows = runner_orders.distinct()
+    rows = runner_orders if _is_parsed(runner_orders) else runner_orders.distinct()
     counts = rows.groupBy("runner_id").agg(
         F.count(F.when(is_delivered("cancellation"), F.lit(1))).alias("ok"),
         F.count(F.lit(1)).alias("n"),

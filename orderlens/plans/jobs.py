@@ -24,6 +24,7 @@ from orderlens.sources import (
     read_raw_tables,
     save_table,
 )
+from orderlens.sources.shared import task_count
 
 RAW_DATABASE = "orderlens_raw"
 CLEAN_DATABASE = "orderlens_clean"
@@ -166,6 +167,16 @@ def delivery_reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFram
     }
 
 
+def _parse_once(runner_orders: DataFrame, database: str, name: str, tasks: int, distinct: bool = True) -> DataFrame:
+    """Write the parsed deliveries by order id into ``tasks`` buckets; returns the table.
+
+    With the order lines in as many buckets, the reports join both without a shuffle.
+    Rows that can't repeat need no ``distinct``.
+    """
+    parsed = delivery.parsed_deliveries(runner_orders, distinct, tasks=tasks)
+    return parsed.sparkSession.table(save_table(parsed, database, name, bucket_by="order_id", buckets=tasks))
+
+
 def run_loyalty_reports(spark: SparkSession, base_dir: str, database: str = REPORTS_DATABASE) -> DataFrame:
     """Run every purchase and loyalty report and write each as a table.
 
@@ -259,17 +270,21 @@ def refresh_delivery_reports(
     """Merge corrected delivery records, write the reports anew, and count what changed in each.
 
     A report's new rows are compared with those that the first records alone give, over
-    all columns, where repeated rows pair off one to one. The cleaned lines are written
-    by order id first, so the reports don't shuffle them again each time.
+    all columns, where repeated rows pair off one to one. The cleaned lines and both sets
+    of deliveries are written by order id first, so the reports neither parse nor shuffle
+    them again each time.
     Columns: report string, rows bigint, rows_new bigint, rows_gone bigint.
     """
     current = upsert.as_raw_text(merge_deliveries(spark, base_dir, clean_database, table))
     t = {name: read_raw(spark, base_dir, name) for name in ("customer_orders", "runner_orders", "pizza_names")}
+    tasks = task_count(t["customer_orders"])
     t["customer_orders"] = spark.table(
-        save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database, "clean_order_lines", bucket_by="order_id")
+        save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database, "clean_order_lines", bucket_by="order_id", buckets=tasks)
     )
+    first = _parse_once(t["runner_orders"], clean_database, "first_deliveries_by_order", tasks)
+    latest = _parse_once(current, clean_database, "current_deliveries_by_order", tasks, distinct=False)
     rest = dict.fromkeys(DELIVERY_TABLES)
-    before, after = delivery_reports({**rest, **t}), delivery_reports({**rest, **t, "runner_orders": current})
+    before, after = (delivery_reports({**rest, **t, "runner_orders": rows}) for rows in (first, latest))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def refresh(name: str) -> tuple[str, int, int, int]:

@@ -55,6 +55,17 @@ def test_bucketed_lines_are_not_shuffled_again(spark, sample):
     assert shuffled == ["order_id"]
 
 
+def test_deliveries_parsed_once_are_joined_without_a_shuffle(spark, sample):
+    from orderlens.operators import delivery
+    from orderlens.sources import read_raw, save_table
+
+    lines = spark.table(save_table(read_raw(spark, sample, "customer_orders"), "plan_clean", "lines", bucket_by="order_id", buckets=4))
+    parsed = delivery.parsed_deliveries(read_raw(spark, sample, "runner_orders"), tasks=4)
+    deliveries = spark.table(save_table(parsed, "plan_clean", "deliveries", bucket_by="order_id", buckets=4))
+    for df in (delivery.prep_time_by_order_size(lines, deliveries), delivery.delivery_speed(deliveries, lines)):
+        assert "Exchange hashpartitioning" not in _plan(df)
+
+
 def test_lines_are_not_sorted_to_look_up_their_lists(spark, sample):
     from orderlens.operators import cleaning
     from orderlens.sources import read_raw_tables

@@ -10,7 +10,7 @@ import pytest
 from helpers import rows
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, upsert
+from orderlens.operators import cleaning, delivery, upsert
 from orderlens.plans import jobs
 from orderlens.sources import SchemaMismatchError, check_every_file, read_raw, save_table
 
@@ -61,6 +61,25 @@ def test_refreshed_reports_count_what_changed(spark, data_dir):
     assert any(r.rows_new for r in changes)
 
 
+def test_reports_take_deliveries_parsed_before(spark, kitchen):
+    # Made up for the test: a repeated row, the same values in other words, gaps and text that isn't a measure.
+    odd = [
+        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
+        (1, 1, "2020-01-01 18:15:34", "20 km", "32 mins", None),
+        (2, None, None, None, None, None),
+        (3, 2, "soon", "far", "long", "null"),
+        (99, 4, "2020-01-01 18:15:34", "", "0", ""),
+    ]
+    raw = kitchen["runner_orders"]
+    raw = raw.union(spark.createDataFrame(odd, raw.schema))
+    for deliveries in (raw, raw.limit(0)):
+        direct = jobs.delivery_reports(kitchen | {"runner_orders": deliveries})
+        shared = jobs.delivery_reports(kitchen | {"runner_orders": delivery.parsed_deliveries(deliveries)})
+        for name in jobs.REFRESHED_REPORTS:
+            assert shared[name]().dtypes == direct[name]().dtypes
+            assert rows(shared[name]()) == rows(direct[name]()), name
+
+
 def test_delivery_history_ends_with_the_current_records(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     history = jobs.write_delivery_history(spark, base, database="history_clean")
