run_delivery_reports: parse the deliveries once for all reports that read them

Symptom: Eleven of the reports read the raw deliveries, and four of them each removed repeated rows, parsed the text and counted the order lines to do so.
Evidence: On 340,000 order lines and 182,000 deliveries, the job read 13.9 million rows, shuffled 70 MB in 77 exchanges and took 3,763 CPU seconds per GB of input.
Fix: The job writes the parsed deliveries once, by order id in as many buckets as the order lines, and gives them to all reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2738 -> 1801 s, shuffle 7.14 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 7.20 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 1225 -> 1225 MB; at 6 GB of input CPU 10502 -> 7152 s, shuffle 45.70 -> 24.54 GB, spill 4.26 -> 0.85 GB, read 37.40 -> 39.50 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 2153 -> 1728 s, shuffle 6.97 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 7.17 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1225 -> 1225 MB.

@@ -199,21 +199,23 @@ def run_delivery_reports(
     The cleaned lines, typed deliveries and quarantine are written first. The
     cleaned lines are bucketed by order id and the reports read them: they
     read missing modifier lists the same way the cleaning writes them, and
-    their order-id joins and groupings then shuffle only the delivery side.
-    Delivery reports read the raw delivery rows, so repeated rows are judged
-    on the raw text as each report defines. Columns: report string, rows bigint.
+    their order-id joins and groupings don't shuffle them again. The same holds
+    for the deliveries, which are parsed once for all reports after repeated
+    rows are judged on the raw text. Columns: report string, rows bigint.
     """
     t = read_raw_tables(spark, base_dir, DELIVERY_TABLES)
     for db in (clean_database, database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    tasks = buckets or task_count(t["customer_orders"])
     lines = save_table(cleaning.clean_order_lines(t["customer_orders"]), clean_database,
-                       "clean_order_lines", bucket_by="order_id", buckets=buckets)
+                       "clean_order_lines", bucket_by="order_id", buckets=tasks)
     cleaned = {
         "clean_deliveries_quarantine": lambda: cleaning.delivery_quarantine(t["runner_orders"]),
         "clean_deliveries": lambda: cleaning.clean_deliveries(t["runner_orders"]),
     }
     written = [("clean_order_lines", lines)] + _save_all(cleaned, clean_database)
-    inputs = {**t, "customer_orders": spark.table(lines)}
+    deliveries = _parse_once(t["runner_orders"], clean_database, "first_deliveries_by_order", tasks)
+    inputs = {**t, "customer_orders": spark.table(lines), "runner_orders": deliveries}
     written += _save_all(delivery_reports(inputs), database)
     return _written(spark, written, "report")
 

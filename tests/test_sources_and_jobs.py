@@ -50,6 +50,15 @@ def test_report_jobs_write_every_table(spark, raw_dir):
     assert set(delivery) == cleaned | set(jobs.delivery_reports(dict.fromkeys(jobs.DELIVERY_TABLES)))
 
 
+def test_delivery_job_gives_its_reports_rows_that_need_no_shuffle(spark, raw_dir, monkeypatch):
+    given = []
+    reports = jobs.delivery_reports
+    monkeypatch.setattr(jobs, "delivery_reports", lambda tables: given.append(tables) or reports(tables))
+    jobs.run_delivery_reports(spark, raw_dir, database="shared_reports", clean_database="shared_clean", buckets=4)
+    report = delivery.prep_time_by_order_size(given[0]["customer_orders"], given[0]["runner_orders"])
+    assert "Exchange hashpartitioning" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_refreshed_reports_count_what_changed(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     changes = jobs.refresh_delivery_reports(spark, base, database="fresh_reports", clean_database="fresh_clean").collect()
