run_loyalty_reports: count the members' baskets and rank the purchases once

Symptom: The job shuffled far more than it read. Four reports each counted the purchases per customer, day and product and joined the members. Two reports each worked out the same membership flags for all purchases, and shuffled the product names with them.
Evidence: On 2.4 million purchases, the job shuffled 478 MB in 44 exchanges, read 39.0 million rows and took 7,529 CPU seconds per GB of input.
Fix: The members' baskets are written once, by customer, and the four reports read them. membership_status reads the rows of member_purchase_rank, which it repeats without the rank. Names and prices are looked up after the purchases are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 1104 s, shuffle 5.38 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 338 MB; at 6 GB of input CPU 6323 -> 4043 s, shuffle 34.00 -> 16.33 GB, spill 1.70 -> 1.70 GB, read 5.77 -> 4.98 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1305 -> 879 s, shuffle 4.76 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.79 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 336 -> 337 MB.

@@ -50,7 +50,15 @@ def _points_rate(name: Column, bonus_products: Sequence[str], extra_bonus: Colum
     return F.when(bonus, F.lit(BONUS_POINTS_PER_DOLLAR)).otherwise(F.lit(POINTS_PER_DOLLAR))
 
 
-def _member_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
+def member_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Units per day and product of every member with a join date.
+
+    Rows that this function returned before are taken as they are. A job can thus
+    count the baskets once and give them to several reports in place of ``purchases``.
+    Columns: customer_id, order_date, product_id, units, join_date.
+    """
+    if "join_date" in purchases.columns:
+        return purchases
     return daily_baskets(purchases).join(member_join_dates(members), "customer_id")
 
 
@@ -66,7 +74,7 @@ def _anchored_baskets(members: DataFrame, purchases: DataFrame) -> DataFrame:
     per_member = Window.partitionBy("customer_id")
     date, joined = F.col("order_date"), F.col("join_date")
     return (
-        _member_baskets(members, purchases)
+        member_baskets(members, purchases)
         .withColumn("before_date", F.max(F.when(date < joined, date)).over(per_member))
         .withColumn("after_date", F.min(F.when(date > joined, date)).over(per_member))
     )
@@ -154,7 +162,7 @@ def pre_membership_totals(members: DataFrame, purchases: DataFrame, menu: DataFr
 
     Columns: customer_id string, items bigint, total_spent bigint.
     """
-    before = _member_baskets(members, purchases).where(F.col("order_date") < F.col("join_date"))
+    before = member_baskets(members, purchases).where(F.col("order_date") < F.col("join_date"))
     priced = before.join(menu.select("product_id", "price"), "product_id")
     return priced.groupBy("customer_id").agg(
         F.sum("units").alias("items"),
@@ -198,7 +206,7 @@ def promo_window_points(
     and the bonus-product rate do not stack.
     Columns: customer_id string, points bigint.
     """
-    baskets = _member_baskets(members, purchases).where(F.col("order_date").isNotNull())
+    baskets = member_baskets(members, purchases).where(F.col("order_date").isNotNull())
     cutoff = F.last_day("join_date") if through is None else F.lit(through)
     counted = baskets.where(F.col("order_date") <= cutoff)
     priced = counted.join(menu.select("product_id", "product_name", "price"), "product_id")
@@ -238,20 +246,20 @@ def _with_member_days(purchases: DataFrame, members: DataFrame, menu: DataFrame)
 
     Flag and rank are decided once per customer and day and joined on (customer,
     day), so a customer holding a large share of all purchases spreads over its
-    days instead of one shuffle partition.
+    days instead of one shuffle partition. Names and prices are looked up after
+    that, so they aren't shuffled. Rows of ``member_purchase_rank`` have it all
+    and are taken as they are.
     """
-    named = purchases.select("customer_id", "order_date", "product_id").join(
-        menu.select("product_id", "product_name", "price"),
-        "product_id",
-        "left",
-    )
+    if "ranking" in purchases.columns:
+        return purchases
     days = _member_days(purchases, members).select(
         F.col("customer_id").alias("d_customer"), F.col("order_date").alias("d_date"), "member", "ranking"
     )
-    return named.join(
+    flagged = purchases.select("customer_id", "order_date", "product_id").join(
         days,
         (F.col("customer_id") == F.col("d_customer")) & F.col("order_date").eqNullSafe(F.col("d_date")),
     )
+    return flagged.join(menu.select("product_id", "product_name", "price"), "product_id", "left")
 
 
 def membership_status(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:

@@ -119,20 +119,25 @@ def write_purchase_problems(spark: SparkSession, base_dir: str, database: str =
 
 
 def loyalty_reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
-    """The purchase and loyalty reports over raw ``purchases``, ``menu``, ``members``."""
+    """The purchase and loyalty reports over raw ``purchases``, ``menu``, ``members``.
+
+    ``member_baskets`` and ``member_purchase_rank`` may hold the results of these
+    functions. The reports that build on them then use them in place of the purchases.
+    """
     p, m, mem = t["purchases"], t["menu"], t["members"]
+    baskets, ranked = t.get("member_baskets", p), t.get("member_purchase_rank", p)
     return {
         "customer_spend": lambda: purchases.customer_spend(p, m),
         "customer_visit_days": lambda: purchases.customer_visit_days(p),
         "first_purchase_items": lambda: purchases.first_purchase_items(p, m),
         "top_product": lambda: purchases.top_product(p, m),
         "customer_favourites": lambda: purchases.customer_favourites(p, m),
-        "first_purchase_after_join": lambda: loyalty.first_purchase_after_join(mem, p, m),
-        "last_purchase_before_join": lambda: loyalty.last_purchase_before_join(mem, p, m),
-        "pre_membership_totals": lambda: loyalty.pre_membership_totals(mem, p, m),
+        "first_purchase_after_join": lambda: loyalty.first_purchase_after_join(mem, baskets, m),
+        "last_purchase_before_join": lambda: loyalty.last_purchase_before_join(mem, baskets, m),
+        "pre_membership_totals": lambda: loyalty.pre_membership_totals(mem, baskets, m),
         "loyalty_points": lambda: loyalty.loyalty_points(p, m),
-        "promo_window_points": lambda: loyalty.promo_window_points(mem, p, m),
-        "membership_status": lambda: loyalty.membership_status(p, mem, m),
+        "promo_window_points": lambda: loyalty.promo_window_points(mem, baskets, m),
+        "membership_status": lambda: loyalty.membership_status(ranked, mem, m),
         "member_purchase_rank": lambda: loyalty.member_purchase_rank(p, mem, m),
     }
 
@@ -180,11 +185,18 @@ def _parse_once(runner_orders: DataFrame, database: str, name: str, tasks: int,
 def run_loyalty_reports(spark: SparkSession, base_dir: str, database: str = REPORTS_DATABASE) -> DataFrame:
     """Run every purchase and loyalty report and write each as a table.
 
+    What several reports build on is written first: the members' baskets, by customer,
+    and the ranked purchases, which are a report themselves.
     Columns: report string, rows bigint (row count of the written table).
     """
     t = read_raw_tables(spark, base_dir, LOYALTY_TABLES)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    return _written(spark, _save_all(loyalty_reports(t), database), "report")
+    baskets = save_table(loyalty.member_baskets(t["members"], t["purchases"]), database,
+                         "member_baskets", bucket_by="customer_id", buckets=task_count(t["purchases"]))
+    ranked = save_table(loyalty_reports(t)["member_purchase_rank"](), database, "member_purchase_rank")
+    reports = loyalty_reports({**t, "member_baskets": spark.table(baskets), "member_purchase_rank": spark.table(ranked)})
+    del reports["member_purchase_rank"]
+    return _written(spark, [*_save_all(reports, database), ("member_purchase_rank", ranked)], "report")
 
 
 def run_delivery_reports(

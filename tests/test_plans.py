@@ -66,6 +66,17 @@ def test_deliveries_parsed_once_are_joined_without_a_shuffle(spark, sample):
         assert "Exchange hashpartitioning" not in _plan(df)
 
 
+def test_product_names_are_looked_up_after_the_shuffle_by_day(spark, sample):
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = re.findall(r"SortMergeJoin \[(\w+)#", _plan(reports.membership_status(spark, sample)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # The plan lists the last join first.
+    assert joins[:2] == ["product_id", "customer_id"]
+
+
 def test_lines_are_not_sorted_to_look_up_their_lists(spark, sample):
     from orderlens.operators import cleaning
     from orderlens.sources import read_raw_tables

@@ -7,10 +7,10 @@ import tempfile
 from collections import Counter
 
 import pytest
-from helpers import rows
+from helpers import d, rows
 from pyspark.sql import functions as F
 
-from orderlens.operators import cleaning, delivery, upsert
+from orderlens.operators import cleaning, delivery, loyalty, upsert
 from orderlens.plans import jobs
 from orderlens.sources import SchemaMismatchError, check_every_file, read_raw, save_table
 
@@ -89,6 +89,34 @@ def test_reports_take_deliveries_parsed_before(spark, kitchen):
             assert rows(shared[name]()) == rows(direct[name]()), name
 
 
+def test_reports_take_shared_baskets_and_ranks(spark, shop):
+    # Made up for the test: undated purchases, one off the menu, an unknown buyer, repeated and undated members.
+    odd = [("A", None, 1), ("A", None, 1), ("A", d("2021-01-12"), None), ("B", d("2021-01-12"), 9), (None, d("2021-01-01"), 2)]
+    purchases = shop["purchases"].union(spark.createDataFrame(odd, shop["purchases"].schema))
+    again = [("A", d("2021-01-05")), ("A", None), ("C", None), ("D", d("2021-01-01")), (None, d("2021-01-01"))]
+    members = shop["members"].union(spark.createDataFrame(again, shop["members"].schema))
+    menu = shop["menu"].union(spark.createDataFrame([(3, "ramen twice", None)], shop["menu"].schema))
+    for bought in (purchases, purchases.limit(0)):
+        t = {"purchases": bought, "members": members, "menu": menu}
+        direct = jobs.loyalty_reports(t)
+        shared = jobs.loyalty_reports(
+            {**t, "member_baskets": loyalty.member_baskets(members, bought), "member_purchase_rank": direct["member_purchase_rank"]()}
+        )
+        for name in direct:
+            assert shared[name]().dtypes == direct[name]().dtypes
+            assert rows(shared[name]()) == rows(direct[name]()), name
+
+
+def test_loyalty_job_counts_baskets_and_ranks_once(spark, raw_dir, monkeypatch):
+    calls = Counter()
+    for name in ("daily_baskets", "_member_days"):
+        usual = getattr(loyalty, name)
+        monkeypatch.setattr(loyalty, name, lambda *tables, name=name, usual=usual: calls.update([name]) or usual(*tables))
+    written = dict(rows(jobs.run_loyalty_reports(spark, raw_dir, database="shared_loyalty")))
+    assert calls == {"daily_baskets": 1, "_member_days": 1}
+    assert set(written) == set(jobs.loyalty_reports(dict.fromkeys(jobs.LOYALTY_TABLES)))
+
+
 def test_delivery_history_ends_with_the_current_records(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     history = jobs.write_delivery_history(spark, base, database="history_clean")
